@@ -1,0 +1 @@
+"""Recurrent forecasters: specs, a NumPy kernel and the Spark jobs around it."""

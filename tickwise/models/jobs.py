@@ -1,0 +1,400 @@
+"""Spark jobs around the kernel: build samples, fit, store, score, pool.
+
+Training parallelises over (run_id, ticker): every series of every
+configuration is one group of ``applyInPandas``, so a cluster trains as many
+models at once as it has cores, and a group is one series' samples (at most a
+few thousand windows), whatever the size of the panel. Fitted models are
+written to a table before anything is scored, so a second action reads them
+instead of retraining. One model whose samples exceed a task is trained by
+``fit_pooled``: shards train from the same broadcast weights and the driver
+averages the returned weight vectors each round (parameter averaging), so the
+driver only ever holds weights.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickwise.models.kernel import FitResult, ModelSpec, fit, predict, stable_seed
+from tickwise.operators.samples import with_history
+from tickwise.operators.series import MODEL_AFTER, MODEL_BEFORE, labelled_rows
+
+HISTORY = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("epoch", T.IntegerType()),
+            T.StructField("loss", T.DoubleType()),
+            T.StructField("val_loss", T.DoubleType()),
+            T.StructField("accuracy", T.DoubleType()),
+        ]
+    )
+)
+
+MODELS = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("n_fitted", T.LongType()),
+        T.StructField("n_weights", T.LongType()),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+        T.StructField("final_loss", T.DoubleType()),
+        T.StructField("val_loss", T.DoubleType()),
+        T.StructField("history", HISTORY),
+    ]
+)
+
+SCORED = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("dt", T.DateType()),
+        T.StructField("idx", T.LongType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("ret", T.DoubleType()),
+        T.StructField("prediction", T.DoubleType()),
+    ]
+)
+
+
+def spec_from_row(row: dict, features: int = 1) -> ModelSpec:
+    """A kernel spec from one run_specs row."""
+    return ModelSpec(
+        lookback=int(row["lookback"]),
+        features=int(features),
+        lstm_units=tuple(int(u) for u in (row["lstm_units"] or [])),
+        dense_units=tuple(int(u) for u in (row["dense_units"] or [])),
+        dense_activations=tuple(row["dense_activations"] or []),
+        dropout=None if row.get("dropout") is None or (isinstance(row["dropout"], float) and math.isnan(row["dropout"])) else float(row["dropout"]),
+        dense_init=row.get("dense_init") or "glorot_uniform",
+        validation_fraction=None if row.get("validation_fraction") is None or (isinstance(row["validation_fraction"], float) and math.isnan(row["validation_fraction"])) else float(row["validation_fraction"]),
+        metrics=tuple(row.get("metrics") or ("mse",)),
+        batch_size=int(row["batch_size"]),
+        epochs=int(row["epochs"]),
+        seed=None if row.get("seed") is None else int(row["seed"]),
+        train_fraction=float(row["train_fraction"]),
+    )
+
+
+def single_specs(run_specs: DataFrame, run_ids: Sequence[str] | None = None, feature_set: str | None = None) -> dict[str, ModelSpec]:
+    """Specs of runs registered exactly once (a repeated name is rejected).
+
+    The run registry is a small fixed table of configurations, so it is taken
+    to the driver and shipped to the tasks inside the function closures.
+    """
+    specs = run_specs
+    if feature_set is not None:
+        specs = specs.where(F.col("feature_set") == feature_set)
+    counts = run_specs.groupBy("run_id").count().where(F.col("count") > 1).select("run_id")
+    dup = {r["run_id"] for r in counts.collect()}
+    if run_ids is not None:
+        bad = sorted(set(run_ids) & dup)
+        if bad:
+            raise ValueError(f"run_id registered more than once, refusing to train: {bad}")
+        specs = specs.where(F.col("run_id").isin(list(run_ids)))
+    rows = [r.asDict(recursive=True) for r in specs.collect()]
+    out = {r["run_id"]: spec_from_row(r) for r in rows if r["run_id"] not in dup}
+    if run_ids is not None:
+        missing = sorted(set(run_ids) - set(out))
+        if missing:
+            raise ValueError(f"unknown run_id: {missing}")
+    return out
+
+
+def model_samples(
+    bars: DataFrame,
+    specs: dict[str, ModelSpec],
+    after: str | None = MODEL_AFTER,
+    before: str | None = MODEL_BEFORE,
+    tickers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Samples of every series for every run: (run_id, ticker, dt, idx, n, x, label).
+
+    The history is built once, at the largest lookback among the runs, in one
+    window pass; each lookback's samples are cut from it by projection, and
+    each sample is expanded to the runs that use that lookback. ``x`` is the
+    flattened [T, 1] window, oldest first.
+    """
+    if tickers is not None:
+        bars = bars.where(F.col("ticker").isin(list(tickers)))
+    depth = max([s.lookback for s in specs.values()] + [1])
+    rows = with_history(labelled_rows(bars, after, before), depth).where(F.col("fwd").isNotNull())
+    parts = []
+    for t in sorted({s.lookback for s in specs.values()}):
+        runs = sorted(r for r, s in specs.items() if s.lookback == t)
+        tail = F.slice(F.col("hist"), depth - t + 1, t)
+        ok = (F.col("idx") >= t - 1) & F.forall(tail, lambda v: v.isNotNull())
+        parts.append(
+            rows.where(ok).select(
+                F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_id"),
+                "ticker", "dt", "idx", "n",
+                F.transform(tail, lambda v: v.cast("float")).alias("x"),
+                F.col("fwd").cast("float").alias("label"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _split_roles(pdf: pd.DataFrame, spec: ModelSpec):
+    """Train mask and fitted/validation masks of one series' samples in date order."""
+    cut = np.floor(pdf["n"].to_numpy(dtype=np.float64) * spec.train_fraction)
+    train = (pdf["idx"].to_numpy() - (spec.lookback - 1)) < cut
+    m = int(train.sum())
+    n_fit = m if spec.validation_fraction is None else int(math.floor(m * (1.0 - spec.validation_fraction)))
+    rank = np.cumsum(train) - 1
+    fitted = train & (rank < n_fit)
+    val = train & ~fitted
+    return train, fitted, val
+
+
+def _windows(pdf: pd.DataFrame, spec: ModelSpec) -> np.ndarray:
+    if len(pdf) == 0:
+        return np.zeros((0, spec.lookback, spec.features))
+    return np.stack(pdf["x"].to_numpy()).astype(np.float64).reshape(len(pdf), spec.lookback, spec.features)
+
+
+def _seed(spec: ModelSpec, run_id: str, ticker: str) -> int:
+    return stable_seed(spec.seed, ticker) if spec.seed is not None else stable_seed("unseeded", run_id, ticker)
+
+
+def fit_group_fn(specs: dict[str, ModelSpec], epochs: int | None = None):
+    """The per-(run_id, ticker) training function for applyInPandas."""
+
+    def fit_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        run_id, ticker = key
+        spec = specs[run_id]
+        pdf = pdf.sort_values("dt", kind="stable")
+        x = _windows(pdf, spec)
+        y = pdf["label"].to_numpy(dtype=np.float64)
+        _, fitted, val = _split_roles(pdf, spec)
+        if not fitted.any():
+            return pd.DataFrame(columns=[f.name for f in MODELS.fields])
+        res: FitResult = fit(spec, x[fitted], y[fitted], _seed(spec, run_id, ticker), epochs=epochs,
+                             x_val=x[val] if val.any() else None, y_val=y[val] if val.any() else None)
+        return pd.DataFrame(
+            {
+                "run_id": [run_id],
+                "ticker": [ticker],
+                "n_fitted": [res.n_fitted],
+                "n_weights": [spec.n_params()],
+                "weights": [res.weights.tolist()],
+                "final_loss": [res.final_loss],
+                "val_loss": [res.val_loss],
+                "history": [res.history],
+            }
+        )
+
+    return fit_group
+
+
+def balanced(samples: DataFrame, groups: int) -> DataFrame:
+    """Hash-partition samples by model key into enough partitions for all cores.
+
+    An explicit partition count keeps adaptive execution from folding the
+    small training input into a few tasks; the grouped operator then reuses
+    this partitioning without another exchange.
+    """
+    parallel = samples.sparkSession.sparkContext.defaultParallelism
+    return samples.repartition(max(parallel, 2 * int(groups)), "run_id", "ticker")
+
+
+def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], groups: int, epochs: int | None = None) -> DataFrame:
+    """One fitted model row per (run_id, ticker) with at least one fitted sample."""
+    cols = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label")
+    return balanced(cols, groups).groupBy("run_id", "ticker").applyInPandas(fit_group_fn(specs, epochs), MODELS)
+
+
+def score_group_fn(specs: dict[str, ModelSpec]):
+    def score_group(key, pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) == 0 or len(mdf) == 0:
+            return pd.DataFrame(columns=[f.name for f in SCORED.fields])
+        run_id, ticker = key
+        spec = specs[run_id]
+        pdf = pdf.sort_values("dt", kind="stable")
+        weights = np.asarray(mdf["weights"].iloc[0], dtype=np.float64)
+        pred = predict(weights, spec, _windows(pdf, spec))
+        train, _, _ = _split_roles(pdf, spec)
+        return pd.DataFrame(
+            {
+                "run_id": run_id,
+                "ticker": ticker,
+                "dt": pdf["dt"].to_numpy(),
+                "idx": pdf["idx"].to_numpy(dtype=np.int64),
+                "split": np.where(train, "train", "test"),
+                "ret": pdf["label"].to_numpy(dtype=np.float64),
+                "prediction": pred,
+            }
+        )
+
+    return score_group
+
+
+def score_models(samples: DataFrame, models: DataFrame, specs: dict[str, ModelSpec]) -> DataFrame:
+    """Forecast every sample with its series' stored model, dropout off.
+
+    Samples and models are co-grouped by (run_id, ticker), so each task sees
+    one series' samples and its one weight vector; weights are never joined
+    onto sample rows.
+    """
+    s = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label").groupBy("run_id", "ticker")
+    m = models.select("run_id", "ticker", "weights").groupBy("run_id", "ticker")
+    return s.cogroup(m).applyInPandas(score_group_fn(specs), SCORED)
+
+
+def history_rows(models: DataFrame) -> DataFrame:
+    """Per-epoch figures of every fitted model."""
+    h = models.select("run_id", "ticker", F.explode("history").alias("h"))
+    return h.select("run_id", "ticker", "h.epoch", "h.loss", "h.val_loss", "h.accuracy")
+
+
+def stored_runs(spark: SparkSession, root: str) -> set[str]:
+    """Run ids with a model folder under ``root``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    return {
+        st.getPath().getName()[len("run_id="):]
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("run_id=")
+    }
+
+
+def fit_and_store(
+    spark: SparkSession,
+    bars: DataFrame,
+    specs: dict[str, ModelSpec],
+    root: str,
+    n_series: int,
+    after: str | None = MODEL_AFTER,
+    before: str | None = MODEL_BEFORE,
+    tickers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Fit every run not yet stored under ``root``, one job per lookback.
+
+    Each job builds that lookback's samples once, trains all its runs on all
+    series and appends the models partitioned by run_id; a job commits all of
+    its runs or none, so after a stop the next call trains only what is
+    missing. Returns the stored models of the requested runs.
+    """
+    done = stored_runs(spark, root)
+    todo = {r: s for r, s in specs.items() if r not in done}
+    for t in sorted({s.lookback for s in todo.values()}):
+        chunk = {r: s for r, s in todo.items() if s.lookback == t}
+        samples = model_samples(bars, chunk, after, before, tickers)
+        models = fit_models(samples, chunk, groups=len(chunk) * max(1, n_series))
+        models.write.mode("append").partitionBy("run_id").parquet(root)
+    return read_models(spark, root).where(F.col("run_id").isin(list(specs)))
+
+
+def read_models(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(MODELS).parquet(root).select(*[f.name for f in MODELS.fields])
+
+
+def fit_pooled(
+    spark: SparkSession,
+    samples: DataFrame,
+    spec: ModelSpec,
+    run_id: str,
+    shards: int = 8,
+    rounds: int = 5,
+    seed_key: str = "pooled",
+) -> DataFrame:
+    """One model over samples too many for one task: shard, train, average.
+
+    Samples are hashed to ``shards`` by (ticker, dt) and checkpointed, so
+    every round reads the same shards. All training samples are fitted (a
+    validation tail is a per-series notion). Each round every shard continues
+    from the broadcast weights for its share of the spec's epochs; the driver
+    averages the returned vectors weighted by shard size. With one shard and
+    one round this is the single-task fit.
+    """
+    from tickwise.sources.tables import shared_dir
+
+    shared_dir(spark)
+    cols = samples.select("ticker", "dt", "idx", "n", "x", "label")
+    sharded = cols.withColumn("shard", F.pmod(F.xxhash64("ticker", "dt"), F.lit(int(shards))).cast("int"))
+    sharded = sharded.repartition(int(shards), "shard").checkpoint(eager=True)
+    per_round = max(1, math.ceil(spec.epochs / max(1, rounds)))
+    weights = None
+    sc = spark.sparkContext
+    out_schema = T.StructType(
+        [T.StructField("shard", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("weights", T.ArrayType(T.DoubleType()))]
+    )
+    for rnd in range(int(rounds)):
+        bw = sc.broadcast(None if weights is None else weights.tolist())
+
+        def train_shard(key, pdf: pd.DataFrame, bw=bw, rnd=rnd) -> pd.DataFrame:
+            (shard,) = key
+            pdf = pdf.sort_values(["ticker", "dt"], kind="stable")
+            x = _windows(pdf, spec)
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            fitted, _, _ = _split_roles(pdf, spec)
+            start = bw.value
+            init = None if start is None else np.asarray(start)
+            seed = stable_seed(seed_key, run_id, 0 if init is None else rnd, shard if init is not None else 0)
+            res = fit(spec, x[fitted], y[fitted], seed, weights=init, epochs=per_round)
+            return pd.DataFrame({"shard": [shard], "n": [int(fitted.sum())], "weights": [res.weights.tolist()]})
+
+        got = sharded.groupBy("shard").applyInPandas(train_shard, out_schema).collect()
+        total = sum(r["n"] for r in got)
+        weights = sum(np.asarray(r["weights"]) * (r["n"] / total) for r in got if r["n"])
+        bw.unpersist()
+    bw = sc.broadcast(weights.tolist())
+
+    def loss_part(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        w = np.asarray(bw.value)
+        for pdf in batches:
+            fitted, _, _ = _split_roles(pdf, spec)
+            if not fitted.any():
+                continue
+            pred = predict(w, spec, _windows(pdf[fitted], spec))
+            err = pred - pdf["label"].to_numpy(dtype=np.float64)[fitted]
+            yield pd.DataFrame({"n": [int(fitted.sum())], "sse": [float(np.sum(err * err))]})
+
+    loss = sharded.mapInPandas(loss_part, "n long, sse double").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse")).collect()[0]
+    return spark.createDataFrame(
+        [(run_id, int(shards), int(rounds), int(loss["n"] or 0), spec.n_params(), weights.tolist(), float(loss["sse"] / loss["n"]) if loss["n"] else None)],
+        "run_id string, n_shards int, rounds int, n_fitted bigint, n_weights bigint, weights array<double>, final_loss double",
+    )
+
+
+FIXED_SPEC = ModelSpec(lookback=2, features=1, lstm_units=(1,), dense_units=(1,), dense_activations=("linear",))
+
+
+def fixed_weights() -> np.ndarray:
+    """The known one-unit model: gates (W, U, b) i (0.5, 0.1, 0), f (0.4, 0.2, 1),
+    candidate (0.3, 0.3, 0), o (0.2, 0.4, 0); output 2h + 0.1."""
+    from tickwise.models.kernel import views
+
+    flat = np.zeros(FIXED_SPEC.n_params())
+    p = views(flat, FIXED_SPEC)
+    p["lstm0_W"][:] = [[0.5, 0.4, 0.3, 0.2]]
+    p["lstm0_U"][:] = [[0.1, 0.2, 0.3, 0.4]]
+    p["lstm0_b"][:] = [0.0, 1.0, 0.0, 0.0]
+    p["dense0_W"][:] = [[2.0]]
+    p["dense0_b"][:] = [0.1]
+    return flat
+
+
+def score_fixed(windows: DataFrame, weights: np.ndarray, spec: ModelSpec = FIXED_SPEC) -> DataFrame:
+    """Score (ticker, dt, x) windows with one broadcast model, float64, per batch."""
+    bw = windows.sparkSession.sparkContext.broadcast(np.asarray(weights, dtype=np.float64).tolist())
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        w = np.asarray(bw.value)
+        for pdf in batches:
+            x = _windows(pdf, spec)
+            yield pd.DataFrame({"ticker": pdf["ticker"], "dt": pdf["dt"], "prediction": predict(w, spec, x)})
+
+    return windows.select("ticker", "dt", "x").mapInPandas(run, "ticker string, dt date, prediction double")

@@ -1,0 +1,343 @@
+"""NumPy kernel of the recurrent forecaster: forward pass, gradients, Adam.
+
+This runs inside Spark tasks on one series' samples at a time (a few thousand
+windows), vectorised over the mini-batch. The model is a stack of LSTM layers
+followed by dense layers:
+
+* LSTM gates ``i, f, o = hs(x W + h U + b)``, candidate ``g = tanh(...)``,
+  ``c = f c + i g``, ``h = o tanh(c)``, with the hard sigmoid
+  ``hs(z) = clip(0.2 z + 0.5, 0, 1)``; ``h`` and ``c`` start at zero for every
+  sample. Inner layers pass every step on, the last layer only its final ``h``.
+* Dropout after each LSTM layer in training only, kept values scaled by
+  ``1 / (1 - rate)``.
+* Dense layers ``act(x W + b)`` with linear, relu or softmax activations.
+* Mean squared error loss and Adam (rate 0.001, betas 0.9 and 0.999,
+  epsilon 1e-8, bias-corrected step size).
+* Initial weights: Glorot-uniform input weights per gate, orthogonal recurrent
+  weights per gate (gain 1.1), forget-gate bias 1 and other biases 0; dense
+  weights Glorot-uniform or uniform on +-0.05.
+
+All parameters live in one flat float64 vector; layers use views into it, so
+the optimizer update is a handful of vector operations per step.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+GATES = 4
+ADAM_RATE = 0.001
+ADAM_BETA1 = 0.9
+ADAM_BETA2 = 0.999
+ADAM_EPSILON = 1e-8
+UNIFORM_LIMIT = 0.05
+ORTHOGONAL_GAIN = 1.1
+
+
+@dataclass(frozen=True)
+class ModelSpec:
+    """Architecture and training settings of one run configuration."""
+
+    lookback: int
+    features: int
+    lstm_units: tuple[int, ...]
+    dense_units: tuple[int, ...]
+    dense_activations: tuple[str, ...]
+    dropout: float | None = None
+    dense_init: str = "glorot_uniform"
+    validation_fraction: float | None = None
+    metrics: tuple[str, ...] = ("mse",)
+    batch_size: int = 32
+    epochs: int = 1
+    seed: int | None = None
+    train_fraction: float = 0.67
+
+    def layout(self) -> list[tuple[str, tuple[int, ...]]]:
+        """(name, shape) of every parameter block, in storage order."""
+        out: list[tuple[str, tuple[int, ...]]] = []
+        w = self.features
+        for k, h in enumerate(self.lstm_units):
+            out += [(f"lstm{k}_W", (w, GATES * h)), (f"lstm{k}_U", (h, GATES * h)), (f"lstm{k}_b", (GATES * h,))]
+            w = h
+        for k, u in enumerate(self.dense_units):
+            out += [(f"dense{k}_W", (w, u)), (f"dense{k}_b", (u,))]
+            w = u
+        return out
+
+    def n_params(self) -> int:
+        return int(sum(math.prod(s) for _, s in self.layout()))
+
+
+def stable_seed(*parts) -> int:
+    """64-bit seed from the parts' text, the same in every process."""
+    import xxhash
+
+    return xxhash.xxh64("|".join("" if p is None else str(p) for p in parts).encode()).intdigest()
+
+
+def views(flat: np.ndarray, spec: ModelSpec) -> dict[str, np.ndarray]:
+    out, pos = {}, 0
+    for name, shape in spec.layout():
+        size = math.prod(shape)
+        out[name] = flat[pos:pos + size].reshape(shape)
+        pos += size
+    return out
+
+
+def _orthogonal(rng: np.random.Generator, n: int) -> np.ndarray:
+    a = rng.normal(0.0, 1.0, (n, n))
+    u, _, vt = np.linalg.svd(a, full_matrices=False)
+    q = u if u.shape == (n, n) else vt
+    return ORTHOGONAL_GAIN * q
+
+
+def init_weights(spec: ModelSpec, rng: np.random.Generator) -> np.ndarray:
+    flat = np.zeros(spec.n_params())
+    p = views(flat, spec)
+    w = spec.features
+    for k, h in enumerate(spec.lstm_units):
+        lim = math.sqrt(6.0 / (w + h))
+        for g in range(GATES):
+            p[f"lstm{k}_W"][:, g * h:(g + 1) * h] = rng.uniform(-lim, lim, (w, h))
+            p[f"lstm{k}_U"][:, g * h:(g + 1) * h] = _orthogonal(rng, h)
+        p[f"lstm{k}_b"][h:2 * h] = 1.0
+        w = h
+    for k, u in enumerate(spec.dense_units):
+        if spec.dense_init == "uniform":
+            p[f"dense{k}_W"][:] = rng.uniform(-UNIFORM_LIMIT, UNIFORM_LIMIT, (w, u))
+        else:
+            lim = math.sqrt(6.0 / (w + u))
+            p[f"dense{k}_W"][:] = rng.uniform(-lim, lim, (w, u))
+        w = u
+    return flat
+
+
+def hard_sigmoid(z: np.ndarray) -> np.ndarray:
+    return np.clip(0.2 * z + 0.5, 0.0, 1.0)
+
+
+def _act(z: np.ndarray, name: str) -> np.ndarray:
+    if name == "linear":
+        return z
+    if name == "relu":
+        return np.maximum(z, 0.0)
+    if name == "softmax":
+        e = np.exp(z - z.max(axis=-1, keepdims=True))
+        return e / e.sum(axis=-1, keepdims=True)
+    raise ValueError(f"unknown activation {name!r}")
+
+
+def _act_back(dy: np.ndarray, z: np.ndarray, y: np.ndarray, name: str) -> np.ndarray:
+    if name == "linear":
+        return dy
+    if name == "relu":
+        return dy * (z > 0)
+    if name == "softmax":
+        return y * (dy - (dy * y).sum(axis=-1, keepdims=True))
+    raise ValueError(f"unknown activation {name!r}")
+
+
+def _gates(z: np.ndarray, H: int):
+    """Gate values [i, f, g, o] and their derivatives with respect to z."""
+    a = np.clip(0.2 * z + 0.5, 0.0, 1.0)
+    deriv = ((z > -2.5) & (z < 2.5)) * np.asarray(0.2, dtype=z.dtype)
+    g = np.tanh(z[:, 2 * H:3 * H])
+    a[:, 2 * H:3 * H] = g
+    deriv[:, 2 * H:3 * H] = 1.0 - g * g
+    return a, deriv
+
+
+def forward(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, rng: np.random.Generator | None = None, keep: bool = False):
+    """Forecasts for samples ``x`` of shape [B, T, F]; dropout only with ``rng``.
+
+    Computation runs in the dtype of ``flat``. With ``keep`` the intermediate
+    values needed by ``backward`` are returned as well.
+    """
+    p = views(flat, spec)
+    dt = flat.dtype
+    cache: list = []
+    seq = x.astype(dt, copy=False)
+    n_lstm = len(spec.lstm_units)
+    rate = spec.dropout or 0.0
+    B, T = x.shape[0], x.shape[1]
+    out = seq[:, -1, :]
+    for k, H in enumerate(spec.lstm_units):
+        W, U, b = p[f"lstm{k}_W"], p[f"lstm{k}_U"], p[f"lstm{k}_b"]
+        xw = seq @ W + b
+        h = np.zeros((B, H), dtype=dt)
+        c = np.zeros((B, H), dtype=dt)
+        last = k == n_lstm - 1
+        hs_all = None if last else np.empty((B, T, H), dtype=dt)
+        steps = []
+        for t in range(T):
+            z = xw[:, t] + h @ U if t else xw[:, t]
+            a, deriv = _gates(z, H)
+            c_prev, h_prev = c, h
+            c = a[:, H:2 * H] * c + a[:, :H] * a[:, 2 * H:3 * H]
+            tc = np.tanh(c)
+            h = a[:, 3 * H:] * tc
+            if keep:
+                steps.append((a, deriv, c_prev, tc, h_prev))
+            if not last:
+                hs_all[:, t] = h
+        layer_out = h if last else hs_all
+        mask = None
+        if rng is not None and rate > 0:
+            mask = (rng.random(layer_out.shape, dtype=np.float32 if dt == np.float32 else np.float64) >= rate) * np.asarray(1.0 / (1.0 - rate), dtype=dt)
+            layer_out = layer_out * mask
+        if keep:
+            cache.append(("lstm", k, seq, steps, mask))
+        seq = layer_out
+        out = layer_out
+    for k, name in enumerate(spec.dense_activations):
+        W, b = p[f"dense{k}_W"], p[f"dense{k}_b"]
+        z = out @ W + b
+        y = _act(z, name)
+        if keep:
+            cache.append(("dense", k, out, z, y))
+        out = y
+    return (out[:, 0], cache) if keep else out[:, 0]
+
+
+def backward(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarray, grad: np.ndarray) -> None:
+    """Accumulate d(loss)/d(params) into ``grad`` given d(loss)/d(forecast)."""
+    p = views(flat, spec)
+    g = views(grad, spec)
+    d = dy[:, None].astype(flat.dtype, copy=False)
+    n_lstm = len(spec.lstm_units)
+    for entry in reversed(cache):
+        if entry[0] == "dense":
+            _, k, inp, z, y = entry
+            dz = _act_back(d, z, y, spec.dense_activations[k])
+            g[f"dense{k}_W"] += inp.T @ dz
+            g[f"dense{k}_b"] += dz.sum(axis=0)
+            d = dz @ p[f"dense{k}_W"].T
+            continue
+        _, k, inp, steps, mask = entry
+        if mask is not None:
+            d = d * mask
+        H = spec.lstm_units[k]
+        W, U = p[f"lstm{k}_W"], p[f"lstm{k}_U"]
+        B, T = inp.shape[0], inp.shape[1]
+        last = k == n_lstm - 1
+        dxw = np.empty((B, T, GATES * H), dtype=flat.dtype)
+        dh_next = None
+        dc_next = None
+        dU = g[f"lstm{k}_U"]
+        for t in range(T - 1, -1, -1):
+            a, deriv, c_prev, tc, h_prev = steps[t]
+            if last:
+                dh = d if t == T - 1 else dh_next
+            else:
+                dh = d[:, t] if dh_next is None else d[:, t] + dh_next
+            dc = dh * a[:, 3 * H:] * (1.0 - tc * tc)
+            if dc_next is not None:
+                dc += dc_next
+            dz = dxw[:, t]
+            dz[:, :H] = dc * a[:, 2 * H:3 * H]
+            dz[:, H:2 * H] = dc * c_prev
+            dz[:, 2 * H:3 * H] = dc * a[:, :H]
+            dz[:, 3 * H:] = dh * tc
+            dz *= deriv
+            dc_next = dc * a[:, H:2 * H]
+            if t:
+                dU += h_prev.T @ dz
+                dh_next = dz @ U.T
+        flat_dxw = dxw.reshape(B * T, GATES * H)
+        g[f"lstm{k}_W"] += inp.reshape(B * T, -1).T @ flat_dxw
+        g[f"lstm{k}_b"] += flat_dxw.sum(axis=0)
+        if k:
+            d = dxw @ W.T
+
+
+def loss_and_grad(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, y: np.ndarray, rng, grad: np.ndarray):
+    """Mean squared error of one batch (training mode) and its gradient."""
+    pred, cache = forward(flat, spec, x, rng, keep=True)
+    err = pred - y
+    grad[:] = 0.0
+    backward(flat, spec, cache, 2.0 * err / len(y), grad)
+    return float(np.mean(err * err)), pred
+
+
+def binary_accuracy(y: np.ndarray, pred: np.ndarray) -> float:
+    """Share of labels equal to the forecast rounded half to even."""
+    return float(np.mean(y == np.round(pred)))
+
+
+@dataclass
+class FitResult:
+    weights: np.ndarray
+    history: list[dict] = field(default_factory=list)
+    final_loss: float = float("nan")
+    val_loss: float | None = None
+    n_fitted: int = 0
+
+
+def fit(spec: ModelSpec, x: np.ndarray, y: np.ndarray, seed: int, weights: np.ndarray | None = None,
+        epochs: int | None = None, x_val: np.ndarray | None = None, y_val: np.ndarray | None = None,
+        dtype=np.float32) -> FitResult:
+    """Mini-batch Adam on the fitted samples, reshuffled every epoch.
+
+    ``x``/``y`` are the fitted samples in date order; the validation tail, if
+    any, is passed separately and only evaluated. The last short batch of an
+    epoch is kept. ``weights`` continues from given weights (used by pooled
+    training); otherwise they are initialised from ``seed``.
+    """
+    rng = np.random.default_rng(seed)
+    flat = (init_weights(spec, rng) if weights is None else np.array(weights, dtype=float)).astype(dtype)
+    x = np.asarray(x, dtype=dtype)
+    y = np.asarray(y, dtype=dtype)
+    if x_val is not None:
+        x_val = np.asarray(x_val, dtype=dtype)
+        y_val = np.asarray(y_val, dtype=dtype)
+    grad = np.zeros_like(flat)
+    m = np.zeros_like(flat)
+    v = np.zeros_like(flat)
+    step = 0
+    n = len(y)
+    bs = max(1, int(spec.batch_size))
+    track_acc = "accuracy" in spec.metrics
+    has_val = x_val is not None and len(y_val) > 0
+    history = []
+    drop_rng = rng if (spec.dropout or 0) > 0 else None
+    for epoch in range(1, (spec.epochs if epochs is None else epochs) + 1):
+        order = rng.permutation(n)
+        tot_loss = tot_acc = 0.0
+        for s in range(0, n, bs):
+            idx = order[s:s + bs]
+            xb, yb = x[idx], y[idx]
+            loss, pred = loss_and_grad(flat, spec, xb, yb, drop_rng, grad)
+            step += 1
+            m *= ADAM_BETA1
+            m += (1.0 - ADAM_BETA1) * grad
+            v *= ADAM_BETA2
+            v += (1.0 - ADAM_BETA2) * grad * grad
+            lr = ADAM_RATE * math.sqrt(1.0 - ADAM_BETA2 ** step) / (1.0 - ADAM_BETA1 ** step)
+            flat -= (lr * m) / (np.sqrt(v) + ADAM_EPSILON)
+            tot_loss += loss * len(idx)
+            if track_acc:
+                tot_acc += binary_accuracy(yb, pred) * len(idx)
+        row = {"epoch": epoch, "loss": tot_loss / max(n, 1), "val_loss": None,
+               "accuracy": tot_acc / max(n, 1) if track_acc else None}
+        if has_val:
+            pv = forward(flat, spec, x_val)
+            row["val_loss"] = float(np.mean((pv - y_val) ** 2))
+        history.append(row)
+    res = FitResult(weights=flat.astype(np.float64), history=history, n_fitted=n)
+    if n:
+        pf = forward(flat, spec, x)
+        res.final_loss = float(np.mean((pf - y) ** 2))
+    if has_val:
+        res.val_loss = float(np.mean((forward(flat, spec, x_val) - y_val) ** 2))
+    return res
+
+
+def predict(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, batch: int = 4096) -> np.ndarray:
+    """Forecasts with dropout off, in bounded batches."""
+    out = np.empty(len(x))
+    for s in range(0, len(x), batch):
+        out[s:s + batch] = forward(flat, spec, x[s:s + batch])
+    return out
