@@ -333,20 +333,7 @@ def fit_pooled(
     )
     for rnd in range(int(rounds)):
         bw = sc.broadcast(None if weights is None else weights.tolist())
-
-        def train_shard(key, pdf: pd.DataFrame, bw=bw, rnd=rnd) -> pd.DataFrame:
-            (shard,) = key
-            pdf = pdf.sort_values(["ticker", "dt"], kind="stable")
-            x = _windows(pdf, spec)
-            y = pdf["label"].to_numpy(dtype=np.float64)
-            fitted, _, _ = _split_roles(pdf, spec)
-            start = bw.value
-            init = None if start is None else np.asarray(start)
-            seed = stable_seed(seed_key, run_id, 0 if init is None else rnd, shard if init is not None else 0)
-            res = fit(spec, x[fitted], y[fitted], seed, weights=init, epochs=per_round)
-            return pd.DataFrame({"shard": [shard], "n": [int(fitted.sum())], "weights": [res.weights.tolist()]})
-
-        got = sharded.groupBy("shard").applyInPandas(train_shard, out_schema).collect()
+        got = sharded.groupBy("shard").applyInPandas(_shard_trainer(spec, run_id, seed_key, rnd, per_round, bw), out_schema).collect()
         total = sum(r["n"] for r in got)
         weights = sum(np.asarray(r["weights"]) * (r["n"] / total) for r in got if r["n"])
         bw.unpersist()
@@ -369,6 +356,23 @@ def fit_pooled(
     )
 
 
+def _shard_trainer(spec: ModelSpec, run_id: str, seed_key: str, rnd: int, epochs: int, bw):
+    """Training function of one pooled round: continue from the broadcast weights."""
+
+    def train_shard(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        (shard,) = key
+        pdf = pdf.sort_values(["ticker", "dt"], kind="stable")
+        x = _windows(pdf, spec)
+        y = pdf["label"].to_numpy(dtype=np.float64)
+        fitted, _, _ = _split_roles(pdf, spec)
+        init = None if bw.value is None else np.asarray(bw.value)
+        seed = stable_seed(seed_key, run_id, rnd, shard) if init is not None else stable_seed(seed_key, run_id)
+        res = fit(spec, x[fitted], y[fitted], seed, weights=init, epochs=epochs)
+        return pd.DataFrame({"shard": [shard], "n": [int(fitted.sum())], "weights": [res.weights.tolist()]})
+
+    return train_shard
+
+
 FIXED_SPEC = ModelSpec(lookback=2, features=1, lstm_units=(1,), dense_units=(1,), dense_activations=("linear",))
 
 

@@ -90,3 +90,127 @@ def write_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None
     if rejected:
         spark.createDataFrame([(r,) for r in rejected], "run_id string").write.mode("overwrite").parquet(f"{root}_rejected")
     return P.read_predictions(spark, root)
+
+
+# Reference SQL (DuckDB) of the ingest jobs.
+
+CLASSIFIED_LINES_SQL = r"""
+WITH t AS (
+  SELECT *,
+         regexp_extract(file_name, '(?:^|/)landing/([^/]+)/([0-9]{8}T[0-9]{6})_([0-9A-Fa-f]{16})\.csv$', 1) AS ticker,
+         regexp_extract(file_name, '(?:^|/)landing/([^/]+)/([0-9]{8}T[0-9]{6})_([0-9A-Fa-f]{16})\.csv$', 2) AS stamp,
+         regexp_extract(file_name, '(?:^|/)landing/([^/]+)/([0-9]{8}T[0-9]{6})_([0-9A-Fa-f]{16})\.csv$', 3) AS fetch_hex,
+         CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS body
+  FROM quote_lines
+),
+s AS (SELECT *, string_split(body, ',') AS f, strptime(stamp, '%Y%m%dT%H%M%S') AS fetched_at FROM t),
+c AS (
+  SELECT *,
+         CASE
+           WHEN f[1] = 'Date' THEN NULL
+           WHEN body = '' THEN 'empty'
+           WHEN len(f) <> 7 THEN 'field_count'
+           WHEN NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR try_strptime(f[1], '%Y-%m-%d') IS NULL THEN 'bad_date'
+           WHEN NOT (regexp_full_match(f[2], '-?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?')
+                 AND regexp_full_match(f[4], '-?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?')
+                 AND regexp_full_match(f[6], '-?[0-9]+(\.[0-9]+)?') AND regexp_full_match(f[7], '-?[0-9]+(\.[0-9]+)?'))
+             THEN 'bad_number'
+         END AS reason
+  FROM s
+),
+k AS (
+  SELECT *, CASE WHEN f[1] = 'Date' THEN 'header' WHEN reason IS NULL THEN 'data' ELSE 'malformed' END AS kind
+  FROM c
+),
+good AS (
+  SELECT ticker, CAST(f[1] AS DATE) AS dt,
+         CAST(f[2] AS DECIMAL(24,6)) AS open, CAST(f[3] AS DECIMAL(24,6)) AS high,
+         CAST(f[4] AS DECIMAL(24,6)) AS low, CAST(f[5] AS DECIMAL(24,6)) AS close,
+         CAST(f[6] AS DECIMAL(24,6)) AS volume, CAST(f[7] AS DECIMAL(24,6)) AS adj_close,
+         file_name, line_no, fetch_id, fetched_at, landed_at, body
+  FROM k WHERE kind = 'data'
+)"""
+
+READ_QUOTE_FILES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT ticker, fetched_at, fetch_hex, file_name, line_no, line FROM s"""
+
+PARSE_QUOTE_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT ticker, dt, open, high, low, close, volume, adj_close, file_name, line_no FROM good"""
+
+QUARANTINE_BAD_QUOTE_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, line_no, ticker, line, reason FROM k WHERE kind = 'malformed'"""
+
+LATEST_BARS_SQL = CLASSIFIED_LINES_SQL + """,
+win AS (
+  SELECT * FROM good
+  QUALIFY row_number() OVER (PARTITION BY ticker, dt ORDER BY fetched_at DESC, file_name DESC, line_no ASC) = 1
+)"""
+
+INGEST_QUOTE_LANDING_SQL = LATEST_BARS_SQL + """
+SELECT ticker, dt, open, high, low, close, volume, adj_close, fetch_id FROM win"""
+
+UPSERT_LANDING_INTO_BARS_SQL = LATEST_BARS_SQL + """,
+st AS (
+  SELECT * FROM (SELECT DISTINCT ticker, dt, open, high, low, close, volume, adj_close FROM bars) d
+  QUALIFY count(*) OVER (PARTITION BY ticker, dt) = 1
+)
+SELECT coalesce(w.ticker, st.ticker) AS ticker, coalesce(w.dt, st.dt) AS dt,
+       CASE WHEN w.ticker IS NOT NULL THEN w.open ELSE st.open END AS open,
+       CASE WHEN w.ticker IS NOT NULL THEN w.high ELSE st.high END AS high,
+       CASE WHEN w.ticker IS NOT NULL THEN w.low ELSE st.low END AS low,
+       CASE WHEN w.ticker IS NOT NULL THEN w.close ELSE st.close END AS close,
+       CASE WHEN w.ticker IS NOT NULL THEN w.volume ELSE st.volume END AS volume,
+       CASE WHEN w.ticker IS NOT NULL THEN w.adj_close ELSE st.adj_close END AS adj_close,
+       CASE WHEN w.ticker IS NOT NULL THEN 'landing' ELSE 'stored' END AS source
+FROM win w FULL OUTER JOIN st ON w.ticker = st.ticker AND w.dt = st.dt"""
+
+STREAM_QUOTE_INGEST_SQL = INGEST_QUOTE_LANDING_SQL
+
+STREAM_TRAILING_RETURNS_SQL = LATEST_BARS_SQL + """,
+nb AS (SELECT ticker, dt, CAST(close AS DOUBLE) AS c, lag(CAST(close AS DOUBLE)) OVER (PARTITION BY ticker ORDER BY dt) AS p FROM win)
+SELECT ticker, dt, CASE WHEN p > 0 THEN (c - p) / p END AS ret FROM nb"""
+
+LANDED_FILE_SUMMARY_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, min(ticker) AS ticker, min(fetch_id) AS fetch_id, min(fetched_at) AS fetched_at,
+       min(landed_at) AS landed_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'header') AS n_headers,
+       count(*) FILTER (WHERE kind = 'data') AS n_data,
+       count(*) FILTER (WHERE kind = 'malformed') AS n_malformed,
+       count(DISTINCT body) FILTER (WHERE kind = 'data') AS n_data_distinct,
+       min(try_cast(f[1] AS DATE)) FILTER (WHERE kind = 'data') AS first_dt,
+       max(try_cast(f[1] AS DATE)) FILTER (WHERE kind = 'data') AS last_dt,
+       bool_or(ends_with(line, chr(13))) AS crlf
+FROM k GROUP BY file_name"""
+
+LATE_LANDED_FILES_SQL = CLASSIFIED_LINES_SQL + """,
+files AS (SELECT file_name, min(ticker) AS ticker, min(fetched_at) AS fetched_at, min(landed_at) AS landed_at FROM s GROUP BY file_name),
+late AS (
+  SELECT a.file_name, count(*) AS n_newer_landed_before
+  FROM files a JOIN files b ON a.ticker = b.ticker AND b.fetched_at > a.fetched_at AND b.landed_at < a.landed_at
+  GROUP BY a.file_name
+)
+SELECT f.file_name, f.ticker, f.fetched_at, f.landed_at, l.n_newer_landed_before,
+       CAST(floor(epoch_us(f.landed_at) / 1e6 - epoch_us(f.fetched_at) / 1e6) AS BIGINT) AS delay_seconds
+FROM files f JOIN late l USING (file_name)"""
+
+ADJ_CLOSE_REVISIONS_SQL = LATEST_BARS_SQL + """,
+g AS (
+  SELECT ticker, dt, count(DISTINCT file_name) AS n_files, count(DISTINCT adj_close) AS n_values,
+         min(adj_close) AS min_adj, max(adj_close) AS max_adj
+  FROM good GROUP BY ticker, dt HAVING count(DISTINCT adj_close) >= 2
+)
+SELECT g.*, w.adj_close AS latest_adj FROM g JOIN win w USING (ticker, dt)"""
+
+WRITE_BARS_CSV_SQL = """
+SELECT concat_ws(',', coalesce(ticker, '\\N'), coalesce(strftime(dt, '%Y-%m-%d'), '\\N'),
+       coalesce(CAST(open AS VARCHAR), '\\N'), coalesce(CAST(high AS VARCHAR), '\\N'),
+       coalesce(CAST(low AS VARCHAR), '\\N'), coalesce(CAST(close AS VARCHAR), '\\N'),
+       coalesce(CAST(volume AS VARCHAR), '\\N'), coalesce(CAST(adj_close AS VARCHAR), '\\N')) AS line
+FROM bars"""
+
+READ_BARS_CSV_SQL = "SELECT ticker, dt, open, high, low, close, volume, adj_close FROM bars"
+
+WRITE_PREDICTIONS_SQL = """
+WITH bad AS (SELECT DISTINCT run_id FROM predictions GROUP BY run_id, ticker, dt HAVING count(*) > 1)
+SELECT run_id, ticker, dt, idx, split, ret, CASE WHEN isnan(prediction) THEN NULL ELSE prediction END AS prediction
+FROM predictions WHERE run_id NOT IN (SELECT run_id FROM bad)"""

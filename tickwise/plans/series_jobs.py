@@ -106,3 +106,79 @@ def build_return_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
         back = spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("table"), "ticker", "dt", "ret")
         result = back if result is None else result.unionByName(back)
     return result
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; tests compare each job with its statement.
+
+CLEAN_BARS_SQL = """
+clean AS (
+  SELECT * FROM (SELECT DISTINCT ticker, dt, open, high, low, close, volume, adj_close FROM bars) d
+  QUALIFY count(*) OVER (PARTITION BY ticker, dt) = 1
+)"""
+
+BAR_RETURNS_SQL = "WITH" + CLEAN_BARS_SQL + """,
+nb AS (
+  SELECT ticker, dt, CAST(close AS DOUBLE) AS c, CAST(adj_close AS DOUBLE) AS a,
+         lag(CAST(close AS DOUBLE)) OVER w AS p, lead(CAST(close AS DOUBLE)) OVER w AS nx,
+         lag(CAST(adj_close AS DOUBLE)) OVER w AS pa,
+         row_number() OVER w - 1 AS pos
+  FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY dt)
+),
+rets AS (
+  SELECT ticker, dt, pos,
+         CASE WHEN p > 0 THEN (c - p) / p END AS trail,
+         CASE WHEN nx > 0 AND c <> 0 THEN (nx - c) / c END AS fwd,
+         CASE WHEN pa > 0 THEN (a - pa) / pa END AS adj_trail
+  FROM nb
+)"""
+
+TRAILING_RETURNS_SQL = BAR_RETURNS_SQL + "\nSELECT dt, ticker, trail AS ret FROM rets"
+FORWARD_RETURNS_SQL = BAR_RETURNS_SQL + "\nSELECT dt, ticker, fwd AS ret FROM rets"
+ADJUSTED_TRAILING_RETURNS_SQL = BAR_RETURNS_SQL + "\nSELECT dt, ticker, adj_trail AS ret FROM rets"
+ROW_INDEX_SQL = BAR_RETURNS_SQL + "\nSELECT ticker, dt, CAST(pos AS BIGINT) AS idx FROM rets"
+SELECT_RANGE_SQL = BAR_RETURNS_SQL + """
+SELECT dt, ticker, trail AS ret FROM rets WHERE dt > DATE '1998-12-22' AND dt < DATE '2017-02-28'"""
+
+TRIMMED_SYMBOLS_SQL = """
+syms AS (SELECT DISTINCT regexp_replace(ticker, '^\\s+|\\s+$', '', 'g') AS ticker, kind FROM symbols)"""
+
+RESTRICT_UNIVERSE_SQL = "WITH" + TRIMMED_SYMBOLS_SQL + """
+SELECT ticker, dt, open, high, low, close, volume, adj_close FROM bars
+WHERE ticker IN (SELECT ticker FROM syms)"""
+
+FIRST_DATES_SQL = """
+SELECT ticker, min(dt) AS min_dt, max(dt) AS max_dt, count(*) AS n_rows,
+       count(DISTINCT dt) AS n_days, count(*) FILTER (WHERE close IS NULL) AS n_null_close
+FROM bars GROUP BY ticker"""
+
+HISTORY_FILTER_SQL = BAR_RETURNS_SQL + "," + TRIMMED_SYMBOLS_SQL + """,
+m AS (SELECT r.* FROM rets r WHERE r.ticker IN (SELECT ticker FROM syms WHERE kind = 'member')),
+early AS (SELECT ticker FROM m GROUP BY ticker HAVING min(dt) <= DATE '2003-01-01')
+SELECT dt, ticker, trail AS ret FROM m WHERE dt > DATE '2003-01-01' AND ticker IN (SELECT ticker FROM early)"""
+
+DIRECTION_LABEL_SQL = BAR_RETURNS_SQL + """
+SELECT ticker, dt, CAST(CASE WHEN fwd > 0 THEN 1 WHEN fwd <= 0 THEN 0 END AS INTEGER) AS label FROM rets"""
+
+MODEL_ROWS_SQL = BAR_RETURNS_SQL + """,
+kept AS (
+  SELECT ticker, dt, trail, fwd,
+         row_number() OVER (PARTITION BY ticker ORDER BY dt) - 1 AS idx,
+         count(*) OVER (PARTITION BY ticker) AS n
+  FROM rets WHERE dt > DATE '1998-12-22' AND dt < DATE '2017-02-28'
+)"""
+
+ALIGN_LABELS_SQL = MODEL_ROWS_SQL + "\nSELECT ticker, dt, trail AS feature, fwd AS label FROM kept"
+
+PIVOT_WIDE_RETURNS_SQL = BAR_RETURNS_SQL + "," + TRIMMED_SYMBOLS_SQL + """,
+listed AS (SELECT DISTINCT ticker FROM syms WHERE kind = 'fund'),
+days AS (SELECT DISTINCT dt FROM rets WHERE ticker IN (SELECT ticker FROM listed))
+SELECT d.dt, l.ticker, r.trail AS ret
+FROM days d CROSS JOIN listed l LEFT JOIN rets r ON r.dt = d.dt AND r.ticker = l.ticker"""
+
+BUILD_RETURN_TABLES_SQL = BAR_RETURNS_SQL + "," + TRIMMED_SYMBOLS_SQL + """,
+k AS (SELECT ticker, min(kind) AS kind FROM syms GROUP BY ticker),
+t AS (SELECT r.*, k.kind FROM rets r JOIN k USING (ticker))
+SELECT 'member_trailing' AS "table", ticker, dt, trail AS ret FROM t WHERE kind = 'member'
+UNION ALL SELECT 'fund_trailing', ticker, dt, trail FROM t WHERE kind = 'fund'
+UNION ALL SELECT 'fund_forward', ticker, dt, fwd FROM t WHERE kind = 'fund'"""
