@@ -120,3 +120,32 @@ def predict_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = F.forall(F.col("hist"), lambda v: v.isNotNull())
     windows = h.where(ok).select("ticker", "dt", F.col("hist").alias("x"))
     return J.score_fixed(windows, J.fixed_weights())
+
+
+# Reference SQL (DuckDB): the known one-unit model unrolled over two steps.
+
+_HS = "least(greatest(0.2 * ({z}) + 0.5, 0.0), 1.0)"
+
+PREDICT_FIXED_WEIGHTS_SQL = """
+WITH clean AS (
+  SELECT * FROM (SELECT DISTINCT ticker, dt, open, high, low, close, volume, adj_close FROM bars) d
+  QUALIFY count(*) OVER (PARTITION BY ticker, dt) = 1
+),
+nb AS (
+  SELECT ticker, dt, CAST(close AS DOUBLE) AS c, lag(CAST(close AS DOUBLE)) OVER w AS p
+  FROM clean WINDOW w AS (PARTITION BY ticker ORDER BY dt)
+),
+tr AS (SELECT ticker, dt, CASE WHEN p > 0 THEN (c - p) / p END AS x2 FROM nb),
+win AS (SELECT ticker, dt, lag(x2) OVER (PARTITION BY ticker ORDER BY dt) AS x1, x2 FROM tr),
+s1 AS (
+  SELECT *, """ + _HS.format(z="0.5 * x1") + """ AS i1, """ + _HS.format(z="0.4 * x1 + 1.0") + """ AS f1,
+         tanh(0.3 * x1) AS g1, """ + _HS.format(z="0.2 * x1") + """ AS o1
+  FROM win WHERE x1 IS NOT NULL AND x2 IS NOT NULL
+),
+h1 AS (SELECT *, i1 * g1 AS c1, o1 * tanh(i1 * g1) AS hh1 FROM s1),
+s2 AS (
+  SELECT *, """ + _HS.format(z="0.5 * x2 + 0.1 * hh1") + """ AS i2, """ + _HS.format(z="0.4 * x2 + 1.0 + 0.2 * hh1") + """ AS f2,
+         tanh(0.3 * x2 + 0.3 * hh1) AS g2, """ + _HS.format(z="0.2 * x2 + 0.4 * hh1") + """ AS o2
+  FROM h1
+)
+SELECT ticker, dt, 2.0 * (o2 * tanh(f2 * c1 + i2 * g2)) + 0.1 AS prediction FROM s2"""
