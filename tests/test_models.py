@@ -1,0 +1,134 @@
+"""The recurrent kernel and the Spark model jobs."""
+
+import datetime as dt
+from decimal import Decimal
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from tickwise.models import jobs as J
+from tickwise.models.kernel import ModelSpec, fit, fit_many, forward, init_weights, loss_and_grad, views
+from tickwise.schemas import BARS
+
+
+def test_fixed_weights_forward():
+    w = J.fixed_weights()
+    for window, want in [([0.5], 0.184972398), ([0.5, -0.25], 0.125884437), ([-0.25, 0.5], 0.154647976), ([10, 10], 1.939565731)]:
+        spec = ModelSpec(lookback=len(window), features=1, lstm_units=(1,), dense_units=(1,), dense_activations=("linear",))
+        got = forward(w, spec, np.array(window, float).reshape(1, -1, 1))[0]
+        assert abs(got - want) < 1e-9
+
+
+def test_gradients_match_finite_differences():
+    spec = ModelSpec(lookback=3, features=2, lstm_units=(3, 2), dense_units=(4, 1), dense_activations=("relu", "linear"))
+    rng = np.random.default_rng(0)
+    w0 = init_weights(spec, rng) + rng.normal(0, 0.3, spec.n_params())
+    x, y = rng.normal(0, 1, (5, 3, 2)), rng.normal(0, 1, 5)
+    g = np.zeros_like(w0)
+    loss_and_grad(w0, spec, x, y, g)
+    tmp = np.zeros_like(w0)
+    for i in range(len(w0)):
+        a, b = w0.copy(), w0.copy()
+        a[i] += 1e-6
+        b[i] -= 1e-6
+        num = (loss_and_grad(a, spec, x, y, tmp)[0] - loss_and_grad(b, spec, x, y, tmp)[0]) / 2e-6
+        assert abs(num - g[i]) < 1e-6
+
+
+def test_parameter_counts():
+    one = ModelSpec(lookback=1, features=1, lstm_units=(1,), dense_units=(1,), dense_activations=("linear",))
+    deep = ModelSpec(lookback=1, features=1, lstm_units=(128, 64, 32), dense_units=(16, 1), dense_activations=("relu", "linear"))
+    assert one.n_params() == 14 and deep.n_params() == 128929
+
+
+def _data(rng, n, steps=2):
+    x = rng.normal(0, 0.01, (n, steps, 1))
+    return x, -0.5 * x[:, -1, 0] + rng.normal(0, 0.005, n)
+
+
+def test_lockstep_training_equals_training_alone():
+    rng = np.random.default_rng(1)
+    spec = ModelSpec(lookback=2, features=1, lstm_units=(3, 2), dense_units=(2, 1), dense_activations=("relu", "linear"),
+                     batch_size=16, epochs=3, dropout=0.2, metrics=("mse", "accuracy"))
+    data = [_data(rng, n) for n in (90, 61, 17)]
+    many = fit_many(spec, [a for a, _ in data], [b for _, b in data], [5, 6, 7])
+    for m, (x, y) in enumerate(data):
+        one = fit(spec, x, y, [5, 6, 7][m])
+        assert np.array_equal(one.weights, many[m].weights)
+        assert one.history == many[m].history
+
+
+def test_seed_repeats_and_training_beats_zero():
+    rng = np.random.default_rng(2)
+    x, y = _data(rng, 600)
+    spec = ModelSpec(lookback=2, features=1, lstm_units=(4,), dense_units=(1,), dense_activations=("linear",), batch_size=32, epochs=60)
+    a, b = fit(spec, x, y, 11), fit(spec, x, y, 11)
+    assert np.array_equal(a.weights, b.weights)
+    assert a.final_loss < 0.9 * float(np.mean(y * y))
+
+
+def test_single_unit_softmax_is_constant():
+    spec = ModelSpec(lookback=1, features=1, lstm_units=(2,), dense_units=(1,), dense_activations=("softmax",))
+    w = init_weights(spec, np.random.default_rng(0))
+    assert np.all(forward(w, spec, np.random.default_rng(1).normal(size=(7, 1, 1))) == 1.0)
+
+
+def _bars(spark, tickers=("P", "Q"), n=160):
+    rng = np.random.default_rng(3)
+    rows = []
+    for t in tickers:
+        price, ret = 100.0, 0.0
+        for i in range(n):
+            ret = -0.5 * ret + rng.normal(0, 0.01)
+            price *= 1 + ret
+            c = Decimal(f"{price:.6f}")
+            rows.append((t, dt.date(2000, 1, 3) + dt.timedelta(days=i), c, c, c, c, Decimal(1), c))
+    return spark.createDataFrame(rows, BARS)
+
+
+def _spec_rows(spark):
+    return spark.createDataFrame(
+        [("tiny", 2, [2], [1], ["linear"], 0.2, "uniform", 0.1, ["mse", "accuracy"], 16, 4, 7, 0.67, ["contrarian"], "fund", dt.datetime(2017, 4, 1), None)],
+        "run_id string, lookback int, lstm_units array<int>, dense_units array<int>, dense_activations array<string>, dropout double, "
+        "dense_init string, validation_fraction double, metrics array<string>, batch_size int, epochs int, seed int, "
+        "train_fraction double, profit_rules array<string>, feature_set string, created_at timestamp, note string",
+    )
+
+
+def test_fit_store_score_roundtrip(spark, tmp_path):
+    bars = _bars(spark)
+    specs = J.single_specs(_spec_rows(spark), ["tiny"])
+    models = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), ["P", "Q"], after=None, before=None)
+    assert sorted(r.ticker for r in models.collect()) == ["P", "Q"]
+    again = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), ["P", "Q"], after=None, before=None)
+    assert again.count() == 2
+    samples = J.model_samples(bars, specs, after=None, before=None)
+    s1 = sorted(J.score_models(samples, models, specs).collect())
+    s2 = sorted(J.score_models(samples.repartition(3), models, specs).collect())
+    assert s1 == s2 and len(s1) == samples.count()
+    assert {r.split for r in s1} == {"train", "test"}
+
+
+def test_pooled_with_one_shard_and_round_is_the_single_fit(spark):
+    bars = _bars(spark, ("P",), 120)
+    specs = J.single_specs(_spec_rows(spark), ["tiny"])
+    spec = specs["tiny"]
+    samples = J.model_samples(bars, specs, after=None, before=None)
+    pooled = J.fit_pooled(spark, samples, spec, "tiny", shards=1, rounds=1).collect()[0]
+    pdf = samples.toPandas().sort_values(["ticker", "dt"])
+    train, _, _ = J._split_roles(pdf, spec)
+    x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), spec.lookback, 1)[train]
+    y = pdf["label"].to_numpy(dtype=float)[train]
+    single = fit(spec, x, y, J.stable_seed("pooled", "tiny"))
+    assert np.allclose(np.asarray(pooled.weights), single.weights)
+
+
+def test_duplicate_run_is_refused(spark):
+    rows = _spec_rows(spark)
+    both = rows.unionByName(rows.withColumn("epochs", F.lit(9)))
+    try:
+        J.single_specs(both, ["tiny"])
+    except ValueError as e:
+        assert "more than once" in str(e)
+    else:
+        raise AssertionError("a duplicate run_id must be refused")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.models.kernel import FitResult, ModelSpec, fit, predict, stable_seed
+from tickwise.models.kernel import ModelSpec, fit, fit_many, predict, stable_seed
 from tickwise.operators.samples import with_history
 from tickwise.operators.series import MODEL_AFTER, MODEL_BEFORE, labelled_rows
 
@@ -166,55 +166,97 @@ def _seed(spec: ModelSpec, run_id: str, ticker: str) -> int:
     return stable_seed(spec.seed, ticker) if spec.seed is not None else stable_seed("unseeded", run_id, ticker)
 
 
-def fit_group_fn(specs: dict[str, ModelSpec], epochs: int | None = None):
-    """The per-(run_id, ticker) training function for applyInPandas."""
+MAX_PACK = 16
 
-    def fit_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        run_id, ticker = key
+
+def pack_size(models: int, parallelism: int) -> int:
+    """Series trained together per task: enough groups for every core, at most 16."""
+    return int(min(MAX_PACK, max(1, math.ceil(models / max(1, 2 * parallelism)))))
+
+
+def fit_pack_fn(specs: dict[str, ModelSpec], epochs: int | None = None):
+    """The per-(run_id, pack) training function for applyInPandas.
+
+    A pack holds a few series of one run; their models train in lockstep in
+    one vectorised kernel call, each with its own seed, batches and
+    optimizer state, so the result of a series does not depend on its pack.
+    """
+
+    def fit_pack(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        run_id = key[0]
         spec = specs[run_id]
-        pdf = pdf.sort_values("dt", kind="stable")
-        x = _windows(pdf, spec)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        _, fitted, val = _split_roles(pdf, spec)
-        if not fitted.any():
+        tickers, xs, ys, xv, yv, seeds = [], [], [], [], [], []
+        for ticker, g in pdf.groupby("ticker", sort=True):
+            g = g.sort_values("dt", kind="stable")
+            x = _windows(g, spec)
+            y = g["label"].to_numpy(dtype=np.float64)
+            _, fitted, val = _split_roles(g, spec)
+            if not fitted.any():
+                continue
+            tickers.append(ticker)
+            xs.append(x[fitted])
+            ys.append(y[fitted])
+            xv.append(x[val])
+            yv.append(y[val])
+            seeds.append(_seed(spec, run_id, ticker))
+        if not tickers:
             return pd.DataFrame(columns=[f.name for f in MODELS.fields])
-        res: FitResult = fit(spec, x[fitted], y[fitted], _seed(spec, run_id, ticker), epochs=epochs,
-                             x_val=x[val] if val.any() else None, y_val=y[val] if val.any() else None)
+        has_val = spec.validation_fraction is not None
+        res = fit_many(spec, xs, ys, seeds, epochs=epochs,
+                       x_vals=xv if has_val else None, y_vals=yv if has_val else None)
         return pd.DataFrame(
             {
-                "run_id": [run_id],
-                "ticker": [ticker],
-                "n_fitted": [res.n_fitted],
-                "n_weights": [spec.n_params()],
-                "weights": [res.weights.tolist()],
-                "final_loss": [res.final_loss],
-                "val_loss": [res.val_loss],
-                "history": [res.history],
+                "run_id": run_id,
+                "ticker": tickers,
+                "n_fitted": [r.n_fitted for r in res],
+                "n_weights": spec.n_params(),
+                "weights": [r.weights.tolist() for r in res],
+                "final_loss": [r.final_loss for r in res],
+                "val_loss": [r.val_loss for r in res],
+                "history": [r.history for r in res],
             }
         )
 
-    return fit_group
+    return fit_pack
 
 
-def balanced(samples: DataFrame, groups: int) -> DataFrame:
-    """Hash-partition samples by model key into enough partitions for all cores.
+MAX_SERIES = 1_000_000
 
-    An explicit partition count keeps adaptive execution from folding the
-    small training input into a few tasks; the grouped operator then reuses
-    this partitioning without another exchange.
+
+def series_packs(spark: SparkSession, tickers: Sequence[str], packs: int) -> DataFrame:
+    """(ticker, pack) assigning series to packs round-robin in ticker order.
+
+    One row per series, so it is small next to the samples and is broadcast;
+    its size is checked against ``MAX_SERIES``.
     """
-    parallel = samples.sparkSession.sparkContext.defaultParallelism
-    return samples.repartition(max(parallel, 2 * int(groups)), "run_id", "ticker")
+    listed = sorted(tickers)
+    if len(listed) > MAX_SERIES:
+        raise ValueError(f"more than {MAX_SERIES} series; raise MAX_SERIES only with memory to broadcast them")
+    return spark.createDataFrame([(t, i % packs) for i, t in enumerate(listed)], "ticker string, pack int")
+
 
+def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], tickers: Sequence[str], epochs: int | None = None) -> DataFrame:
+    """One fitted model row per (run_id, ticker) with at least one fitted sample.
 
-def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], groups: int, epochs: int | None = None) -> DataFrame:
-    """One fitted model row per (run_id, ticker) with at least one fitted sample."""
-    cols = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label")
-    return balanced(cols, groups).groupBy("run_id", "ticker").applyInPandas(fit_group_fn(specs, epochs), MODELS)
+    Series are packed per run so that there are about twice as many tasks as
+    cores; each pack is one group, bounded by the pack size times one series.
+    An explicit partition count keeps adaptive execution from folding the
+    small training input into a few tasks.
+    """
+    spark = samples.sparkSession
+    parallel = spark.sparkContext.defaultParallelism
+    n_series = max(1, len(tickers))
+    size = pack_size(len(specs) * n_series, parallel)
+    packs = max(1, math.ceil(n_series / size))
+    cols = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label").join(
+        F.broadcast(series_packs(spark, tickers, packs)), "ticker"
+    )
+    part = cols.repartition(max(parallel, 2 * len(specs) * packs), "run_id", "pack")
+    return part.groupBy("run_id", "pack").applyInPandas(fit_pack_fn(specs, epochs), MODELS)
 
 
 def score_group_fn(specs: dict[str, ModelSpec]):
-    def score_group(key, pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+    def score_group(key: tuple, pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) == 0 or len(mdf) == 0:
             return pd.DataFrame(columns=[f.name for f in SCORED.fields])
         run_id, ticker = key
@@ -275,7 +317,7 @@ def fit_and_store(
     bars: DataFrame,
     specs: dict[str, ModelSpec],
     root: str,
-    n_series: int,
+    series: Sequence[str],
     after: str | None = MODEL_AFTER,
     before: str | None = MODEL_BEFORE,
     tickers: Sequence[str] | None = None,
@@ -292,7 +334,7 @@ def fit_and_store(
     for t in sorted({s.lookback for s in todo.values()}):
         chunk = {r: s for r, s in todo.items() if s.lookback == t}
         samples = model_samples(bars, chunk, after, before, tickers)
-        models = fit_models(samples, chunk, groups=len(chunk) * max(1, n_series))
+        models = fit_models(samples, chunk, series)
         models.write.mode("append").partitionBy("run_id").parquet(root)
     return read_models(spark, root).where(F.col("run_id").isin(list(specs)))
 
@@ -359,7 +401,7 @@ def fit_pooled(
 def _shard_trainer(spec: ModelSpec, run_id: str, seed_key: str, rnd: int, epochs: int, bw):
     """Training function of one pooled round: continue from the broadcast weights."""
 
-    def train_shard(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def train_shard(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         (shard,) = key
         pdf = pdf.sort_values(["ticker", "dt"], kind="stable")
         x = _windows(pdf, spec)

@@ -79,10 +79,16 @@ def stable_seed(*parts) -> int:
 
 
 def views(flat: np.ndarray, spec: ModelSpec) -> dict[str, np.ndarray]:
+    """Named parameter blocks of a stack of models, as views into ``flat``.
+
+    ``flat`` has shape [M, P] (one row per model) or [P] for one model; each
+    block is returned as [M, *shape] (or [*shape]) without copying.
+    """
     out, pos = {}, 0
+    lead = flat.shape[:-1]
     for name, shape in spec.layout():
         size = math.prod(shape)
-        out[name] = flat[pos:pos + size].reshape(shape)
+        out[name] = flat[..., pos:pos + size].reshape(*lead, *shape)
         pos += size
     return out
 
@@ -144,49 +150,53 @@ def _gates(z: np.ndarray, H: int):
     """Gate values [i, f, g, o] and their derivatives with respect to z."""
     a = np.clip(0.2 * z + 0.5, 0.0, 1.0)
     deriv = ((z > -2.5) & (z < 2.5)) * np.asarray(0.2, dtype=z.dtype)
-    g = np.tanh(z[:, 2 * H:3 * H])
-    a[:, 2 * H:3 * H] = g
-    deriv[:, 2 * H:3 * H] = 1.0 - g * g
+    g = np.tanh(z[..., 2 * H:3 * H])
+    a[..., 2 * H:3 * H] = g
+    deriv[..., 2 * H:3 * H] = 1.0 - g * g
     return a, deriv
 
 
-def forward(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, rng: np.random.Generator | None = None, keep: bool = False):
-    """Forecasts for samples ``x`` of shape [B, T, F]; dropout only with ``rng``.
+def _bt(a: np.ndarray) -> np.ndarray:
+    """Swap the last two axes (a transposed view)."""
+    return np.swapaxes(a, -1, -2)
+
+
+def forward_stack(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, masks=None, keep: bool = False):
+    """Forecasts of M stacked models on their own batches.
 
-    Computation runs in the dtype of ``flat``. With ``keep`` the intermediate
-    values needed by ``backward`` are returned as well.
+    ``flat`` is [M, P], ``x`` is [M, B, T, F]. ``masks(layer, shape)`` returns
+    the [M, *shape] dropout multipliers of LSTM layer ``layer`` or None (no
+    dropout). With ``keep`` the values needed by ``backward_stack`` are kept.
     """
     p = views(flat, spec)
     dt = flat.dtype
+    M, B, T = x.shape[0], x.shape[1], x.shape[2]
     cache: list = []
     seq = x.astype(dt, copy=False)
     n_lstm = len(spec.lstm_units)
-    rate = spec.dropout or 0.0
-    B, T = x.shape[0], x.shape[1]
-    out = seq[:, -1, :]
+    out = seq[:, :, -1, :]
     for k, H in enumerate(spec.lstm_units):
         W, U, b = p[f"lstm{k}_W"], p[f"lstm{k}_U"], p[f"lstm{k}_b"]
-        xw = seq @ W + b
-        h = np.zeros((B, H), dtype=dt)
-        c = np.zeros((B, H), dtype=dt)
+        w_in = seq.shape[-1]
+        xw = (seq.reshape(M, B * T, w_in) @ W).reshape(M, B, T, GATES * H) + b[:, None, None, :]
+        h = c = None
         last = k == n_lstm - 1
-        hs_all = None if last else np.empty((B, T, H), dtype=dt)
+        hs_all = None if last else np.empty((M, B, T, H), dtype=dt)
         steps = []
         for t in range(T):
-            z = xw[:, t] + h @ U if t else xw[:, t]
+            z = xw[:, :, t] if h is None else xw[:, :, t] + h @ U
             a, deriv = _gates(z, H)
             c_prev, h_prev = c, h
-            c = a[:, H:2 * H] * c + a[:, :H] * a[:, 2 * H:3 * H]
+            c = a[..., :H] * a[..., 2 * H:3 * H] if c is None else a[..., H:2 * H] * c + a[..., :H] * a[..., 2 * H:3 * H]
             tc = np.tanh(c)
-            h = a[:, 3 * H:] * tc
+            h = a[..., 3 * H:] * tc
             if keep:
                 steps.append((a, deriv, c_prev, tc, h_prev))
             if not last:
-                hs_all[:, t] = h
+                hs_all[:, :, t] = h
         layer_out = h if last else hs_all
-        mask = None
-        if rng is not None and rate > 0:
-            mask = (rng.random(layer_out.shape, dtype=np.float32 if dt == np.float32 else np.float64) >= rate) * np.asarray(1.0 / (1.0 - rate), dtype=dt)
+        mask = masks(k, layer_out.shape[1:]) if masks is not None else None
+        if mask is not None:
             layer_out = layer_out * mask
         if keep:
             cache.append(("lstm", k, seq, steps, mask))
@@ -194,72 +204,72 @@ def forward(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, rng: np.random.Gen
         out = layer_out
     for k, name in enumerate(spec.dense_activations):
         W, b = p[f"dense{k}_W"], p[f"dense{k}_b"]
-        z = out @ W + b
+        z = out @ W + b[:, None, :]
         y = _act(z, name)
         if keep:
             cache.append(("dense", k, out, z, y))
         out = y
-    return (out[:, 0], cache) if keep else out[:, 0]
+    return (out[..., 0], cache) if keep else out[..., 0]
 
 
-def backward(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarray, grad: np.ndarray) -> None:
-    """Accumulate d(loss)/d(params) into ``grad`` given d(loss)/d(forecast)."""
+def backward_stack(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarray, grad: np.ndarray) -> None:
+    """Accumulate d(loss)/d(params) of M models into ``grad`` ([M, P])."""
     p = views(flat, spec)
     g = views(grad, spec)
-    d = dy[:, None].astype(flat.dtype, copy=False)
+    d = dy[..., None].astype(flat.dtype, copy=False)
     n_lstm = len(spec.lstm_units)
     for entry in reversed(cache):
         if entry[0] == "dense":
             _, k, inp, z, y = entry
             dz = _act_back(d, z, y, spec.dense_activations[k])
-            g[f"dense{k}_W"] += inp.T @ dz
-            g[f"dense{k}_b"] += dz.sum(axis=0)
-            d = dz @ p[f"dense{k}_W"].T
+            g[f"dense{k}_W"] += _bt(inp) @ dz
+            g[f"dense{k}_b"] += dz.sum(axis=1)
+            d = dz @ _bt(p[f"dense{k}_W"])
             continue
         _, k, inp, steps, mask = entry
         if mask is not None:
             d = d * mask
         H = spec.lstm_units[k]
         W, U = p[f"lstm{k}_W"], p[f"lstm{k}_U"]
-        B, T = inp.shape[0], inp.shape[1]
+        M, B, T, w_in = inp.shape
         last = k == n_lstm - 1
-        dxw = np.empty((B, T, GATES * H), dtype=flat.dtype)
+        dxw = np.empty((M, B, T, GATES * H), dtype=flat.dtype)
         dh_next = None
         dc_next = None
         dU = g[f"lstm{k}_U"]
+        Ut = _bt(U)
         for t in range(T - 1, -1, -1):
             a, deriv, c_prev, tc, h_prev = steps[t]
             if last:
                 dh = d if t == T - 1 else dh_next
             else:
-                dh = d[:, t] if dh_next is None else d[:, t] + dh_next
-            dc = dh * a[:, 3 * H:] * (1.0 - tc * tc)
+                dh = d[:, :, t] if dh_next is None else d[:, :, t] + dh_next
+            dc = dh * a[..., 3 * H:] * (1.0 - tc * tc)
             if dc_next is not None:
                 dc += dc_next
-            dz = dxw[:, t]
-            dz[:, :H] = dc * a[:, 2 * H:3 * H]
-            dz[:, H:2 * H] = dc * c_prev
-            dz[:, 2 * H:3 * H] = dc * a[:, :H]
-            dz[:, 3 * H:] = dh * tc
+            dz = dxw[:, :, t]
+            dz[..., :H] = dc * a[..., 2 * H:3 * H]
+            if c_prev is None:
+                dz[..., H:2 * H] = 0.0
+            else:
+                dz[..., H:2 * H] = dc * c_prev
+            dz[..., 2 * H:3 * H] = dc * a[..., :H]
+            dz[..., 3 * H:] = dh * tc
             dz *= deriv
-            dc_next = dc * a[:, H:2 * H]
             if t:
-                dU += h_prev.T @ dz
-                dh_next = dz @ U.T
-        flat_dxw = dxw.reshape(B * T, GATES * H)
-        g[f"lstm{k}_W"] += inp.reshape(B * T, -1).T @ flat_dxw
-        g[f"lstm{k}_b"] += flat_dxw.sum(axis=0)
+                dc_next = dc * a[..., H:2 * H]
+                dU += _bt(h_prev) @ dz
+                dh_next = dz @ Ut
+        flat_dxw = dxw.reshape(M, B * T, GATES * H)
+        g[f"lstm{k}_W"] += _bt(inp.reshape(M, B * T, w_in)) @ flat_dxw
+        g[f"lstm{k}_b"] += flat_dxw.sum(axis=1)
         if k:
-            d = dxw @ W.T
+            d = (flat_dxw @ _bt(W)).reshape(M, B, T, w_in)
 
 
-def loss_and_grad(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, y: np.ndarray, rng, grad: np.ndarray):
-    """Mean squared error of one batch (training mode) and its gradient."""
-    pred, cache = forward(flat, spec, x, rng, keep=True)
-    err = pred - y
-    grad[:] = 0.0
-    backward(flat, spec, cache, 2.0 * err / len(y), grad)
-    return float(np.mean(err * err)), pred
+def forward(flat: np.ndarray, spec: ModelSpec, x: np.ndarray) -> np.ndarray:
+    """Forecasts of one model ([P] weights) for samples [B, T, F], dropout off."""
+    return forward_stack(flat[None, :], spec, x[None].astype(flat.dtype, copy=False))[0]
 
 
 def binary_accuracy(y: np.ndarray, pred: np.ndarray) -> float:
@@ -276,68 +286,154 @@ class FitResult:
     n_fitted: int = 0
 
 
-def fit(spec: ModelSpec, x: np.ndarray, y: np.ndarray, seed: int, weights: np.ndarray | None = None,
-        epochs: int | None = None, x_val: np.ndarray | None = None, y_val: np.ndarray | None = None,
-        dtype=np.float32) -> FitResult:
-    """Mini-batch Adam on the fitted samples, reshuffled every epoch.
+def _pad(arrays: list[np.ndarray], spec: ModelSpec, dtype) -> np.ndarray:
+    n = max([len(a) for a in arrays] + [1])
+    out = np.zeros((len(arrays), n, spec.lookback, spec.features), dtype=dtype)
+    for m, a in enumerate(arrays):
+        out[m, :len(a)] = a
+    return out
+
+
+def _mean_sq(flat: np.ndarray, spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], dtype) -> list:
+    """Mean squared error of each model on its own samples, dropout off."""
+    out = []
+    for m in range(len(xs)):
+        if len(ys[m]) == 0:
+            out.append(None)
+            continue
+        pred = forward(flat[m], spec, np.asarray(xs[m], dtype=dtype))
+        err = pred - np.asarray(ys[m], dtype=dtype)
+        out.append(float(np.mean(err * err)))
+    return out
+
 
-    ``x``/``y`` are the fitted samples in date order; the validation tail, if
-    any, is passed separately and only evaluated. The last short batch of an
-    epoch is kept. ``weights`` continues from given weights (used by pooled
-    training); otherwise they are initialised from ``seed``.
+def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds: list[int],
+             weights: list[np.ndarray] | None = None, epochs: int | None = None,
+             x_vals: list[np.ndarray] | None = None, y_vals: list[np.ndarray] | None = None,
+             dtype=np.float32) -> list[FitResult]:
+    """Train M models of one spec in lockstep, each on its own samples.
+
+    Every model keeps its own random stream (initial weights, per-epoch
+    shuffles, dropout), its own batch schedule with the last short batch kept,
+    and its own Adam step count; the models only share the vectorised
+    arithmetic, so each result is the same as training that model alone.
+    Training runs in float32 by default, like the original models.
     """
-    rng = np.random.default_rng(seed)
-    flat = (init_weights(spec, rng) if weights is None else np.array(weights, dtype=float)).astype(dtype)
-    x = np.asarray(x, dtype=dtype)
-    y = np.asarray(y, dtype=dtype)
-    if x_val is not None:
-        x_val = np.asarray(x_val, dtype=dtype)
-        y_val = np.asarray(y_val, dtype=dtype)
+    M = len(xs)
+    rngs = [np.random.default_rng(sd) for sd in seeds]
+    P = spec.n_params()
+    flat = np.empty((M, P), dtype=dtype)
+    for m in range(M):
+        flat[m] = init_weights(spec, rngs[m]) if weights is None else np.asarray(weights[m], dtype=float)
+    ns = np.array([len(y) for y in ys])
+    X = _pad([np.asarray(x, dtype=dtype) for x in xs], spec, dtype)
+    Y = np.zeros((M, X.shape[1]), dtype=dtype)
+    for m in range(M):
+        Y[m, :ns[m]] = ys[m]
     grad = np.zeros_like(flat)
-    m = np.zeros_like(flat)
-    v = np.zeros_like(flat)
-    step = 0
-    n = len(y)
+    mom = np.zeros_like(flat)
+    vel = np.zeros_like(flat)
+    steps = np.zeros(M, dtype=np.int64)
     bs = max(1, int(spec.batch_size))
+    rate = spec.dropout or 0.0
     track_acc = "accuracy" in spec.metrics
-    has_val = x_val is not None and len(y_val) > 0
-    history = []
-    drop_rng = rng if (spec.dropout or 0) > 0 else None
-    for epoch in range(1, (spec.epochs if epochs is None else epochs) + 1):
-        order = rng.permutation(n)
-        tot_loss = tot_acc = 0.0
-        for s in range(0, n, bs):
-            idx = order[s:s + bs]
-            xb, yb = x[idx], y[idx]
-            loss, pred = loss_and_grad(flat, spec, xb, yb, drop_rng, grad)
-            step += 1
-            m *= ADAM_BETA1
-            m += (1.0 - ADAM_BETA1) * grad
-            v *= ADAM_BETA2
-            v += (1.0 - ADAM_BETA2) * grad * grad
-            lr = ADAM_RATE * math.sqrt(1.0 - ADAM_BETA2 ** step) / (1.0 - ADAM_BETA1 ** step)
-            flat -= (lr * m) / (np.sqrt(v) + ADAM_EPSILON)
-            tot_loss += loss * len(idx)
+    has_val = x_vals is not None
+    histories: list[list[dict]] = [[] for _ in range(M)]
+    n_epochs = spec.epochs if epochs is None else epochs
+    rows = np.arange(M)[:, None]
+    for epoch in range(1, n_epochs + 1):
+        n_steps = int(max(1, -(-int(ns.max()) // bs))) if ns.max() > 0 else 0
+        order = np.zeros((M, n_steps * bs), dtype=np.int64)
+        live = np.zeros((M, n_steps * bs), dtype=bool)
+        for m in range(M):
+            order[m, :ns[m]] = rngs[m].permutation(int(ns[m]))
+            live[m, :ns[m]] = True
+        tot_loss = np.zeros(M)
+        tot_acc = np.zeros(M)
+        for s in range(n_steps):
+            idx = order[:, s * bs:(s + 1) * bs]
+            wt = live[:, s * bs:(s + 1) * bs]
+            counts = wt.sum(axis=1)
+            active = counts > 0
+            xb = X[rows, idx]
+            yb = Y[rows, idx]
+
+            def masks(layer, shape, counts=counts):
+                if rate <= 0:
+                    return None
+                mk = np.zeros((M, *shape), dtype=dtype)
+                for m in range(M):
+                    if counts[m]:
+                        draw = rngs[m].random((int(counts[m]), *shape[1:])) >= rate
+                        mk[m, :counts[m]] = draw / (1.0 - rate)
+                return mk
+
+            pred, cache = forward_stack(flat, spec, xb, masks, keep=True)
+            err = (pred - yb) * wt
+            denom = np.maximum(counts, 1).astype(dtype)
+            grad[:] = 0.0
+            backward_stack(flat, spec, cache, 2.0 * err / denom[:, None], grad)
+            loss = (err * err).sum(axis=1) / denom
+            steps += active
+            t = np.maximum(steps, 1).astype(np.float64)
+            lr = (ADAM_RATE * np.sqrt(1.0 - ADAM_BETA2 ** t) / (1.0 - ADAM_BETA1 ** t)) * active
+            if active.all():
+                mom *= ADAM_BETA1
+                mom += (1.0 - ADAM_BETA1) * grad
+                vel *= ADAM_BETA2
+                vel += (1.0 - ADAM_BETA2) * grad * grad
+            else:
+                a = active[:, None]
+                mom[:] = np.where(a, ADAM_BETA1 * mom + (1.0 - ADAM_BETA1) * grad, mom)
+                vel[:] = np.where(a, ADAM_BETA2 * vel + (1.0 - ADAM_BETA2) * grad * grad, vel)
+            flat -= lr.astype(dtype)[:, None] * (mom / (np.sqrt(vel) + ADAM_EPSILON))
+            tot_loss += loss * counts
             if track_acc:
-                tot_acc += binary_accuracy(yb, pred) * len(idx)
-        row = {"epoch": epoch, "loss": tot_loss / max(n, 1), "val_loss": None,
-               "accuracy": tot_acc / max(n, 1) if track_acc else None}
-        if has_val:
-            pv = forward(flat, spec, x_val)
-            row["val_loss"] = float(np.mean((pv - y_val) ** 2))
-        history.append(row)
-    res = FitResult(weights=flat.astype(np.float64), history=history, n_fitted=n)
-    if n:
-        pf = forward(flat, spec, x)
-        res.final_loss = float(np.mean((pf - y) ** 2))
-    if has_val:
-        res.val_loss = float(np.mean((forward(flat, spec, x_val) - y_val) ** 2))
-    return res
+                hit = ((yb == np.round(pred)) & wt).sum(axis=1)
+                tot_acc += hit
+        vals = _mean_sq(flat, spec, x_vals, y_vals, dtype) if has_val else [None] * M
+        for m in range(M):
+            n = max(int(ns[m]), 1)
+            histories[m].append({
+                "epoch": epoch,
+                "loss": float(tot_loss[m] / n),
+                "val_loss": vals[m],
+                "accuracy": float(tot_acc[m] / n) if track_acc else None,
+            })
+    finals = _mean_sq(flat, spec, xs, ys, dtype)
+    vals = _mean_sq(flat, spec, x_vals, y_vals, dtype) if has_val else [None] * M
+    return [
+        FitResult(weights=flat[m].astype(np.float64), history=histories[m],
+                  final_loss=finals[m] if finals[m] is not None else float("nan"),
+                  val_loss=vals[m], n_fitted=int(ns[m]))
+        for m in range(M)
+    ]
+
+
+def fit(spec: ModelSpec, x: np.ndarray, y: np.ndarray, seed: int, weights: np.ndarray | None = None,
+        epochs: int | None = None, x_val: np.ndarray | None = None, y_val: np.ndarray | None = None,
+        dtype=np.float32) -> FitResult:
+    """Train one model; see ``fit_many``."""
+    has_val = x_val is not None and len(y_val) > 0
+    return fit_many(
+        spec, [x], [y], [seed], None if weights is None else [weights], epochs,
+        [x_val] if has_val else None, [y_val] if has_val else None, dtype,
+    )[0]
 
 
 def predict(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, batch: int = 4096) -> np.ndarray:
-    """Forecasts with dropout off, in bounded batches."""
+    """Forecasts with dropout off, in bounded batches, in the weights' dtype."""
     out = np.empty(len(x))
     for s in range(0, len(x), batch):
         out[s:s + batch] = forward(flat, spec, x[s:s + batch])
     return out
+
+
+def loss_and_grad(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, y: np.ndarray, grad: np.ndarray):
+    """Mean squared error of one model on one batch (no dropout) and its gradient."""
+    pred, cache = forward_stack(flat[None, :], spec, x[None].astype(flat.dtype), None, keep=True)
+    err = pred[0] - y
+    g2 = grad.reshape(1, -1)
+    g2[:] = 0.0
+    backward_stack(flat[None, :], spec, cache, (2.0 * err / len(y))[None, :], g2)
+    return float(np.mean(err * err)), pred[0]

@@ -26,8 +26,12 @@ def _specs(spark: SparkSession, tables_dir: str, run_ids=None, feature_set=None)
     return J.single_specs(read_table(spark, tables_dir, "run_specs"), run_ids, feature_set)
 
 
-def _n_series(bars: DataFrame) -> int:
-    return bars.select("ticker").distinct().count()
+def _series(bars: DataFrame) -> list[str]:
+    """Tickers of the bar table (one name per series, checked to stay a list)."""
+    rows = bars.select("ticker").distinct().limit(J.MAX_SERIES + 1).collect()
+    if len(rows) > J.MAX_SERIES:
+        raise ValueError("too many series to pack")
+    return [r["ticker"] for r in rows if r["ticker"] is not None]
 
 
 def trained_models(spark: SparkSession, tables_dir: str, run_id: str, out_dir: str | None = None, single_layer: bool = False):
@@ -37,7 +41,7 @@ def trained_models(spark: SparkSession, tables_dir: str, run_id: str, out_dir: s
         raise ValueError(f"run {run_id} has {len(specs[run_id].lstm_units)} LSTM layers; expected one")
     bars = _bars(spark, tables_dir)
     root = f"{out_dir or work_dir(spark, 'models')}/models"
-    models = J.fit_and_store(spark, bars, specs, root, _n_series(bars))
+    models = J.fit_and_store(spark, bars, specs, root, _series(bars))
     return models, specs, bars
 
 
@@ -77,7 +81,7 @@ def run_experiment(
     out = out_dir or work_dir(spark, "experiment")
     specs = _specs(spark, tables_dir, [run_id])
     bars = _bars(spark, tables_dir)
-    models = J.fit_and_store(spark, bars, specs, f"{out}/models", 1, tickers=[ticker])
+    models = J.fit_and_store(spark, bars, specs, f"{out}/models", [ticker], tickers=[ticker])
     scored = J.score_models(J.model_samples(bars, specs, tickers=[ticker]), models.where(F.col("ticker") == ticker), specs)
     root = f"{out}/predictions"
     P.write_predictions(spark, scored, root)
@@ -94,8 +98,7 @@ def run_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = out_dir or work_dir(spark, "sweep")
     specs = _specs(spark, tables_dir, feature_set="fund")
     bars = _bars(spark, tables_dir)
-    n_series = _n_series(bars)
-    models = J.fit_and_store(spark, bars, specs, f"{out}/models", n_series, after=None, before=None)
+    models = J.fit_and_store(spark, bars, specs, f"{out}/models", _series(bars), after=None, before=None)
     scored = J.score_models(J.model_samples(bars, specs, after=None, before=None), models, specs)
     return scored.groupBy("run_id", "ticker", "split").agg(
         F.count(F.lit(1)).alias("n"),
