@@ -136,17 +136,16 @@ def history_filter(
 ) -> DataFrame:
     """Trailing returns after ``cutoff`` of members whose history starts by it.
 
-    Only the first date is checked; later holes are not (see trading_gaps).
+    The first date comes from an unordered window over the same ticker
+    partition as the returns, so the whole job is one dedup and one window
+    pass. Only the first date is checked; later holes are not (see
+    trading_gaps).
     """
     clean = restrict_universe(clean_bars(bars), symbols, kind)
     r = with_returns(clean, trailing="ret", forward=None)
-    starts = clean.groupBy("ticker").agg(F.min("dt").alias("start"))
-    early = starts.where(F.col("start") <= F.lit(cutoff).cast("date")).select("ticker")
-    return (
-        r.where(F.col("dt") > F.lit(cutoff).cast("date"))
-        .join(early, "ticker", "left_semi")
-        .select("dt", "ticker", "ret")
-    )
+    r = r.withColumn("_start", F.min("dt").over(Window.partitionBy("ticker")))
+    cut = F.lit(cutoff).cast("date")
+    return r.where((F.col("_start") <= cut) & (F.col("dt") > cut)).select("dt", "ticker", "ret")
 
 
 def direction_label(bars: DataFrame) -> DataFrame:

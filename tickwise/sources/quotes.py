@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.schemas import BAR_VALUES, PRICE
+from tickwise.sources.tables import shared_dir
 
 FILE_PATTERN = r"(?:^|/)landing/([^/]+)/([0-9]{8}T[0-9]{6})_([0-9A-Fa-f]{16})\.csv$"
 HEADER_FIELD = "Date"
@@ -219,9 +220,11 @@ def late_landed_files(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
     those buckets, so only downloads made while a was in transit are compared,
     never the ticker's whole history. Files stamped as landing before their
     fetch time cannot be placed this way and are compared on ticker alone;
-    there should be none, and their count bounds that join.
+    there should be none, and their count bounds that join. The inventory
+    (one row per file) is checkpointed once, so the lines are scanned once.
     """
-    files = landed_files(lines)
+    shared_dir(lines.sparkSession)
+    files = landed_files(lines).checkpoint(eager=True)
     f_us, l_us = F.unix_micros("fetched_at"), F.unix_micros("landed_at")
     width = F.lit(int(bucket_seconds) * 1_000_000)
     regular = F.col("landed_at") >= F.col("fetched_at")
