@@ -132,3 +132,15 @@ def test_duplicate_run_is_refused(spark):
         assert "more than once" in str(e)
     else:
         raise AssertionError("a duplicate run_id must be refused")
+
+
+def test_preset_parameter_counts():
+    from tickwise.models.presets import preset_rows
+    from tickwise.schemas import RUN_SPECS
+
+    names = [f.name for f in RUN_SPECS.fields]
+    counts = {r[0]: J.spec_from_row(dict(zip(names, r))).n_params() for r in preset_rows()}
+    assert counts == {
+        "r01": 14, "r01_01": 14, "r01_02": 14, "r01_03": 4385, "r02": 4385, "r02_01": 128929, "r02_02": 66689,
+        "r02_03": 129057, "r02_04": 87841, "r02_05": 116033, "r03": 35, "r03_01": 146, "r03_02": 14, "r04_02": 117025,
+    }

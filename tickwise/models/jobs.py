@@ -167,10 +167,19 @@ def _seed(spec: ModelSpec, run_id: str, ticker: str) -> int:
 
 
 MAX_PACK = 16
+#: Work per optimizer step (batch x parameters x steps) above which a model is
+#: compute-bound: packing such models would only serialise their arithmetic.
+PACK_WORK_LIMIT = 4_000_000
 
 
-def pack_size(models: int, parallelism: int) -> int:
-    """Series trained together per task: enough groups for every core, at most 16."""
+def pack_size(models: int, parallelism: int, spec: ModelSpec | None = None) -> int:
+    """Series trained together per task: enough groups for every core, at most 16.
+
+    Only small models are packed; their steps are dominated by per-call
+    overhead, which lockstep training shares across the pack.
+    """
+    if spec is not None and spec.batch_size * spec.n_params() * spec.lookback > PACK_WORK_LIMIT:
+        return 1
     return int(min(MAX_PACK, max(1, math.ceil(models / max(1, 2 * parallelism)))))
 
 
@@ -223,35 +232,33 @@ def fit_pack_fn(specs: dict[str, ModelSpec], epochs: int | None = None):
 MAX_SERIES = 1_000_000
 
 
-def series_packs(spark: SparkSession, tickers: Sequence[str], packs: int) -> DataFrame:
-    """(ticker, pack) assigning series to packs round-robin in ticker order.
-
-    One row per series, so it is small next to the samples and is broadcast;
-    its size is checked against ``MAX_SERIES``.
-    """
-    listed = sorted(tickers)
-    if len(listed) > MAX_SERIES:
-        raise ValueError(f"more than {MAX_SERIES} series; raise MAX_SERIES only with memory to broadcast them")
-    return spark.createDataFrame([(t, i % packs) for i, t in enumerate(listed)], "ticker string, pack int")
-
-
 def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], tickers: Sequence[str], epochs: int | None = None) -> DataFrame:
     """One fitted model row per (run_id, ticker) with at least one fitted sample.
 
-    Series are packed per run so that there are about twice as many tasks as
-    cores; each pack is one group, bounded by the pack size times one series.
-    An explicit partition count keeps adaptive execution from folding the
-    small training input into a few tasks.
+    Series of a run are packed round-robin in ticker order so that there are
+    about twice as many tasks as cores, small models only; each pack is one
+    group, bounded by the pack size times one series. The broadcast rank table
+    has one row per series, its size checked against ``MAX_SERIES``. An
+    explicit partition count keeps adaptive execution from folding the small
+    training input into a few tasks.
     """
     spark = samples.sparkSession
     parallel = spark.sparkContext.defaultParallelism
     n_series = max(1, len(tickers))
-    size = pack_size(len(specs) * n_series, parallel)
-    packs = max(1, math.ceil(n_series / size))
-    cols = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label").join(
-        F.broadcast(series_packs(spark, tickers, packs)), "ticker"
+    models = len(specs) * n_series
+    packs = {r: max(1, math.ceil(n_series / pack_size(models, parallel, s))) for r, s in specs.items()}
+    listed = sorted(tickers)
+    if len(listed) > MAX_SERIES:
+        raise ValueError(f"more than {MAX_SERIES} series; raise MAX_SERIES only with memory to broadcast them")
+    ranks = spark.createDataFrame([(t, i) for i, t in enumerate(listed)], "ticker string, rank int")
+    per_run = F.create_map(*[x for r, k in sorted(packs.items()) for x in (F.lit(r), F.lit(k))])
+    cols = (
+        samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label")
+        .join(F.broadcast(ranks), "ticker")
+        .withColumn("pack", F.pmod(F.col("rank"), per_run[F.col("run_id")]).cast("int"))
+        .drop("rank")
     )
-    part = cols.repartition(max(parallel, 2 * len(specs) * packs), "run_id", "pack")
+    part = cols.repartition(max(parallel, 2 * sum(packs.values())), "run_id", "pack")
     return part.groupBy("run_id", "pack").applyInPandas(fit_pack_fn(specs, epochs), MODELS)
 
 

@@ -1,0 +1,52 @@
+"""The fourteen original run configurations, as registry rows.
+
+"Regularised" runs use dropout 0.2 after every LSTM layer, uniform dense
+initialisation, a 10% validation tail and the accuracy metric; the others use
+no dropout, Glorot-uniform dense initialisation, no validation tail and the
+mse metric. All forecast from one feature with a 67% chronological split.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickwise.schemas import RUN_SPECS
+
+# run_id: (lookback, LSTM units, dense units, dense activations, regularised,
+#          batch size, epochs, seed, profit rules)
+PRESETS = {
+    "r01": (1, [1], [1], ["linear"], False, 1, 100, None, []),
+    "r01_01": (1, [1], [1], ["linear"], False, 32, 1000, 7, ["follow"]),
+    "r01_02": (1, [1], [1], ["linear"], False, 512, 5000, 7, []),
+    "r01_03": (1, [32], [1], ["linear"], False, 32, 1000, 7, []),
+    "r02": (1, [32], [1], ["linear"], False, 32, 100, 7, []),
+    "r02_01": (1, [128, 64, 32], [16, 1], ["relu", "linear"], True, 512, 500, None, []),
+    "r02_02": (1, [128], [1], ["linear"], True, 512, 500, 7, []),
+    "r02_03": (1, [128, 64, 32], [16, 8, 1], ["relu", "relu", "linear"], True, 512, 500, 7, []),
+    "r02_04": (1, [128, 32], [16, 8, 1], ["relu", "linear", "softmax"], True, 512, 500, 7, []),
+    "r02_05": (1, [128, 64], [1], ["linear"], True, 512, 500, 7, []),
+    "r03": (2, [2], [1], ["linear"], True, 32, 1000, 7, ["contrarian"]),
+    "r03_01": (5, [5], [1], ["linear"], True, 32, 1000, 7, ["contrarian"]),
+    "r03_02": (2, [1], [1], ["linear"], True, 32, 1000, 7, ["contrarian", "sized"]),
+    "r04_02": (5, [128, 64], [16, 1], ["relu", "linear"], True, 32, 500, 7, []),
+}
+
+
+def preset_rows(created_at: dt.datetime | None = None) -> list[tuple]:
+    """Registry rows (the run_specs columns) of the preset configurations."""
+    at = created_at or dt.datetime(2017, 4, 1)
+    rows = []
+    for run_id, (t, lstm, dense, acts, reg, batch, epochs, seed, rules) in PRESETS.items():
+        rows.append((
+            run_id, t, lstm, dense, acts, 0.2 if reg else None, "uniform" if reg else "glorot_uniform",
+            0.1 if reg else None, ["mse", "accuracy"] if reg else ["mse"], batch, epochs, seed, 0.67,
+            rules, "fund", at, None,
+        ))
+    return rows
+
+
+def preset_specs(spark: SparkSession) -> DataFrame:
+    """The presets as a run_specs DataFrame."""
+    return spark.createDataFrame(preset_rows(), RUN_SPECS)

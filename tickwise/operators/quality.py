@@ -61,3 +61,31 @@ def trading_gaps(bars: DataFrame, min_days: int = 7) -> DataFrame:
     g = d.select("ticker", F.col("dt").alias("gap_start"), nxt.alias("gap_end"))
     g = g.withColumn("gap_days", F.datediff("gap_end", "gap_start").cast("int"))
     return g.where(F.col("gap_days") >= min_days)
+
+
+def symbol_coverage(bars: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Each ticker of the symbol list or the bar table, and whether it is in both.
+
+    status is ``both``, ``listed_only`` (listed but never trades) or
+    ``unlisted`` (trades but is missing from the list); ``padded`` marks a
+    listing whose ticker carries surrounding white space. One aggregation per
+    side and a full outer join on the ticker.
+    """
+    from tickwise.functions.returns import trimmed
+
+    listed = symbols.groupBy(trimmed("ticker").alias("ticker")).agg(
+        F.min("kind").alias("kind"), F.max(F.col("ticker") != trimmed("ticker")).alias("padded")
+    )
+    traded = bars.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+    )
+    j = listed.join(traded, "ticker", "full_outer")
+    status = (
+        F.when(F.col("kind").isNotNull() & F.col("n_bars").isNotNull(), "both")
+        .when(F.col("kind").isNotNull(), "listed_only")
+        .otherwise("unlisted")
+    )
+    return j.select(
+        "ticker", "kind", F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint").alias("n_bars"),
+        "first_dt", "last_dt", status.alias("status"), F.coalesce(F.col("padded"), F.lit(False)).alias("padded"),
+    )
