@@ -305,18 +305,31 @@ def history_rows(models: DataFrame) -> DataFrame:
     return h.select("run_id", "ticker", "h.epoch", "h.loss", "h.val_loss", "h.accuracy")
 
 
-def stored_runs(spark: SparkSession, root: str) -> set[str]:
-    """Run ids with a model folder under ``root``."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def stored_runs(spark: SparkSession, root: str) -> set[str]:
+    """Run ids with a committed model folder under ``root/lookback=T/``.
+
+    Models are written with dynamic partition overwrite, which stages files
+    in a hidden folder and moves each ``run_id=`` folder into place only when
+    the job commits, so a visible run folder is a complete one.
+    """
+    p, fs = _fs(spark, root)
     if not fs.exists(p):
         return set()
-    return {
-        st.getPath().getName()[len("run_id="):]
-        for st in fs.listStatus(p)
-        if st.isDirectory() and st.getPath().getName().startswith("run_id=")
-    }
+    out = set()
+    for chunk in fs.listStatus(p):
+        if not (chunk.isDirectory() and chunk.getPath().getName().startswith("lookback=")):
+            continue
+        for st in fs.listStatus(chunk.getPath()):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("run_id="):
+                out.add(name[len("run_id="):])
+    return out
 
 
 def fit_and_store(
@@ -331,23 +344,43 @@ def fit_and_store(
 ) -> DataFrame:
     """Fit every run not yet stored under ``root``, one job per lookback.
 
-    Each job builds that lookback's samples once, trains all its runs on all
-    series and appends the models partitioned by run_id; a job commits all of
-    its runs or none, so after a stop the next call trains only what is
-    missing. Returns the stored models of the requested runs.
+    Each job builds that lookback's samples once, trains all of its runs on
+    all series and writes the models to ``root/lookback=T/run_id=...``. The
+    jobs are submitted together from driver threads, so the scheduler fills
+    cores left idle by one lookback's slowest models with another's, while
+    each job still commits on its own. Writes replace only the run folders
+    they produce (dynamic partition overwrite), so runs stored earlier stay;
+    after a stop, the next call trains only the runs not yet committed.
+    Returns the stored models of the requested runs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     done = stored_runs(spark, root)
     todo = {r: s for r, s in specs.items() if r not in done}
-    for t in sorted({s.lookback for s in todo.values()}):
+    lookbacks = sorted({s.lookback for s in todo.values()})
+
+    def run_chunk(t: int) -> None:
         chunk = {r: s for r, s in todo.items() if s.lookback == t}
+        spark.sparkContext.setJobGroup(f"fit-lookback-{t}", f"fit {len(chunk)} runs with lookback {t}")
         samples = model_samples(bars, chunk, after, before, tickers)
         models = fit_models(samples, chunk, series)
-        models.write.mode("append").partitionBy("run_id").parquet(root)
+        (
+            models.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(f"{root}/lookback={t}")
+        )
+
+    if lookbacks:
+        with ThreadPoolExecutor(max_workers=len(lookbacks)) as pool:
+            for f in [pool.submit(run_chunk, t) for t in lookbacks]:
+                f.result()
     return read_models(spark, root).where(F.col("run_id").isin(list(specs)))
 
 
 def read_models(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MODELS).parquet(root).select(*[f.name for f in MODELS.fields])
+    schema = T.StructType(MODELS.fields + [T.StructField("lookback", T.IntegerType())])
+    return spark.read.schema(schema).parquet(root).select(*[f.name for f in MODELS.fields])
 
 
 def fit_pooled(
