@@ -73,7 +73,7 @@ def close(a, b, tol: float) -> bool:
 def assert_same(spark_df, sql: str, tables_dir: str, tol: float = 1e-7, ordered: bool = False) -> int:
     """Assert the Spark result equals the statement's result; returns the row count."""
     got = spark_df.toPandas()
-    want = duck(tables_dir).execute(sql).to_arrow_table().to_pandas()
+    want = duck(tables_dir).sql(sql).to_arrow_table().to_pandas()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     if ordered:
         g = [tuple(_norm(v, 9) for v in r) for r in got.itertuples(index=False, name=None)]

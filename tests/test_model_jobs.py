@@ -1,0 +1,45 @@
+"""Training jobs on the given tables, checked by held-out error and repeatability."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tests.compare import data_dir
+from tickwise.models import jobs as J
+from tickwise.plans import model_jobs as MJ
+from tickwise.sources.tables import read_table
+
+
+@pytest.fixture(scope="module")
+def sf01():
+    return data_dir("sf0.01")
+
+
+def test_run_experiment_beats_or_matches_zero_forecast(spark, sf01, tmp_path):
+    pred = MJ.run_experiment(spark, sf01, "r03", "qzvf", out_dir=str(tmp_path))
+    test = pred.where(F.col("split") == "test").agg(
+        F.avg((F.col("ret") - F.col("prediction")) ** 2).alias("mse"), F.avg(F.col("ret") ** 2).alias("zero")
+    ).collect()[0]
+    assert test.mse <= 1.05 * test.zero
+    assert pred.select("run_id", "ticker", "dt").distinct().count() == pred.count()
+    assert {r.split for r in pred.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_fit_per_series_losses_and_stored_models(spark, sf01, tmp_path):
+    out = str(tmp_path)
+    models = MJ.fit_per_series(spark, sf01, "r03", out_dir=out).collect()
+    assert {m.ticker for m in models} == {r.ticker for r in read_table(spark, sf01, "bars").select("ticker").distinct().collect()}
+    specs = J.single_specs(read_table(spark, sf01, "run_specs"), ["r03"])
+    samples = J.model_samples(read_table(spark, sf01, "bars"), specs).toPandas()
+    for m in models:
+        g = samples[samples.ticker == m.ticker].sort_values("dt")
+        _, fitted, _ = J._split_roles(g, specs["r03"])
+        y = g["label"].to_numpy(dtype=float)[fitted]
+        assert m.n_fitted == int(fitted.sum()) and m.n_weights == 35 and len(m.weights) == 35
+        assert np.isfinite(m.final_loss) and m.final_loss <= 1.01 * float(np.mean(y * y))
+    history = MJ.training_history(spark, sf01, "r03", out_dir=out)
+    assert history.count() == len(models) * 1000
+    assert history.where(F.col("loss").isNull() | (F.col("loss") < 0)).count() == 0
+    s1 = sorted(MJ.score_run_models(spark, sf01, "r03", out_dir=out).collect())
+    s2 = sorted(MJ.score_run_models(spark, sf01, "r03", out_dir=out).collect())
+    assert s1 == s2
