@@ -20,22 +20,40 @@ from tickwise.sources.tables import shared_dir
 FILE_PATTERN = r"(?:^|/)landing/([^/]+)/([0-9]{8}T[0-9]{6})_([0-9A-Fa-f]{16})\.csv$"
 HEADER_FIELD = "Date"
 FIELDS = 7
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+#: A well-formed data line as one pattern: a date, then six plain numbers.
+DATA_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(,-?[0-9]+(\.[0-9]+)?){6}\z"
+
+
+def _valid_name(file_name: Column) -> Column:
+    return file_name.rlike(FILE_PATTERN)
+
+
+def _base(file_name: Column) -> Column:
+    return F.substring_index(file_name, "/", -1)
 
 
 def ticker_of(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, FILE_PATTERN, 1)
+    """The path segment before the file, exactly as written."""
+    return F.when(_valid_name(file_name), F.substring_index(F.substring_index(file_name, "/", -2), "/", 1))
 
 
 def fetched_at_of(file_name: Column) -> Column:
     """Fetch time in the file name, read as UTC whatever the session zone."""
-    stamp = F.regexp_extract(file_name, FILE_PATTERN, 2)
-    return F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMdd'T'HHmmssZ")
+    b = _base(file_name)
+
+    def num(pos: int, n: int) -> Column:
+        return F.substring(b, pos, n).cast("int")
+
+    return F.when(
+        _valid_name(file_name),
+        F.make_timestamp(num(1, 4), num(5, 2), num(7, 2), num(10, 2), num(12, 2), num(14, 2), F.lit("UTC")),
+    )
 
 
 def fetch_hex_of(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, FILE_PATTERN, 3)
+    return F.when(_valid_name(file_name), F.substring(_base(file_name), 17, 16))
 
 
 def fetch_id_of(fetch_hex: Column) -> Column:
@@ -99,31 +117,34 @@ def classify_quote_lines(lines: DataFrame) -> DataFrame:
 
     Adds ticker, fetched_at, body (line without its trailing carriage return),
     kind, reason and, for data lines, dt and the six prices as decimal(24,6).
-    Reasons, first that applies: empty, field_count, bad_date, bad_number.
+    A line is data when the whole body matches one pattern (a yyyy-mm-dd date
+    and six plain numbers, seven fields in all) and the date exists; that
+    single test is what filters push down to, and the line is split into
+    fields only where values or reasons are needed. Reasons, first that
+    applies: empty, field_count, bad_date, bad_number.
     """
     t = tag_quote_lines(lines).withColumn("body", strip_cr(F.col("line")))
-    parts = F.split(F.col("body"), ",", -1)
-    t = t.withColumn("_f", parts)
-    first = F.col("_f")[0]
-    numbers = [F.col("_f")[i] for i in range(1, FIELDS)]
-    dt = F.try_to_date(first, "yyyy-MM-dd")
-    number_ok = F.lit(True)
-    for v in numbers:
-        number_ok = number_ok & v.rlike(NUMBER_PATTERN) & v.try_cast(PRICE).isNotNull()
+    body = F.col("body")
+    first = F.substring_index(body, ",", 1)
     is_header = first == HEADER_FIELD
+    day = F.substring(body, 1, 10).try_cast("date")
+    is_data = body.rlike(DATA_PATTERN) & day.isNotNull()
+    kind = F.when(is_header, "header").when(is_data, "data").otherwise("malformed")
+    t = t.withColumn("kind", kind)
+    parts = F.split(body, ",", -1)
     reason = (
-        F.when(is_header, F.lit(None))
-        .when(F.col("body") == "", "empty")
-        .when(F.size("_f") != FIELDS, "field_count")
-        .when(~first.rlike(DATE_PATTERN) | dt.isNull(), "bad_date")
-        .when(~number_ok, "bad_number")
+        F.when(F.col("kind") != "malformed", F.lit(None))
+        .when(body == "", "empty")
+        .when(F.size(parts) != FIELDS, "field_count")
+        .when(~first.rlike(DATE_PATTERN) | first.try_cast("date").isNull(), "bad_date")
+        .otherwise("bad_number")
     )
-    kind = F.when(is_header, "header").when(reason.isNull(), "data").otherwise("malformed")
-    t = t.withColumn("reason", reason).withColumn("kind", kind)
+    t = t.withColumn("reason", reason)
     data = F.col("kind") == "data"
-    typed = {"dt": F.when(data, dt)}
-    for name, v in zip(BAR_VALUES, numbers):
-        typed[name] = F.when(data, v.try_cast(PRICE))
+    t = t.withColumn("_f", F.when(data, parts))
+    typed = {"dt": F.when(data, F.get(F.col("_f"), 0).try_cast("date"))}
+    for i, name in enumerate(BAR_VALUES, start=1):
+        typed[name] = F.when(data, F.get(F.col("_f"), i).try_cast(PRICE))
     return t.withColumns(typed).drop("_f")
 
 
