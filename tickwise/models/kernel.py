@@ -161,14 +161,15 @@ def _bt(a: np.ndarray) -> np.ndarray:
     return np.swapaxes(a, -1, -2)
 
 
-def forward_stack(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, masks=None, keep: bool = False):
+def forward_stack(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, masks=None, keep: bool = False, p=None):
     """Forecasts of M stacked models on their own batches.
 
     ``flat`` is [M, P], ``x`` is [M, B, T, F]. ``masks(layer, shape)`` returns
     the [M, *shape] dropout multipliers of LSTM layer ``layer`` or None (no
     dropout). With ``keep`` the values needed by ``backward_stack`` are kept.
+    ``p`` may pass ready-made ``views(flat, spec)``.
     """
-    p = views(flat, spec)
+    p = views(flat, spec) if p is None else p
     dt = flat.dtype
     M, B, T = x.shape[0], x.shape[1], x.shape[2]
     cache: list = []
@@ -212,10 +213,10 @@ def forward_stack(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, masks=None,
     return (out[..., 0], cache) if keep else out[..., 0]
 
 
-def backward_stack(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarray, grad: np.ndarray) -> None:
+def backward_stack(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarray, grad: np.ndarray, p=None, g=None) -> None:
     """Accumulate d(loss)/d(params) of M models into ``grad`` ([M, P])."""
-    p = views(flat, spec)
-    g = views(grad, spec)
+    p = views(flat, spec) if p is None else p
+    g = views(grad, spec) if g is None else g
     d = dy[..., None].astype(flat.dtype, copy=False)
     n_lstm = len(spec.lstm_units)
     for entry in reversed(cache):
@@ -331,6 +332,7 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
     for m in range(M):
         Y[m, :ns[m]] = ys[m]
     grad = np.zeros_like(flat)
+    pv, gv = views(flat, spec), views(grad, spec)
     mom = np.zeros_like(flat)
     vel = np.zeros_like(flat)
     steps = np.zeros(M, dtype=np.int64)
@@ -368,11 +370,11 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
                         mk[m, :counts[m]] = draw / (1.0 - rate)
                 return mk
 
-            pred, cache = forward_stack(flat, spec, xb, masks, keep=True)
+            pred, cache = forward_stack(flat, spec, xb, masks, keep=True, p=pv)
             err = (pred - yb) * wt
             denom = np.maximum(counts, 1).astype(dtype)
             grad[:] = 0.0
-            backward_stack(flat, spec, cache, 2.0 * err / denom[:, None], grad)
+            backward_stack(flat, spec, cache, 2.0 * err / denom[:, None], grad, p=pv, g=gv)
             loss = (err * err).sum(axis=1) / denom
             steps += active
             t = np.maximum(steps, 1).astype(np.float64)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import samples as M
@@ -54,21 +54,21 @@ def fund_member_feature_samples(
 
     Members are listed members whose first cleaned bar is on or before the
     cutoff, in code-point order; each sample is one step of one value per
-    member on the fund's date (NULL where the member has none).
+    member on the fund's date (NULL where the member has none). One cleaned
+    return pass over all tickers also carries each ticker's first date; the
+    member and fund branches read it through the same exchanges.
     """
     bars = S.clean_bars(_bars(spark, tables_dir))
-    symbols = read_table(spark, tables_dir, "symbols")
-    members = S.restrict_universe(bars, symbols, "member")
-    starts = members.groupBy("ticker").agg(F.min("dt").alias("start"))
-    early = starts.where(F.col("start") <= F.lit(cutoff).cast("date")).select("ticker")
-    listed = listed_tickers(early.withColumn("kind", F.lit("member")), "member")
-    member_returns = S.with_returns(members, trailing="ret", forward=None).select("dt", "ticker", "ret")
-    target = (
-        S.with_returns(bars.where(F.col("ticker") == fund), trailing=None, forward="fwd")
-        .where((F.col("dt") > F.lit(cutoff).cast("date")) & F.col("fwd").isNotNull())
-        .select("ticker", "dt", "fwd")
+    r = S.with_returns(bars, trailing="ret", forward="fwd").withColumn(
+        "start", F.min("dt").over(Window.partitionBy("ticker"))
+    )
+    members = S.universe(read_table(spark, tables_dir, "symbols"), "member")
+    early = r.where(F.col("start") <= F.lit(cutoff).cast("date")).join(members, "ticker", "left_semi")
+    listed = listed_tickers(early.select("ticker").distinct().withColumn("kind", F.lit("member")), "member")
+    target = r.where((F.col("ticker") == fund) & (F.col("dt") > F.lit(cutoff).cast("date")) & F.col("fwd").isNotNull())
+    return M.vector_samples(target.select("ticker", "dt", "fwd"), early.select("dt", "ticker", "ret"), listed).select(
+        "dt", "x", "label", "split"
     )
-    return M.vector_samples(target, member_returns, listed).select("dt", "x", "label", "split")
 
 
 # Reference SQL (DuckDB) of the sample jobs, built on the series statements.
