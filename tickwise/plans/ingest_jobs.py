@@ -60,11 +60,14 @@ def ingest_quote_landing(spark: SparkSession, tables_dir: str, out_dir: str | No
 def upsert_landing(spark: SparkSession, table_path: str, lines: DataFrame, out_dir: str, buckets: int = B.BUCKETS) -> DataFrame:
     """Merge the landing's newest bars into the bar table at ``table_path``.
 
-    Malformed landed lines go to ``<out_dir>/quarantine``. Only the ticker
-    buckets that the landing touches are rewritten. Returns the whole table
-    read back with its ``source`` column.
+    Malformed landed lines go to ``<out_dir>/quarantine`` and stored keys
+    that carry conflicting rows (dropped by the merge) to
+    ``<out_dir>/conflicting_stored_keys``. Only the ticker buckets that the
+    landing touches are rewritten. Returns the whole table read back with its
+    ``source`` column.
     """
     Q.quarantine_bad_quote_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    B.conflicting_keys(B.read_bar_table(spark, table_path)).write.mode("overwrite").parquet(f"{out_dir}/conflicting_stored_keys")
     B.merge_into(spark, table_path, Q.latest_quote_bars(lines), B.upsert, buckets)
     return B.read_bar_table(spark, table_path).select("ticker", "dt", *BAR_VALUES, "source")
 

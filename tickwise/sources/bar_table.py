@@ -101,14 +101,16 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buc
     return merged
 
 
-def create_bar_table(stored: DataFrame, path: str, buckets: int = BUCKETS) -> DataFrame:
+def create_bar_table(stored: DataFrame, path: str, buckets: int = BUCKETS, report_path: str | None = None) -> DataFrame:
     """Create a mergeable bar table at ``path`` from a raw bar DataFrame.
 
     The table holds one row per (ticker, dt): identical rows count once and
-    keys that carry conflicting rows are dropped. Returns those dropped keys
-    so they can be reported.
+    keys that carry conflicting rows are dropped. Those dropped keys are
+    written to ``report_path`` when given, and returned.
     """
     conflicts = conflicting_keys(stored)
+    if report_path is not None:
+        conflicts.write.mode("overwrite").parquet(report_path)
     clean = clean_bars(stored.select("ticker", "dt", *BAR_VALUES)).withColumn("source", F.lit("stored"))
     write_bar_table(clean, path, buckets)
     return conflicts

@@ -86,10 +86,9 @@ def scan_landing(spark: SparkSession, path: str) -> DataFrame:
     extra empty line, and carriage returns are kept as written.
     """
     raw = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .text(path)
+        .text(path, wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").alias("landed_at"))
     )
     body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
