@@ -18,14 +18,20 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import tickwise
 from tickwise.models.kernel import ModelSpec, fit, fit_many, predict, stable_seed
 from tickwise.operators.samples import with_history
 from tickwise.operators.series import MODEL_AFTER, MODEL_BEFORE, labelled_rows
 
+# The grouped functions below run in Python workers, which need not have this
+# package installed: ship its code inside the pickled functions instead.
+cloudpickle.register_pickle_by_value(tickwise)
+
 HISTORY = T.ArrayType(
     T.StructType(
         [
