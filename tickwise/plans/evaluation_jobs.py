@@ -99,7 +99,7 @@ def run_evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.run_evaluation_report(_pred(spark, tables_dir), rules)
 
 
-# Reference SQL (DuckDB) of the evaluation jobs.
+# DuckDB statements of the evaluation jobs.
 
 SERIES_SQL = """
 WITH p0 AS (

@@ -95,7 +95,7 @@ def write_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None
     return P.read_predictions(spark, root)
 
 
-# Reference SQL (DuckDB) of the ingest jobs.
+# DuckDB statements of the ingest jobs.
 
 CLASSIFIED_LINES_SQL = r"""
 WITH t AS (

@@ -125,7 +125,7 @@ def predict_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.score_fixed(windows, J.fixed_weights())
 
 
-# Reference SQL (DuckDB): the known one-unit model unrolled over two steps.
+# DuckDB statement: the known one-unit model unrolled over two steps.
 
 _HS = "least(greatest(0.2 * ({z}) + 0.5, 0.0), 1.0)"
 

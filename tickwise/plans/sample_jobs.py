@@ -71,7 +71,7 @@ def fund_member_feature_samples(
     )
 
 
-# Reference SQL (DuckDB) of the sample jobs, built on the series statements.
+# DuckDB statements of the sample jobs, built on the series statements.
 
 
 def _window_sql(steps: int, label: str | None, split: bool, need_label: bool) -> str:

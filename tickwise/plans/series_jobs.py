@@ -108,7 +108,7 @@ def build_return_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return result
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# DuckDB statements (tables as views under their names) stating what the
 # jobs above return; tests compare each job with its statement.
 
 CLEAN_BARS_SQL = """
