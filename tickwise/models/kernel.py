@@ -23,7 +23,10 @@ the optimizer update is a handful of vector operations per step.
 
 from __future__ import annotations
 
+import ctypes
+import glob
 import math
+import os
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -71,6 +74,34 @@ class ModelSpec:
         return int(sum(math.prod(s) for _, s in self.layout()))
 
 
+_BLAS_LIMITED = False
+
+
+def limit_blas_threads() -> None:
+    """Use one BLAS thread in this process, once, unless the user chose a number.
+
+    Each Spark task trains its own models on one core; a multi-threaded BLAS
+    in every Python worker would oversubscribe the executor's cores. The
+    OpenBLAS bundled with NumPy is asked directly; without it nothing changes.
+    """
+    global _BLAS_LIMITED
+    if _BLAS_LIMITED:
+        return
+    _BLAS_LIMITED = True
+    if os.environ.get("OPENBLAS_NUM_THREADS") or os.environ.get("OMP_NUM_THREADS"):
+        return
+    try:
+        libs = glob.glob(os.path.join(os.path.dirname(np.__file__), os.pardir, "numpy.libs", "*openblas*"))
+        for path in libs:
+            lib = ctypes.CDLL(path)
+            for name in ("scipy_openblas_set_num_threads64_", "scipy_openblas_set_num_threads", "openblas_set_num_threads64_", "openblas_set_num_threads"):
+                if hasattr(lib, name):
+                    getattr(lib, name)(1)
+                    return
+    except OSError:
+        return
+
+
 def stable_seed(*parts) -> int:
     """64-bit seed from the parts' text, the same in every process."""
     import xxhash
@@ -320,6 +351,7 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
     arithmetic, so each result is the same as training that model alone.
     Training runs in float32 by default, like the original models.
     """
+    limit_blas_threads()
     M = len(xs)
     rngs = [np.random.default_rng(sd) for sd in seeds]
     P = spec.n_params()
@@ -425,6 +457,7 @@ def fit(spec: ModelSpec, x: np.ndarray, y: np.ndarray, seed: int, weights: np.nd
 
 def predict(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, batch: int = 4096) -> np.ndarray:
     """Forecasts with dropout off, in bounded batches, in the weights' dtype."""
+    limit_blas_threads()
     out = np.empty(len(x))
     for s in range(0, len(x), batch):
         out[s:s + batch] = forward(flat, spec, x[s:s + batch])
