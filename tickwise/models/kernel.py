@@ -180,7 +180,7 @@ def _act_back(dy: np.ndarray, z: np.ndarray, y: np.ndarray, name: str) -> np.nda
 def _gates(z: np.ndarray, H: int):
     """Gate values [i, f, g, o] and their derivatives with respect to z."""
     a = np.clip(0.2 * z + 0.5, 0.0, 1.0)
-    deriv = ((z > -2.5) & (z < 2.5)) * np.asarray(0.2, dtype=z.dtype)
+    deriv = (np.abs(z) < 2.5) * np.asarray(0.2, dtype=z.dtype)
     g = np.tanh(z[..., 2 * H:3 * H])
     a[..., 2 * H:3 * H] = g
     deriv[..., 2 * H:3 * H] = 1.0 - g * g
@@ -375,6 +375,18 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
     histories: list[list[dict]] = [[] for _ in range(M)]
     n_epochs = spec.epochs if epochs is None else epochs
     rows = np.arange(M)[:, None]
+    step_counts = [None]
+
+    def masks(layer, shape):
+        """Dropout multipliers, drawn from each model's own stream for its real rows."""
+        counts = step_counts[0]
+        mk = np.zeros((M, *shape), dtype=dtype)
+        for m in range(M):
+            if counts[m]:
+                draw = rngs[m].random((int(counts[m]), *shape[1:])) >= rate
+                mk[m, :counts[m]] = draw / (1.0 - rate)
+        return mk
+
     for epoch in range(1, n_epochs + 1):
         n_steps = int(max(1, -(-int(ns.max()) // bs))) if ns.max() > 0 else 0
         order = np.zeros((M, n_steps * bs), dtype=np.int64)
@@ -388,22 +400,13 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
             idx = order[:, s * bs:(s + 1) * bs]
             wt = live[:, s * bs:(s + 1) * bs]
             counts = wt.sum(axis=1)
+            full = bool(wt.all())
             active = counts > 0
             xb = X[rows, idx]
             yb = Y[rows, idx]
-
-            def masks(layer, shape, counts=counts):
-                if rate <= 0:
-                    return None
-                mk = np.zeros((M, *shape), dtype=dtype)
-                for m in range(M):
-                    if counts[m]:
-                        draw = rngs[m].random((int(counts[m]), *shape[1:])) >= rate
-                        mk[m, :counts[m]] = draw / (1.0 - rate)
-                return mk
-
-            pred, cache = forward_stack(flat, spec, xb, masks, keep=True, p=pv)
-            err = (pred - yb) * wt
+            step_counts[0] = counts
+            pred, cache = forward_stack(flat, spec, xb, masks if rate > 0 else None, keep=True, p=pv)
+            err = pred - yb if full else (pred - yb) * wt
             denom = np.maximum(counts, 1).astype(dtype)
             grad[:] = 0.0
             backward_stack(flat, spec, cache, 2.0 * err / denom[:, None], grad, p=pv, g=gv)
@@ -423,8 +426,8 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
             flat -= lr.astype(dtype)[:, None] * (mom / (np.sqrt(vel) + ADAM_EPSILON))
             tot_loss += loss * counts
             if track_acc:
-                hit = ((yb == np.round(pred)) & wt).sum(axis=1)
-                tot_acc += hit
+                hit = yb == np.round(pred)
+                tot_acc += (hit if full else hit & wt).sum(axis=1)
         vals = _mean_sq(flat, spec, x_vals, y_vals, dtype) if has_val else [None] * M
         for m in range(M):
             n = max(int(ns[m]), 1)
