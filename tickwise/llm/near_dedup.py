@@ -5,10 +5,12 @@ into one class at once. Of each class's minima, bands of several find candidates
 and the low bits of all are kept, packed, to estimate similarity by counting
 bits. Pairs that pass the estimate are confirmed on their full shingle sets.
 
-Large groups are not expanded into pairs. Within a bucket of candidates, first
-one member is compared with the rest, then eight, then 64 and so on; members
-already known to be connected are never compared again. Buckets are worked on
-until each is connected or all of its pairs have been compared.
+Large groups are not expanded into pairs. First, one member of each bucket of
+candidates is compared with the rest, which connects most groups of copies. What
+is still apart in a bucket is then held against the bucket in blocks: a task
+keeps one block of members, streams the others past it and returns only links
+that connect something new. So no link between candidates is lost, however large
+a bucket is.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ HASHES = BANDS * ROWS
 LOW_BITS, SPREAD = 2, 5.0
 PAIR_MASK = 0x5555555555555555
 
+#: Members of a bucket that a task holds while the others stream past.
+BLOCK = 512
+
 SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>, low array<long>"
 
 _draw = np.random.default_rng(20_11)
@@ -81,14 +86,24 @@ def sketch_texts(words: int):
     return run
 
 
+def estimate_floor(share: float) -> float:
+    """The lowest estimate at which a pair may still be ``share`` alike."""
+    agree = share + (1 - share) * 0.5 ** LOW_BITS
+    return share - SPREAD * (agree * (1 - agree) / HASHES) ** 0.5 / (1 - 0.5 ** LOW_BITS)
+
+
+def corrected(differ, chance: float = 0.5 ** LOW_BITS):
+    """Similarity from the number of minima whose low bits differ, corrected for those that agree by chance."""
+    return (1 - differ / float(HASHES) - chance) / (1 - chance)
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity estimated from packed low bits, corrected for minima that agree in them by chance."""
+    """The similarity of two classes, estimated from their packed low bits."""
     differ = F.lit(0)
     for k in range(-(-HASHES * LOW_BITS // 64)):
         x = a[k].bitwiseXOR(b[k])
         differ = differ + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(PAIR_MASK)))
-    chance = 0.5 ** LOW_BITS
-    return (1 - differ / F.lit(float(HASHES)) - chance) / (1 - chance)
+    return corrected(differ)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -119,31 +134,124 @@ def relabelled(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return df.join(new, name, "left").withColumn(name, F.coalesce("_root", name)).drop("_root").select(*df.columns)
 
 
-def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are at least ``percent`` similar."""
-    share = percent / 100
-    agree = share + (1 - share) * 0.5 ** LOW_BITS
-    slack = SPREAD * (agree * (1 - agree) / HASHES) ** 0.5 / (1 - 0.5 ** LOW_BITS)
-    for side in ("a", "b"):
-        known = classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("low").alias(f"low_{side}"))
-        pairs = pairs.join(known, side)
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    likely = staged(pairs.where(sizes & (estimated_similarity(F.col("low_a"), F.col("low_b")) >= share - slack)).select("a", "b", "n_a", "n_b"), "near_pairs")
-    if likely.isEmpty():
-        return likely.select("a", "b")
+def full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The shingle sets ``(id, data)`` of the documents listed in ``ids(id)``."""
 
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, words).view(np.int64) for t in texts])
 
-    ids = staged(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near_ids")
-    sets = staged(docs.join(ids, "doc_id", "left_semi").select("doc_id", shingles("text").alias("s")), "near_sets")
+    listed = staged(ids.distinct(), "near_ids")
+    return staged(docs.withColumnRenamed("doc_id", "id").join(listed, "id", "left_semi").select("id", shingles("text").alias("data")), "near_sets")
+
+
+def leader_links(members: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the first member of each bucket and the others."""
+    lead = members.where("place = 1").select("bucket", F.col("id").alias("a"))
+    pairs = lead.join(members.where("place > 1").select("bucket", F.col("id").alias("b")), "bucket").select("a", "b").distinct()
     for side in ("a", "b"):
-        likely = likely.join(sets.select(F.col("doc_id").alias(side), F.col("s").alias(f"s_{side}")), side)
+        known = classes.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("low").alias(f"low_{side}"))
+        pairs = pairs.join(known, side)
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    alike = estimated_similarity(F.col("low_a"), F.col("low_b")) >= estimate_floor(percent / 100)
+    likely = staged(pairs.where(sizes & alike).select("a", "b", "n_a", "n_b"), "near_pairs")
+    sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
+    for side in ("a", "b"):
+        likely = likely.join(sets.select(F.col("id").alias(side), F.col("data").alias(f"s_{side}")), side)
     common = F.size(F.array_intersect("s_a", "s_b"))
     return likely.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
+def in_blocks(members: DataFrame, data: DataFrame) -> DataFrame:
+    """Lay out ``members(bucket, id, root)`` so that all pairs with different roots in a bucket meet.
+
+    Of each bucket, the members outside its most frequent root are held in blocks
+    of ``BLOCK``; every member streams past each block. ``data(id, n, data)`` is what
+    gets compared. Rows come sorted by bucket and block, those held first.
+    """
+    counts = members.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = counts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("m"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    apart = members.join(main.select("bucket", F.col("m.root").alias("main")), "bucket").where("root <> main")
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy("id")) - 1
+    held = apart.select("bucket", F.floor(number / BLOCK).cast("int").alias("block"), F.lit(False).alias("passing"), "id", "root")
+    blocks = held.groupBy("bucket").agg(F.max("block").alias("last"))
+    passing = members.join(blocks, "bucket").select("bucket", F.explode(F.sequence(F.lit(0), "last")).alias("block"), F.lit(True).alias("passing"), "id", "root")
+    rows = held.union(passing).join(data, "id").select("bucket", "block", "passing", "id", "root", "n", "data")
+    return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "passing", "id")
+
+
+class Held:
+    """One block of a bucket: ids, roots, set sizes and either packed low bits or full sets."""
+
+    def __init__(self, rows: list[tuple], full: bool):
+        ids, roots, sizes, data = zip(*rows)
+        self.ids, self.roots, self.sizes = np.array(ids), np.array(roots), np.array(sizes)
+        if full:
+            shingles = np.concatenate(data)
+            order = np.argsort(shingles, kind="stable")
+            self.shingles, self.owners = shingles[order], np.repeat(np.arange(len(ids)), self.sizes)[order]
+        else:
+            self.low = np.stack(data)
+
+    def estimates(self, low: np.ndarray) -> np.ndarray:
+        x = (self.low ^ low).view(np.uint64)
+        return corrected(np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(PAIR_MASK)).sum(1))
+
+    def common(self, shingles: np.ndarray) -> np.ndarray:
+        """How many of ``shingles`` each member held has."""
+        start, end = (np.searchsorted(self.shingles, shingles, side) for side in ("left", "right"))
+        n = end - start
+        at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+        return np.bincount(self.owners[at], minlength=len(self.ids))
+
+
+def compare_blocks(percent: int, full: bool):
+    """Compare the rows of ``in_blocks``.
+
+    With low bits: return the members ``(bucket, id, root)`` that may have a link.
+    With full sets: return links ``(a, b)`` between roots, each once per block.
+    """
+    floor = estimate_floor(percent / 100)
+    columns = ["a", "b"] if full else ["bucket", "id", "root"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, rows, held, seen = None, [], None, set()
+        for batch in batches:
+            out = []
+            for bucket, block, passing, doc_id, root, n, data in batch.itertuples(index=False):
+                if at != (bucket, block):
+                    at, rows, held, seen = (bucket, block), [], None, set()
+                if not passing:
+                    rows.append((doc_id, root, n, data))
+                    continue
+                held = held or Held(rows, full)
+                meets = (held.roots != root) & (100 * np.minimum(held.sizes, n) >= percent * np.maximum(held.sizes, n))
+                if not meets.any():
+                    continue
+                if full:
+                    common = held.common(data)
+                    linked = meets & (100 * common >= percent * (held.sizes + n - common))
+                    new = {(int(r), root) for r in held.roots[linked]} - seen
+                else:
+                    likely = np.flatnonzero(meets & (held.estimates(data) >= floor))
+                    new = {(bucket, int(held.ids[i]), int(held.roots[i])) for i in likely} - seen
+                    if len(likely) and (bucket, doc_id, root) not in seen:
+                        new.add((bucket, doc_id, root))
+                seen |= new
+                out += new
+            yield pd.DataFrame(out, columns=columns, dtype="int64")
+
+    return run
+
+
+def remaining_links(members: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between different roots of ``members(bucket, id, root)`` that share a bucket."""
+    low = classes.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.col("low").alias("data"))
+    hopeful = staged(in_blocks(members, low).mapInPandas(compare_blocks(percent, False), "bucket long, id long, root long").distinct(), "near_hopeful")
+    sets = full_sets(hopeful.select("id"), docs, words).select("id", F.size("data").cast("long").alias("n"), "data")
+    return in_blocks(hopeful, sets).mapInPandas(compare_blocks(percent, True), "a long, b long").distinct()
+
+
 def candidate_buckets(classes: DataFrame) -> DataFrame:
     """Rows ``(bucket, id, place)`` of all band values that several classes share, numbered from 1 by id."""
     cells = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
@@ -165,24 +273,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketches = staged(texts.mapInPandas(sketch_texts(words), SKETCH), "near_sketches")
     first = F.min(F.struct("doc_id", "n_shingles", "bands", "low")).alias("c")
     classes = staged(sketches.where("n_shingles > 0").groupBy("set_key").agg(first).select("set_key", "c.*"), "near_classes")
-    members = staged(candidate_buckets(classes).withColumn("root", F.col("id")), "near_buckets")
-    roots, start, until = None, 1, 2
-    while not members.isEmpty():
-        lead = members.where(F.col("place").between(start, until - 1)).select("bucket", F.col("id").alias("a"), F.col("place").alias("first"), F.col("root").alias("root_a"))
-        met = lead.join(members, "bucket").where("place > first AND root <> root_a")
-        links = confirmed_links(met.select("a", F.col("id").alias("b")).distinct(), classes, texts, words, percent)
-        if roots is not None:
-            links = relabelled(relabelled(links, "a", roots), "b", roots)
-        merged = components(links)
-        roots = merged if roots is None else staged(relabelled(roots, "root", merged).union(merged.join(roots, "id", "left_anti")), "near_roots")
-        open_buckets = F.min("root").alias("low"), F.max("root").alias("high"), F.max("place").alias("last")
-        members = relabelled(members, "root", merged)
-        unsettled = members.groupBy("bucket").agg(*open_buckets).where((F.col("low") != F.col("high")) & (F.col("last") > until)).select("bucket")
-        members = staged(members.join(unsettled, "bucket", "left_semi"), "near_buckets")
-        start, until = until, 8 * until
+    members = staged(candidate_buckets(classes), "near_buckets")
+    roots = components(leader_links(members, classes, texts, words, percent))
+    apart = relabelled(members.select("bucket", "id", F.col("id").alias("root"), "place"), "root", roots)
+    unsettled = apart.groupBy("bucket").agg(F.max("place").alias("last"), F.min("root").alias("low"), F.max("root").alias("high"))
+    apart = staged(apart.join(unsettled.where("last > 2 AND low <> high"), "bucket", "left_semi").drop("place"), "near_apart")
+    merged = components(remaining_links(apart, classes, texts, words, percent))
     found = classes.select("set_key", F.col("doc_id").alias("component_id"))
-    if roots is not None:
-        found = relabelled(found, "component_id", roots)
+    found = relabelled(relabelled(found, "component_id", roots), "component_id", merged)
     component = F.coalesce("component_id", "doc_id")
     return sketches.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
