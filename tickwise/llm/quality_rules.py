@@ -70,7 +70,6 @@ def count_text(text: str | None) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(COUNTS)
 def text_counts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([count_text(x) for x in texts], columns=[c.split()[0] for c in COUNTS.split(", ")])
 
@@ -146,7 +145,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, limit: float = 0.02, error
     few labels reject by the base rules alone. Rows repeating an id are each
     judged. Labels with a null quality are ignored, other columns too.
     """
-    counted = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), text_counts("text").alias("n"))
+    counted = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), F.pandas_udf(text_counts, COUNTS)("text").alias("n"))
     signals = [percent(F.col(a), F.col(b)).alias(s) for s, (a, b) in SIGNALS.items()]
     judged = staged(counted.select("doc_id", "stratum", "n.*").select("*", *signals), "quality")
     known = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
