@@ -54,7 +54,7 @@ def test_repeated_passages_match_every_window(spark):
 
 def test_packing_restores_every_token(spark):
     vocabulary = packing.read_vocabulary()
-    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer = Tokenizer.from_str(vocabulary.tokenizer)
     texts = ["One two's  three\n\n  four.", "é" * 900, None, "", "<|endoftext|> ends", "word " * 500, "word " * 500, *["a b"] * 40]
     docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], SCHEMA)
     found = packing.pack_documents(docs, vocabulary, capacity=64).toPandas()

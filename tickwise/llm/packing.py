@@ -9,51 +9,48 @@ from __future__ import annotations
 
 import os
 import zlib
+from base64 import b64decode
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tickwise.llm.common import number_within, read_corpus, staged
 
 #: How byte-level BPE vocabularies of this kind split a text; no token crosses a split.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-#: Encoded splits a worker remembers before it starts anew; bounds its memory.
-REMEMBERED = 200_000
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class Vocabulary(NamedTuple):
+    """A byte-level BPE vocabulary: the tokenizer's JSON text, and the same tokens as base64 ranks."""
+
+    tokenizer: str
+    ranks: str
+
+
 class Encoder:
-    """Encodes texts split by split, remembering the ids of splits it has met."""
+    """Encodes texts as the tokenizer does, by its ranks where no special token is written out in the text."""
 
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = [t.content for t in added]
-        self.known: dict[str, tuple[int, ...]] = {}
+    def __init__(self, vocabulary: Vocabulary):
+        self.tokenizer = Tokenizer.from_str(vocabulary.tokenizer)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = {b64decode(token): int(rank) for token, rank in map(str.split, vocabulary.ranks.splitlines())}
+        self.plain = Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
         if any(s in text for s in self.special):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
-        splits = SPLIT.findall(text)
-        new = [s for s in set(splits) if s not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(splits))
-        for s, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[s] = tuple(e.ids)
-        ids: list[int] = []
-        for s in splits:
-            ids += self.known[s]
-        return ids
+        return self.plain.encode_ordinary(text)
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -62,7 +59,7 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, n, capacity))]
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each text, close it with ``end_id`` and cut it into pieces of at most ``capacity`` tokens."""
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,11 +109,10 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Pack all of ``docs(doc_id, text)`` into few sequences of at most ``capacity`` tokens.
 
-    ``vocabulary`` is the JSON text of a byte-level BPE tokenizer. Returns one
-    row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
+    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
     offset``. Null and empty texts are a single end token. Repeated rows are
     packed each. Other columns are ignored; an empty table gives no rows.
     """
@@ -135,10 +131,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
     )
 
 
-def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
-    """The tokenizer file ``name`` of ``folder``, by default the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
-        return f.read()
+def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k") -> Vocabulary:
+    """The vocabulary ``name`` of ``folder``, by default the folder that TOKENIZER_DIR names."""
+    path = Path(folder or os.environ["TOKENIZER_DIR"], name)
+    return Vocabulary(path.with_suffix(".json").read_text("utf-8"), path.with_suffix(".tiktoken").read_text("ascii"))
 
 
 def packing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
