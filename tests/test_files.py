@@ -6,8 +6,10 @@ import os
 import pytest
 
 from tests.compare import data_dir
+from tickwise.schemas import PREDICTIONS
 from tickwise.sources import bars_csv as C
 from tickwise.sources import quotes as Q
+from tickwise.sources.predictions_store import read_predictions, write_predictions
 from tickwise.sources.tables import read_table
 
 
@@ -56,4 +58,16 @@ def test_bad_row_fails_the_whole_load(spark, tmp_path):
     (path / "part-0.txt").write_text("A,2020-01-02,1,1,1,1,1,1\nA,2020-01-03,1,1,1,1,1\n")
     with pytest.raises(Exception):
         C.read_bars_csv(spark, str(path)).collect()
+    with pytest.raises(Exception):
+        C.read_bars_csv(spark, str(path)).select("ticker").collect()
     assert os.path.exists(path / "part-0.txt")
+
+
+@pytest.mark.parametrize("run_id", ["r01", "a:b"])
+def test_stored_run_is_never_written_again(spark, tmp_path, run_id):
+    rows = [(run_id, "A", dt.date(2020, 1, 2), 0, "train", 0.1, 0.2)]
+    predictions = spark.createDataFrame(rows, PREDICTIONS)
+    write_predictions(spark, predictions, str(tmp_path / "store"))
+    with pytest.raises(FileExistsError):
+        write_predictions(spark, predictions, str(tmp_path / "store"))
+    assert read_predictions(spark, str(tmp_path / "store")).count() == 1

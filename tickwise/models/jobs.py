@@ -141,7 +141,7 @@ def model_samples(
                 F.explode(F.array(*[F.lit(r) for r in runs])).alias("run_id"),
                 "ticker", "dt", "idx", "n",
                 F.transform(tail, lambda v: v.cast("float")).alias("x"),
-                F.col("fwd").cast("float").alias("label"),
+                F.col("fwd").alias("label"),
             )
         )
     out = parts[0]
@@ -204,7 +204,7 @@ def fit_pack_fn(specs: dict[str, ModelSpec], epochs: int | None = None):
         for ticker, g in pdf.groupby("ticker", sort=True):
             g = g.sort_values("dt", kind="stable")
             x = _windows(g, spec)
-            y = g["label"].to_numpy(dtype=np.float64)
+            y = g["label"].to_numpy(dtype=np.float32).astype(np.float64)
             _, fitted, val = _split_roles(g, spec)
             if not fitted.any():
                 continue
@@ -434,7 +434,7 @@ def fit_pooled(
             if not fitted.any():
                 continue
             pred = predict(w, spec, _windows(pdf[fitted], spec))
-            err = pred - pdf["label"].to_numpy(dtype=np.float64)[fitted]
+            err = pred - pdf["label"].to_numpy(dtype=np.float32).astype(np.float64)[fitted]
             yield pd.DataFrame({"n": [int(fitted.sum())], "sse": [float(np.sum(err * err))]})
 
     loss = sharded.mapInPandas(loss_part, "n long, sse double").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse")).collect()[0]
@@ -451,7 +451,7 @@ def _shard_trainer(spec: ModelSpec, run_id: str, seed_key: str, rnd: int, epochs
         (shard,) = key
         pdf = pdf.sort_values(["ticker", "dt"], kind="stable")
         x = _windows(pdf, spec)
-        y = pdf["label"].to_numpy(dtype=np.float64)
+        y = pdf["label"].to_numpy(dtype=np.float32).astype(np.float64)
         fitted, _, _ = _split_roles(pdf, spec)
         init = None if bw.value is None else np.asarray(bw.value)
         seed = stable_seed(seed_key, run_id, rnd, shard) if init is not None else stable_seed(seed_key, run_id)

@@ -42,6 +42,7 @@ def read_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(BARS)
         .option("mode", "FAILFAST")
+        .option("columnPruning", "false")  # else columns that a query leaves out go unchecked
         .option("nullValue", NULL_TOKEN)
         .option("header", "false")
         .option("quote", "\u0000")

@@ -8,12 +8,15 @@ the stored folder as it was. Readers get partition pruning on run_id.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.returns import nan_to_null
 from tickwise.operators.runs import rejected_runs
 from tickwise.schemas import PREDICTIONS
+from tickwise.sources.tables import work_dir
 
 COLUMNS = [f.name for f in PREDICTIONS.fields]
 
@@ -34,7 +37,7 @@ def existing_runs(spark: SparkSession, root: str) -> set[str]:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("run_id="):
-            out.add(name[len("run_id="):])
+            out.add(unquote(name[len("run_id="):]))  # Spark escapes special characters in folder names
     return out
 
 
@@ -44,6 +47,9 @@ def write_predictions(spark: SparkSession, predictions: DataFrame, root: str) ->
     Raises FileExistsError (before writing anything) if any accepted run
     already has a folder. All accepted runs are written by one partitioned job.
     """
+    scored = work_dir(spark, "predictions")  # forecasts can be costly: compute them once
+    predictions.write.parquet(scored)
+    predictions = spark.read.schema(predictions.schema).parquet(scored)
     rejected = [r["run_id"] for r in rejected_runs(predictions).collect()]
     ok = predictions.join(rejected_runs(predictions), "run_id", "left_anti")
     runs = [r["run_id"] for r in ok.select("run_id").distinct().collect()]
