@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir
 from tickwise.models import jobs as J
 from tickwise.plans import model_jobs as MJ
+from tickwise.plans import series_jobs as SJ
 from tickwise.sources.tables import read_table
 
 
@@ -23,6 +24,8 @@ def test_run_experiment_beats_or_matches_zero_forecast(spark, sf01, tmp_path):
     assert test.mse <= 1.05 * test.zero
     assert pred.select("run_id", "ticker", "dt").distinct().count() == pred.count()
     assert {r.split for r in pred.select("split").distinct().collect()} == {"train", "test"}
+    exact = SJ.forward_returns(spark, sf01).withColumnRenamed("ret", "want")
+    assert pred.join(exact, ["ticker", "dt"]).where(F.col("ret") == F.col("want")).count() == pred.count()
 
 
 def test_fit_per_series_losses_and_stored_models(spark, sf01, tmp_path):
