@@ -109,21 +109,38 @@ def stable_seed(*parts) -> int:
     return xxhash.xxh64("|".join("" if p is None else str(p) for p in parts).encode()).intdigest()
 
 
-def views(flat: np.ndarray, spec: ModelSpec) -> dict[str, np.ndarray]:
+def views(flat: np.ndarray, spec: ModelSpec, layout: list[tuple[str, tuple[int, ...]]] | None = None) -> dict[str, np.ndarray]:
     """Named parameter blocks of a stack of models, as views into ``flat``.
 
     ``flat`` has shape [M, P] (one row per model) or [P] for one model; each
-    block is returned as [M, *shape] (or [*shape]) without copying.
+    block is returned as [M, *shape] (or [*shape]) without copying. ``layout``
+    names another storage order than the spec's.
     """
     out, pos = {}, 0
     lead = flat.shape[:-1]
-    for name, shape in spec.layout():
+    for name, shape in layout or spec.layout():
         size = math.prod(shape)
         out[name] = flat[..., pos:pos + size].reshape(*lead, *shape)
         pos += size
     return out
 
 
+def training_order(spec: ModelSpec):
+    """Storage order for training: parameters that never change come last.
+
+    With one time step no state is carried over, so recurrent weights get no
+    gradient and the optimizer would leave them as they are. Returns the
+    layout, the number of parameters that do change, and the position of each
+    stored parameter in the spec's own order.
+    """
+    layout = spec.layout()
+    fixed = {name for name, _ in layout if spec.lookback == 1 and name.endswith("_U")}
+    ordered = [b for b in layout if b[0] not in fixed] + [b for b in layout if b[0] in fixed]
+    blocks = views(np.arange(spec.n_params()), spec)
+    trained = sum(math.prod(shape) for name, shape in layout if name not in fixed)
+    return ordered, trained, np.concatenate([blocks[name].ravel() for name, _ in ordered])
+
+
 def _orthogonal(rng: np.random.Generator, n: int) -> np.ndarray:
     a = rng.normal(0.0, 1.0, (n, n))
     u, _, vt = np.linalg.svd(a, full_matrices=False)
@@ -204,34 +221,37 @@ def forward_stack(flat: np.ndarray, spec: ModelSpec, x: np.ndarray, masks=None,
     dt = flat.dtype
     M, B, T = x.shape[0], x.shape[1], x.shape[2]
     cache: list = []
-    seq = x.astype(dt, copy=False)
+    # Sequences are held step by step ([M, T, B, width]), so each step is one block of memory.
+    seq = np.ascontiguousarray(np.swapaxes(x.astype(dt, copy=False), 1, 2))
     n_lstm = len(spec.lstm_units)
-    out = seq[:, :, -1, :]
+    out = seq[:, -1]
     for k, H in enumerate(spec.lstm_units):
         W, U, b = p[f"lstm{k}_W"], p[f"lstm{k}_U"], p[f"lstm{k}_b"]
         w_in = seq.shape[-1]
-        xw = (seq.reshape(M, B * T, w_in) @ W).reshape(M, B, T, GATES * H) + b[:, None, None, :]
+        xw = (seq.reshape(M, T * B, w_in) @ W).reshape(M, T, B, GATES * H)
+        xw += b[:, None, None, :]
         h = c = None
         last = k == n_lstm - 1
-        hs_all = None if last else np.empty((M, B, T, H), dtype=dt)
+        hs_all = None if last and (T == 1 or not keep) else np.empty((M, T, B, H), dtype=dt)
         steps = []
         for t in range(T):
-            z = xw[:, :, t] if h is None else xw[:, :, t] + h @ U
+            z = xw[:, t] if h is None else xw[:, t] + h @ U
             a, deriv = _gates(z, H)
-            c_prev, h_prev = c, h
+            c_prev = c
             c = a[..., :H] * a[..., 2 * H:3 * H] if c is None else a[..., H:2 * H] * c + a[..., :H] * a[..., 2 * H:3 * H]
             tc = np.tanh(c)
             h = a[..., 3 * H:] * tc
             if keep:
-                steps.append((a, deriv, c_prev, tc, h_prev))
-            if not last:
-                hs_all[:, :, t] = h
+                steps.append((a, deriv, c_prev, tc))
+            if hs_all is not None:
+                hs_all[:, t] = h
         layer_out = h if last else hs_all
-        mask = masks(k, layer_out.shape[1:]) if masks is not None else None
+        mask = masks(k, (B, H) if last else (B, T, H)) if masks is not None else None
         if mask is not None:
+            mask = mask if last else np.swapaxes(mask, 1, 2)
             layer_out = layer_out * mask
         if keep:
-            cache.append(("lstm", k, seq, steps, mask))
+            cache.append(("lstm", k, seq, steps, mask, hs_all))
         seq = layer_out
         out = layer_out
     for k, name in enumerate(spec.dense_activations):
@@ -258,28 +278,27 @@ def backward_stack(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarra
             g[f"dense{k}_b"] += dz.sum(axis=1)
             d = dz @ _bt(p[f"dense{k}_W"])
             continue
-        _, k, inp, steps, mask = entry
+        _, k, inp, steps, mask, hs_all = entry
         if mask is not None:
             d = d * mask
         H = spec.lstm_units[k]
         W, U = p[f"lstm{k}_W"], p[f"lstm{k}_U"]
-        M, B, T, w_in = inp.shape
+        M, T, B, w_in = inp.shape
         last = k == n_lstm - 1
-        dxw = np.empty((M, B, T, GATES * H), dtype=flat.dtype)
+        dxw = np.empty((M, T, B, GATES * H), dtype=flat.dtype)
         dh_next = None
         dc_next = None
-        dU = g[f"lstm{k}_U"]
         Ut = _bt(U)
         for t in range(T - 1, -1, -1):
-            a, deriv, c_prev, tc, h_prev = steps[t]
+            a, deriv, c_prev, tc = steps[t]
             if last:
                 dh = d if t == T - 1 else dh_next
             else:
-                dh = d[:, :, t] if dh_next is None else d[:, :, t] + dh_next
+                dh = d[:, t] if dh_next is None else d[:, t] + dh_next
             dc = dh * a[..., 3 * H:] * (1.0 - tc * tc)
             if dc_next is not None:
                 dc += dc_next
-            dz = dxw[:, :, t]
+            dz = dxw[:, t]
             dz[..., :H] = dc * a[..., 2 * H:3 * H]
             if c_prev is None:
                 dz[..., H:2 * H] = 0.0
@@ -290,13 +309,14 @@ def backward_stack(flat: np.ndarray, spec: ModelSpec, cache: list, dy: np.ndarra
             dz *= deriv
             if t:
                 dc_next = dc * a[..., H:2 * H]
-                dU += _bt(h_prev) @ dz
                 dh_next = dz @ Ut
-        flat_dxw = dxw.reshape(M, B * T, GATES * H)
-        g[f"lstm{k}_W"] += _bt(inp.reshape(M, B * T, w_in)) @ flat_dxw
+        if T > 1:
+            g[f"lstm{k}_U"] += _bt(hs_all[:, :-1].reshape(M, -1, H)) @ dxw[:, 1:].reshape(M, -1, GATES * H)
+        flat_dxw = dxw.reshape(M, T * B, GATES * H)
+        g[f"lstm{k}_W"] += _bt(inp.reshape(M, T * B, w_in)) @ flat_dxw
         g[f"lstm{k}_b"] += flat_dxw.sum(axis=1)
         if k:
-            d = (flat_dxw @ _bt(W)).reshape(M, B, T, w_in)
+            d = (flat_dxw @ _bt(W)).reshape(M, T, B, w_in)
 
 
 def forward(flat: np.ndarray, spec: ModelSpec, x: np.ndarray) -> np.ndarray:
@@ -363,10 +383,14 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
     Y = np.zeros((M, X.shape[1]), dtype=dtype)
     for m in range(M):
         Y[m, :ns[m]] = ys[m]
-    grad = np.zeros_like(flat)
-    pv, gv = views(flat, spec), views(grad, spec)
-    mom = np.zeros_like(flat)
-    vel = np.zeros_like(flat)
+    layout, n_trained, places = training_order(spec)
+    flat = np.ascontiguousarray(flat[:, places])
+    all_grad = np.zeros_like(flat)
+    pv, gv = views(flat, spec, layout), views(all_grad, spec, layout)
+    grad, trained = all_grad[:, :n_trained], flat[:, :n_trained]
+    mom = np.zeros((M, n_trained), dtype=dtype)
+    vel = np.zeros_like(mom)
+    scratch = np.empty_like(mom)
     steps = np.zeros(M, dtype=np.int64)
     bs = max(1, int(spec.batch_size))
     rate = spec.dropout or 0.0
@@ -377,6 +401,11 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
     rows = np.arange(M)[:, None]
     step_counts = [None]
 
+    def in_spec_order() -> np.ndarray:
+        out = np.empty_like(flat)
+        out[:, places] = flat
+        return out
+
     def masks(layer, shape):
         """Dropout multipliers, drawn from each model's own stream for its real rows."""
         counts = step_counts[0]
@@ -409,26 +438,32 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
             err = pred - yb if full else (pred - yb) * wt
             denom = np.maximum(counts, 1).astype(dtype)
             grad[:] = 0.0
-            backward_stack(flat, spec, cache, 2.0 * err / denom[:, None], grad, p=pv, g=gv)
+            backward_stack(flat, spec, cache, 2.0 * err / denom[:, None], all_grad, p=pv, g=gv)
             loss = (err * err).sum(axis=1) / denom
             steps += active
             t = np.maximum(steps, 1).astype(np.float64)
             lr = (ADAM_RATE * np.sqrt(1.0 - ADAM_BETA2 ** t) / (1.0 - ADAM_BETA1 ** t)) * active
             if active.all():
                 mom *= ADAM_BETA1
-                mom += (1.0 - ADAM_BETA1) * grad
+                mom += np.multiply(grad, 1.0 - ADAM_BETA1, out=scratch)
                 vel *= ADAM_BETA2
-                vel += (1.0 - ADAM_BETA2) * grad * grad
+                np.multiply(grad, 1.0 - ADAM_BETA2, out=scratch)
+                scratch *= grad
+                vel += scratch
             else:
                 a = active[:, None]
                 mom[:] = np.where(a, ADAM_BETA1 * mom + (1.0 - ADAM_BETA1) * grad, mom)
                 vel[:] = np.where(a, ADAM_BETA2 * vel + (1.0 - ADAM_BETA2) * grad * grad, vel)
-            flat -= lr.astype(dtype)[:, None] * (mom / (np.sqrt(vel) + ADAM_EPSILON))
+            np.sqrt(vel, out=scratch)
+            scratch += ADAM_EPSILON
+            np.divide(mom, scratch, out=scratch)
+            scratch *= lr.astype(dtype)[:, None]
+            trained -= scratch
             tot_loss += loss * counts
             if track_acc:
                 hit = yb == np.round(pred)
                 tot_acc += (hit if full else hit & wt).sum(axis=1)
-        vals = _mean_sq(flat, spec, x_vals, y_vals, dtype) if has_val else [None] * M
+        vals = _mean_sq(in_spec_order(), spec, x_vals, y_vals, dtype) if has_val else [None] * M
         for m in range(M):
             n = max(int(ns[m]), 1)
             histories[m].append({
@@ -437,6 +472,7 @@ def fit_many(spec: ModelSpec, xs: list[np.ndarray], ys: list[np.ndarray], seeds:
                 "val_loss": vals[m],
                 "accuracy": float(tot_acc[m] / n) if track_acc else None,
             })
+    flat = in_spec_order()
     finals = _mean_sq(flat, spec, xs, ys, dtype)
     vals = _mean_sq(flat, spec, x_vals, y_vals, dtype) if has_val else [None] * M
     return [
