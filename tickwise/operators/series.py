@@ -29,13 +29,12 @@ def by_ticker(*keys: str) -> Window:
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Count identical rows once and drop (ticker, dt) keys whose rows disagree.
 
-    The exact-duplicate removal is a hash aggregate with a map-side combine, so
-    a ticker downloaded many times collapses before the shuffle. Conflicting
-    keys are then found as equal neighbouring dates inside the ticker window,
-    which shares its exchange with the return windows that follow.
+    Bars are dealt out by ticker once. That serves the removal of identical rows,
+    the search for conflicting keys (equal neighbouring dates inside the ticker
+    window) and the return windows that follow.
     """
     cols = ["ticker", "dt", *BAR_VALUES]
-    distinct = bars.select(*cols).distinct()
+    distinct = bars.select(*cols).repartition("ticker").distinct()
     w = by_ticker()
     flagged = distinct.withColumn(
         "_conflict",
