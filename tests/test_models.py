@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.models import jobs as J
@@ -98,9 +99,9 @@ def _spec_rows(spark):
 def test_fit_store_score_roundtrip(spark, tmp_path):
     bars = _bars(spark)
     specs = J.single_specs(_spec_rows(spark), ["tiny"])
-    models = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), ["P", "Q"], after=None, before=None)
+    models = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), after=None, before=None)
     assert sorted(r.ticker for r in models.collect()) == ["P", "Q"]
-    again = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), ["P", "Q"], after=None, before=None)
+    again = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), after=None, before=None)
     assert again.count() == 2
     samples = J.model_samples(bars, specs, after=None, before=None)
     s1 = sorted(J.score_models(samples, models, specs).collect())
@@ -109,6 +110,34 @@ def test_fit_store_score_roundtrip(spark, tmp_path):
     assert {r.split for r in s1} == {"train", "test"}
 
 
+def test_a_stopped_fit_trains_only_the_missing_runs(spark, tmp_path, monkeypatch):
+    bars, root = _bars(spark), str(tmp_path / "models")
+    tiny = J.single_specs(_spec_rows(spark), ["tiny"])["tiny"]
+    first = {r.ticker: r.weights for r in J.fit_and_store(spark, bars, {"a": tiny}, root, after=None, before=None).collect()}
+    trained, fit_models = [], J.fit_models
+
+    def stop_at_b(samples, specs, *args):
+        trained.extend(specs)
+        if "b" in specs:
+            raise RuntimeError("stopped")
+        return fit_models(samples, specs, *args)
+
+    monkeypatch.setattr(J, "fit_models", stop_at_b)
+    three = {"a": tiny, "b": tiny, "c": tiny}
+    with pytest.raises(RuntimeError, match="stopped"):
+        J.fit_and_store(spark, bars, three, root, after=None, before=None)
+    assert sorted(trained) == ["b", "c"]
+    trained.clear()
+    monkeypatch.setattr(J, "fit_models", lambda samples, specs, *args: trained.extend(specs) or fit_models(samples, specs, *args))
+    models = J.fit_and_store(spark, bars, three, root, after=None, before=None).collect()
+    assert trained == ["b"]
+    assert sorted((m.run_id, m.ticker) for m in models) == [(r, t) for r in "abc" for t in "PQ"]
+    assert {m.ticker: m.weights for m in models if m.run_id == "a"} == first
+    trained.clear()
+    J.fit_and_store(spark, bars, {"a": tiny}, root, after=None, before=None, tickers=["P"])
+    assert trained == ["a"]
+
+
 def test_pooled_with_one_shard_and_round_is_the_single_fit(spark):
     bars = _bars(spark, ("P",), 120)
     specs = J.single_specs(_spec_rows(spark), ["tiny"])

@@ -14,6 +14,7 @@ driver only ever holds weights.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -113,24 +114,17 @@ def single_specs(run_specs: DataFrame, run_ids: Sequence[str] | None = None, fea
     return out
 
 
-def model_samples(
-    bars: DataFrame,
-    specs: dict[str, ModelSpec],
-    after: str | None = MODEL_AFTER,
-    before: str | None = MODEL_BEFORE,
-    tickers: Sequence[str] | None = None,
+def history_rows_of(
+    bars: DataFrame, depth: int, after: str | None = MODEL_AFTER, before: str | None = MODEL_BEFORE, tickers: Sequence[str] | None = None
 ) -> DataFrame:
-    """Samples of every series for every run: (run_id, ticker, dt, idx, n, x, label).
-
-    The history is built once, at the largest lookback among the runs, in one
-    window pass; each lookback's samples are cut from it by projection, and
-    each sample is expanded to the runs that use that lookback. ``x`` is the
-    flattened [T, 1] window, oldest first.
-    """
+    """Every bar with a next-day return, with its last ``depth`` returns as ``hist``."""
     if tickers is not None:
         bars = bars.where(F.col("ticker").isin(list(tickers)))
-    depth = max([s.lookback for s in specs.values()] + [1])
-    rows = with_history(labelled_rows(bars, after, before), depth).where(F.col("fwd").isNotNull())
+    return with_history(labelled_rows(bars, after, before), depth).where(F.col("fwd").isNotNull())
+
+
+def samples_of(rows: DataFrame, depth: int, specs: dict[str, ModelSpec]) -> DataFrame:
+    """Cut each run's samples from rows whose history is ``depth`` returns deep."""
     parts = []
     for t in sorted({s.lookback for s in specs.values()}):
         runs = sorted(r for r, s in specs.items() if s.lookback == t)
@@ -150,6 +144,24 @@ def model_samples(
     return out
 
 
+def model_samples(
+    bars: DataFrame,
+    specs: dict[str, ModelSpec],
+    after: str | None = MODEL_AFTER,
+    before: str | None = MODEL_BEFORE,
+    tickers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Samples of every series for every run: (run_id, ticker, dt, idx, n, x, label).
+
+    The history is built once, at the largest lookback among the runs, in one
+    window pass; each lookback's samples are cut from it by projection, and
+    each sample is expanded to the runs that use that lookback. ``x`` is the
+    flattened [T, 1] window, oldest first.
+    """
+    depth = max([s.lookback for s in specs.values()] + [1])
+    return samples_of(history_rows_of(bars, depth, after, before, tickers), depth, specs)
+
+
 def _split_roles(pdf: pd.DataFrame, spec: ModelSpec):
     """Train mask and fitted/validation masks of one series' samples in date order."""
     cut = np.floor(pdf["n"].to_numpy(dtype=np.float64) * spec.train_fraction)
@@ -235,36 +247,29 @@ def fit_pack_fn(specs: dict[str, ModelSpec], epochs: int | None = None):
     return fit_pack
 
 
-MAX_SERIES = 1_000_000
+#: Pack numbers of series that train alone: so many that two rarely meet.
+ALONE = 2**31 - 1
 
 
-def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], tickers: Sequence[str], epochs: int | None = None) -> DataFrame:
+def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], n_series: int, models: int | None = None, epochs: int | None = None) -> DataFrame:
     """One fitted model row per (run_id, ticker) with at least one fitted sample.
 
-    Series of a run are packed round-robin in ticker order so that there are
-    about twice as many tasks as cores, small models only; each pack is one
-    group, bounded by the pack size times one series. The broadcast rank table
-    has one row per series, its size checked against ``MAX_SERIES``. An
-    explicit partition count keeps adaptive execution from folding the small
-    training input into a few tasks.
+    A hash of the ticker picks its pack, so nothing about single series passes
+    through the driver. ``models`` counts all models that wait for a core, also
+    those of other jobs; small ones are packed until about two packs a core
+    are left. An explicit partition count keeps adaptive execution from folding
+    the small training input into a few tasks.
     """
-    spark = samples.sparkSession
-    parallel = spark.sparkContext.defaultParallelism
-    n_series = max(1, len(tickers))
-    models = len(specs) * n_series
-    packs = {r: max(1, math.ceil(n_series / pack_size(models, parallel, s))) for r, s in specs.items()}
-    listed = sorted(tickers)
-    if len(listed) > MAX_SERIES:
-        raise ValueError(f"more than {MAX_SERIES} series; raise MAX_SERIES only with memory to broadcast them")
-    ranks = spark.createDataFrame([(t, i) for i, t in enumerate(listed)], "ticker string, rank int")
-    per_run = F.create_map(*[x for r, k in sorted(packs.items()) for x in (F.lit(r), F.lit(k))])
-    cols = (
-        samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label")
-        .join(F.broadcast(ranks), "ticker")
-        .withColumn("pack", F.pmod(F.col("rank"), per_run[F.col("run_id")]).cast("int"))
-        .drop("rank")
+    parallel = samples.sparkSession.sparkContext.defaultParallelism
+    waiting = models or len(specs) * n_series
+    sizes = {r: pack_size(waiting, parallel, s) for r, s in specs.items()}
+    packs = {r: ALONE if k == 1 else math.ceil(n_series / k) for r, k in sizes.items()}
+    groups = sum(math.ceil(n_series / k) for k in sizes.values())
+    per_run = F.create_map(*[x for r, k in sorted(packs.items()) for x in (F.lit(r), F.lit(max(1, k)))])
+    cols = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label").withColumn(
+        "pack", F.pmod(F.xxhash64("ticker"), per_run[F.col("run_id")]).cast("int")
     )
-    part = cols.repartition(max(parallel, 2 * sum(packs.values())), "run_id", "pack")
+    part = cols.repartition(max(parallel, min(8 * groups, 16 * parallel)), "run_id", "pack")
     return part.groupBy("run_id", "pack").applyInPandas(fit_pack_fn(specs, epochs), MODELS)
 
 
@@ -317,25 +322,28 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def stored_runs(spark: SparkSession, root: str) -> set[str]:
-    """Run ids with a committed model folder under ``root/lookback=T/``.
+#: Raise when a change to training gives other weights, so that stored models are not mixed.
+TRAINING_VERSION = 1
+
+
+def data_key(bars: DataFrame, *settings) -> str:
+    """A name for the content of ``bars``, in any row order, and the given settings."""
+    cols = sorted(bars.columns)
+    row = bars.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols).cast("decimal(28,0)")).alias("h")).collect()[0]
+    return f"{stable_seed(TRAINING_VERSION, row['n'], row['h'], *settings):016x}"
+
+
+def stored_models(spark: SparkSession, folder: str) -> str | None:
+    """The finished copy of one run's models under ``folder``, if there is one.
 
-    Models are written with dynamic partition overwrite, which stages files
-    in a hidden folder and moves each ``run_id=`` folder into place only when
-    the job commits, so a visible run folder is a complete one.
+    Every attempt writes to a folder of its own, which counts once Spark has
+    marked it complete; what a stopped attempt left is passed over.
     """
-    p, fs = _fs(spark, root)
+    p, fs = _fs(spark, folder)
     if not fs.exists(p):
-        return set()
-    out = set()
-    for chunk in fs.listStatus(p):
-        if not (chunk.isDirectory() and chunk.getPath().getName().startswith("lookback=")):
-            continue
-        for st in fs.listStatus(chunk.getPath()):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("run_id="):
-                out.add(name[len("run_id="):])
-    return out
+        return None
+    attempts = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return next((f"{folder}/{a}" for a in attempts if fs.exists(_fs(spark, f"{folder}/{a}/_SUCCESS")[0])), None)
 
 
 def fit_and_store(
@@ -343,50 +351,46 @@ def fit_and_store(
     bars: DataFrame,
     specs: dict[str, ModelSpec],
     root: str,
-    series: Sequence[str],
     after: str | None = MODEL_AFTER,
     before: str | None = MODEL_BEFORE,
     tickers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Fit every run not yet stored under ``root``, one job per lookback.
-
-    Each job builds that lookback's samples once, trains all of its runs on
-    all series and writes the models to ``root/lookback=T/run_id=...``. The
-    jobs are submitted together from driver threads, so the scheduler fills
-    cores left idle by one lookback's slowest models with another's, while
-    each job still commits on its own. Writes replace only the run folders
-    they produce (dynamic partition overwrite), so runs stored earlier stay;
-    after a stop, the next call trains only the runs not yet committed.
-    Returns the stored models of the requested runs.
+    """Fit every run not yet stored under ``root`` and return the runs' models.
+
+    Models are stored by what they were trained on (bars, date range, series)
+    and by the run's name and settings, so jobs can share one ``root`` and a
+    changed table or setting trains anew. Each run is a job of its own and
+    counts as stored when it finishes: after a stop, the next call trains only
+    the runs still missing. Jobs are submitted together, longest first, so that
+    short runs fill the cores that long ones leave idle.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    done = stored_runs(spark, root)
-    todo = {r: s for r, s in specs.items() if r not in done}
-    lookbacks = sorted({s.lookback for s in todo.values()})
-
-    def run_chunk(t: int) -> None:
-        chunk = {r: s for r, s in todo.items() if s.lookback == t}
-        spark.sparkContext.setJobGroup(f"fit-lookback-{t}", f"fit {len(chunk)} runs with lookback {t}")
-        samples = model_samples(bars, chunk, after, before, tickers)
-        models = fit_models(samples, chunk, series)
-        (
-            models.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(f"{root}/lookback={t}")
-        )
+    from tickwise.sources.tables import shared_dir
 
-    if lookbacks:
-        with ThreadPoolExecutor(max_workers=len(lookbacks)) as pool:
-            for f in [pool.submit(run_chunk, t) for t in lookbacks]:
+    used = bars if tickers is None else bars.where(F.col("ticker").isin(list(tickers)))
+    base = f"{root}/{data_key(used, after, before, *sorted(tickers or []))}"
+    folders = {r: f"{base}/{stable_seed(r, s):016x}" for r, s in specs.items()}
+    stored = {r: stored_models(spark, f) for r, f in folders.items()}
+    todo = {r: s for r, s in specs.items() if stored[r] is None}
+    if todo:
+        shared_dir(spark)
+        depth = max(s.lookback for s in todo.values())
+        rows = history_rows_of(used, depth, after, before).checkpoint(eager=True)
+        n_series = max(1, rows.select("ticker").distinct().count())
+
+        def fit_run(run_id: str) -> None:
+            one = {run_id: todo[run_id]}
+            models = fit_models(samples_of(rows, depth, one), one, n_series, len(todo) * n_series)
+            path = f"{folders[run_id]}/{uuid.uuid4().hex}"
+            models.write.parquet(path)
+            stored[run_id] = path
+
+        longest_first = sorted(todo, key=lambda r: (-todo[r].epochs * todo[r].n_params() * todo[r].lookback, r))
+        with ThreadPoolExecutor(max_workers=min(len(todo), spark.sparkContext.defaultParallelism)) as pool:
+            for f in [pool.submit(fit_run, r) for r in longest_first]:
                 f.result()
-    return read_models(spark, root).where(F.col("run_id").isin(list(specs)))
-
-
-def read_models(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(MODELS.fields + [T.StructField("lookback", T.IntegerType())])
-    return spark.read.schema(schema).parquet(root).select(*[f.name for f in MODELS.fields])
+    return spark.read.schema(MODELS).parquet(*[stored[r] for r in sorted(specs)])
 
 
 def fit_pooled(

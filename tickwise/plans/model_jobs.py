@@ -9,7 +9,7 @@ from tickwise.models import jobs as J
 from tickwise.operators import samples as M
 from tickwise.operators import series as S
 from tickwise.sources import predictions_store as P
-from tickwise.sources.tables import read_table, work_dir
+from tickwise.sources.tables import read_table, shared_dir, work_dir
 
 #: Default configurations of the single-run jobs: one LSTM layer of two units
 #: over two steps, and the deepest stacked configuration.
@@ -26,12 +26,9 @@ def _specs(spark: SparkSession, tables_dir: str, run_ids=None, feature_set=None)
     return J.single_specs(read_table(spark, tables_dir, "run_specs"), run_ids, feature_set)
 
 
-def _series(bars: DataFrame) -> list[str]:
-    """Tickers of the bar table (one name per series, checked to stay a list)."""
-    rows = bars.select("ticker").distinct().limit(J.MAX_SERIES + 1).collect()
-    if len(rows) > J.MAX_SERIES:
-        raise ValueError("too many series to pack")
-    return [r["ticker"] for r in rows if r["ticker"] is not None]
+def _models_root(spark: SparkSession, out_dir: str | None) -> str:
+    """Where models are stored: one place for all jobs unless a folder is given."""
+    return f"{out_dir or shared_dir(spark) + '/tickwise'}/models"
 
 
 def trained_models(spark: SparkSession, tables_dir: str, run_id: str, out_dir: str | None = None, single_layer: bool = False):
@@ -40,8 +37,7 @@ def trained_models(spark: SparkSession, tables_dir: str, run_id: str, out_dir: s
     if single_layer and len(specs[run_id].lstm_units) != 1:
         raise ValueError(f"run {run_id} has {len(specs[run_id].lstm_units)} LSTM layers; expected one")
     bars = _bars(spark, tables_dir)
-    root = f"{out_dir or work_dir(spark, 'models')}/models"
-    models = J.fit_and_store(spark, bars, specs, root, _series(bars))
+    models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir))
     return models, specs, bars
 
 
@@ -81,7 +77,7 @@ def run_experiment(
     out = out_dir or work_dir(spark, "experiment")
     specs = _specs(spark, tables_dir, [run_id])
     bars = _bars(spark, tables_dir)
-    models = J.fit_and_store(spark, bars, specs, f"{out}/models", [ticker], tickers=[ticker])
+    models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir), tickers=[ticker])
     scored = J.score_models(J.model_samples(bars, specs, tickers=[ticker]), models.where(F.col("ticker") == ticker), specs)
     root = f"{out}/predictions"
     P.write_predictions(spark, scored, root)
@@ -91,14 +87,13 @@ def run_experiment(
 def run_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every fund-feature configuration on every series, compared by error.
 
-    Runs registered twice are skipped. Models are stored per run under the
-    output folder, so calling again with the same ``out_dir`` after a stop
-    trains only the runs still missing. Samples use no date limits.
+    Runs registered twice are skipped. Each run's models are stored as it
+    finishes, so calling again after a stop trains only the runs still missing.
+    Samples use no date limits.
     """
-    out = out_dir or work_dir(spark, "sweep")
     specs = _specs(spark, tables_dir, feature_set="fund")
     bars = _bars(spark, tables_dir)
-    models = J.fit_and_store(spark, bars, specs, f"{out}/models", _series(bars), after=None, before=None)
+    models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir), after=None, before=None)
     scored = J.score_models(J.model_samples(bars, specs, after=None, before=None), models, specs)
     return scored.groupBy("run_id", "ticker", "split").agg(
         F.count(F.lit(1)).alias("n"),
