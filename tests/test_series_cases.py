@@ -157,3 +157,16 @@ def test_results_do_not_depend_on_partitioning(spark, edge):
     a = sorted(S.trailing_returns(edge).collect())
     b = sorted(S.trailing_returns(edge.repartition(5)).collect())
     assert a == b
+
+
+def test_feature_vectors_of_thousands_of_tickers(spark):
+    n = 5000
+    returns = spark.range(n * 4).selectExpr(
+        "date_add(date'2020-01-01', cast(id div 5000 as int)) AS dt", "lpad(id % 5000, 5, '0') AS ticker", "cast(id % 5000 as double) AS ret"
+    )
+    layout = S.positions(returns)
+    held = returns.where("cast(ticker AS int) % 7 = 3 AND dt < date'2020-01-04'")
+    rows = S.feature_vectors(held, layout).collect()
+    assert len(rows) == 3
+    for r in rows:
+        assert r.features == [float(i) if i % 7 == 3 else None for i in range(n)]

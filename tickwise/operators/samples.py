@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.series import by_ticker, labelled_rows
+from tickwise.operators.series import by_ticker, feature_vectors, labelled_rows, positions
 
 TRAIN_FRACTION = 0.67
 VALIDATION_FRACTION = 0.1
@@ -168,22 +168,18 @@ def lookback_sample_sizes(
     )
 
 
-def vector_samples(target_rows: DataFrame, member_returns: DataFrame, members: Sequence[str], fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """One-step samples whose features are the listed members' returns that day.
+def vector_samples(target_rows: DataFrame, member_returns: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """One-step samples whose features are all members' returns that day.
 
     ``target_rows`` holds (ticker, dt, fwd) of the forecast series;
-    ``member_returns`` holds (dt, ticker, ret). Member values are gathered per
-    date into a map, then laid out in list order, NULL where a member has no
-    value. The split counts the target series' rows, window per series.
+    ``member_returns`` holds (dt, ticker, ret). Members are in code-point order,
+    NULL where a member has no value. The split counts the target series' rows,
+    window per series.
     """
-    listed = list(members)
-    per_day = (
-        member_returns.where(F.col("ticker").isin(listed))
-        .groupBy("dt")
-        .agg(F.map_from_entries(F.collect_list(F.struct("ticker", "ret"))).alias("m"))
-    )
-    joined = target_rows.join(per_day, "dt", "left")
-    feats = F.array(*[F.col("m")[F.lit(t)].cast("float") for t in listed])
+    layout = positions(member_returns)
+    width = F.coalesce(layout.agg(F.max("width")).scalar(), F.lit(0))
+    joined = target_rows.join(feature_vectors(member_returns, layout), "dt", "left").withColumn("width", width)
+    feats = F.coalesce("features", F.array_repeat(F.lit(None).cast("float"), F.col("width")))
     pos = F.row_number().over(by_ticker()) - 1
     n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
     return joined.select(

@@ -188,20 +188,28 @@ def align_labels(bars: DataFrame) -> DataFrame:
     return rows.select("ticker", "dt", F.col("trail").alias("feature"), F.col("fwd").alias("label"))
 
 
-def pivot_long(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
+def positions(tickers: DataFrame) -> DataFrame:
+    """The layout of wide outputs: (ticker, pos, width), in code-point order.
+
+    Each wide row holds one value per ticker, so one row with all names is no
+    larger than a row of the output.
+    """
+    names = tickers.agg(F.array_sort(F.collect_set("ticker")).alias("names"))
+    return names.select(F.size("names").alias("width"), F.posexplode("names").alias("pos", "ticker"))
+
+
+def pivot_long(returns: DataFrame, tickers: DataFrame) -> DataFrame:
     """Long form of the wide date-by-ticker matrix: every (dt, listed ticker) cell.
 
     Dates are those on which any listed ticker has a row. Each date row is
-    expanded by the listed tickers (a generator over a literal array, not a
-    join), then the values are attached with an equi-join; cells without a row
-    are NULL. The output is the matrix itself, so it grows only with it.
+    expanded by the listed names, then the values are attached with an
+    equi-join; cells without a row are NULL. The output is the matrix itself,
+    so it grows only with it.
     """
-    listed = list(tickers)
-    r = returns.where(F.col("ticker").isin(listed)).select("dt", "ticker", "ret")
-    if not listed:
-        return r.where(F.lit(False))
-    dates = r.select("dt").distinct()
-    grid = dates.select("dt", F.explode(F.array(*[F.lit(t) for t in listed])).alias("ticker"))
+    listed = tickers.select("ticker").distinct()
+    r = returns.join(listed, "ticker", "left_semi").select("dt", "ticker", "ret")
+    names = listed.agg(F.array_sort(F.collect_set("ticker"))).scalar()
+    grid = r.select("dt").distinct().withColumn("names", names).select("dt", F.explode("names").alias("ticker"))
     return grid.join(r, ["dt", "ticker"], "left").select("dt", "ticker", "ret")
 
 
@@ -210,16 +218,24 @@ def pivot_wide(returns: DataFrame, tickers: Sequence[str]) -> DataFrame:
     return returns.groupBy("dt").pivot("ticker", list(tickers)).agg(F.first("ret"))
 
 
-def feature_vectors(returns: DataFrame, tickers: Sequence[str], value: str = "ret") -> DataFrame:
-    """Pack each date's values of the listed tickers into one float array.
+def feature_vectors(returns: DataFrame, layout: DataFrame, value: str = "ret") -> DataFrame:
+    """Pack each date's values into one float array, laid out by ``positions``.
 
-    The ticker order is the list order; a ticker without a row that day gives
-    NULL. Built with one aggregation per date over a map keyed by ticker, so no
-    wide pivot is materialised.
+    ``returns`` has one row per date and ticker; a ticker without a row that day
+    gives NULL. Values are sorted by position and the gaps between neighbours
+    filled, so the plan is the same for any number of tickers.
     """
-    listed = list(tickers)
-    r = returns.where(F.col("ticker").isin(listed))
-    per_day = r.groupBy("dt").agg(F.map_from_entries(F.collect_list(F.struct("ticker", value))).alias("m"))
-    return per_day.select(
-        "dt", F.array(*[F.col("m")[F.lit(t)].cast("float") for t in listed]).alias("features")
+    cell = F.struct("pos", F.col(value).cast("float").alias("v"))
+    days = returns.join(layout, "ticker").groupBy("dt").agg(
+        F.sort_array(F.collect_list(cell)).alias("cells"), F.max("width").alias("width")
     )
+
+    def nulls(n: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("float"), n.cast("int"))
+
+    def with_gap(c: Column, i: Column) -> Column:
+        before = F.coalesce(F.get("cells", i - 1)["pos"], F.lit(-1))
+        return F.concat(nulls(c["pos"] - before - 1), F.array(c["v"]))
+
+    rest = nulls(F.col("width") - 1 - F.element_at("cells", -1)["pos"])
+    return days.select("dt", F.concat(F.flatten(F.transform("cells", with_gap)), rest).alias("features"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import samples as M
 from tickwise.operators import series as S
-from tickwise.plans.series_jobs import BAR_RETURNS_SQL, MODEL_ROWS_SQL, TRIMMED_SYMBOLS_SQL, listed_tickers
-from tickwise.sources.tables import read_table
+from tickwise.plans.series_jobs import BAR_RETURNS_SQL, MODEL_ROWS_SQL, TRIMMED_SYMBOLS_SQL
+from tickwise.sources.tables import read_table, shared_dir
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,18 +55,18 @@ def fund_member_feature_samples(
     Members are listed members whose first cleaned bar is on or before the
     cutoff, in code-point order; each sample is one step of one value per
     member on the fund's date (NULL where the member has none). One cleaned
-    return pass over all tickers also carries each ticker's first date; the
-    member and fund branches read it through the same exchanges.
+    return pass over all tickers also carries each ticker's first date; it is
+    stored, and the member and fund branches read it.
     """
+    shared_dir(spark)
     bars = S.clean_bars(_bars(spark, tables_dir))
     r = S.with_returns(bars, trailing="ret", forward="fwd").withColumn(
         "start", F.min("dt").over(Window.partitionBy("ticker"))
-    )
+    ).select("ticker", "dt", "ret", "fwd", "start").checkpoint()
     members = S.universe(read_table(spark, tables_dir, "symbols"), "member")
     early = r.where(F.col("start") <= F.lit(cutoff).cast("date")).join(members, "ticker", "left_semi")
-    listed = listed_tickers(early.select("ticker").distinct().withColumn("kind", F.lit("member")), "member")
     target = r.where((F.col("ticker") == fund) & (F.col("dt") > F.lit(cutoff).cast("date")) & F.col("fwd").isNotNull())
-    return M.vector_samples(target.select("ticker", "dt", "fwd"), early.select("dt", "ticker", "ret"), listed).select(
+    return M.vector_samples(target.select("ticker", "dt", "fwd"), early.select("dt", "ticker", "ret")).select(
         "dt", "x", "label", "split"
     )
 

@@ -10,21 +10,6 @@ from pyspark.sql import functions as F
 from tickwise.operators import series as S
 from tickwise.sources.tables import materialize, read_table, shared_dir, work_dir
 
-MAX_LISTED = 100_000
-
-
-def listed_tickers(symbols: DataFrame, kind: str | None) -> list[str]:
-    """Trimmed tickers of one kind in code-point order (the feature layout).
-
-    The list fixes the column order of wide outputs, so it is taken to the
-    driver; it is checked to stay a list of names, not a table.
-    """
-    rows = S.universe(symbols, kind).orderBy("ticker").limit(MAX_LISTED + 1).collect()
-    if len(rows) > MAX_LISTED:
-        raise ValueError(f"more than {MAX_LISTED} listed tickers; use the long form instead")
-    return [r["ticker"] for r in rows]
-
-
 def trailing_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.trailing_returns(read_table(spark, tables_dir, "bars"))
 
@@ -67,16 +52,22 @@ def align_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pivot_wide_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
     """Long form of the date-by-ticker matrix; default tickers are the funds."""
-    listed = list(tickers) if tickers is not None else listed_tickers(read_table(spark, tables_dir, "symbols"), "fund")
+    if tickers is None:
+        listed = S.universe(read_table(spark, tables_dir, "symbols"), "fund")
+    else:
+        listed = spark.createDataFrame([(t,) for t in tickers], "ticker string")
     r = S.trailing_returns(read_table(spark, tables_dir, "bars"))
     return S.pivot_long(r, listed)
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
-    """Per date, the listed tickers' trailing returns as one float vector."""
-    listed = list(tickers) if tickers is not None else listed_tickers(read_table(spark, tables_dir, "symbols"), "member")
+    """Per date, the trailing returns of all members, or of ``tickers`` in their order, as one float vector."""
+    if tickers is None:
+        layout = S.positions(S.universe(read_table(spark, tables_dir, "symbols"), "member"))
+    else:
+        layout = spark.createDataFrame([(t, i, len(tickers)) for i, t in enumerate(tickers)], "ticker string, pos int, width int")
     r = S.trailing_returns(read_table(spark, tables_dir, "bars"))
-    return S.feature_vectors(r, listed)
+    return S.feature_vectors(r, layout)
 
 
 def build_return_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
