@@ -54,3 +54,9 @@ def test_fixed_weight_scoring_is_batched(spark):
 
     plan = plan_of(J.predict_fixed_weights(spark, data_dir("sf0.01")))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+
+
+def test_returns_shuffle_the_bars_once(spark):
+    from tickwise.plans import series_jobs as S
+
+    assert plan_of(S.trailing_returns(spark, data_dir("sf0.01"))).count("Exchange") == 1

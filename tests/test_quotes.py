@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,15 @@ def test_latest_download_wins_whatever_the_landing_order(spark):
     assert got == {"2020-01-02": (2.0, 2), "2020-01-03": (3.0, 1)}
     late = Q.late_landed_files(df).collect()
     assert [(r.file_name, r.n_newer_landed_before) for r in late] == [(old, 1)]
+
+
+def test_late_files_of_a_ticker_downloaded_thousands_of_times(spark):
+    n, rng = 4000, np.random.default_rng(5)
+    fetched = rng.integers(0, 3000, n) * 60
+    landed = fetched + rng.integers(-5, 2000, n) * 60
+    start = dt.datetime(2017, 1, 3, tzinfo=dt.timezone.utc)
+    names = [f"landing/A/{start + dt.timedelta(seconds=int(f)):%Y%m%dT%H%M%S}_{i:016x}.csv" for i, f in enumerate(fetched)]
+    rows = [(name, i, 0, "", start + dt.timedelta(seconds=int(t))) for i, (name, t) in enumerate(zip(names, landed))]
+    want = ((fetched[None, :] > fetched[:, None]) & (landed[None, :] < landed[:, None])).sum(axis=1)
+    got = {r.file_name: r.n_newer_landed_before for r in Q.late_landed_files(spark.createDataFrame(rows, QUOTE_LINES)).collect()}
+    assert got == {name: k for name, k in zip(names, want) if k}

@@ -11,11 +11,10 @@ which keeps a ticker that is downloaded over and over from swamping one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.schemas import BAR_VALUES, PRICE
-from tickwise.sources.tables import shared_dir
 
 FILE_PATTERN = r"(?:^|/)landing/([^/]+)/([0-9]{8}T[0-9]{6})_([0-9A-Fa-f]{16})\.csv$"
 HEADER_FIELD = "Date"
@@ -226,46 +225,37 @@ def landed_files(lines: DataFrame) -> DataFrame:
     )
 
 
-BUCKET_SECONDS = 86_400
-
-
-def late_landed_files(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def late_landed_files(lines: DataFrame) -> DataFrame:
     """Files that landed after a newer download of the same ticker had landed.
 
     File b makes file a late when b was fetched strictly later and landed
-    strictly earlier. A file cannot normally land before it is fetched, so such
-    a b was fetched inside a's own delay (fetched_a, landed_a). That makes the
-    count a range join: each file is expanded over the fetch-time buckets its
-    delay spans and equi-joined on (ticker, bucket) with the files fetched in
-    those buckets, so only downloads made while a was in transit are compared,
-    never the ticker's whole history. Files stamped as landing before their
-    fetch time cannot be placed this way and are compared on ticker alone;
-    there should be none, and their count bounds that join. The inventory
-    (one row per file) is checkpointed once, so the lines are scanned once.
+    strictly earlier. No pairs are formed. A ticker's files are numbered in
+    landing order and put into blocks of 1, 2, 4, ... numbers. All files that
+    landed before a fill one block for each binary digit 1 of their count, so
+    a looks into those blocks only, where a running count by fetch time
+    says how many are newer. Each file makes one row per block size.
     """
-    shared_dir(lines.sparkSession)
-    files = landed_files(lines).checkpoint(eager=True)
-    f_us, l_us = F.unix_micros("fetched_at"), F.unix_micros("landed_at")
-    width = F.lit(int(bucket_seconds) * 1_000_000)
-    regular = F.col("landed_at") >= F.col("fetched_at")
-    a = files.select(
-        F.col("file_name").alias("a_file"), F.col("ticker"),
-        F.col("fetched_at").alias("a_fetched"), F.col("landed_at").alias("a_landed"),
-        F.explode(F.sequence(F.floor(f_us / width), F.greatest(F.floor(f_us / width), F.floor(l_us / width)))).alias("bucket"),
-    )
-    b = files.where(regular).select(
-        F.col("ticker"), F.floor(f_us / width).alias("bucket"),
-        F.col("fetched_at").alias("b_fetched"), F.col("landed_at").alias("b_landed"),
+    files = landed_files(lines).select("file_name", "ticker", "fetched_at", "landed_at").dropna()
+    landing = Window.partitionBy("ticker").orderBy("landed_at")
+    placed = files.select(
+        "*",
+        (F.row_number().over(landing) - 1).alias("place"),
+        (F.rank().over(landing) - 1).alias("n_before"),
+        F.count(F.lit(1)).over(Window.partitionBy("ticker")).alias("n_files"),
+    ).withColumn("size", F.explode(F.sequence(F.lit(0), F.length(F.bin("n_files")) - 1)))
+    members = placed.withColumn("block", F.expr("shiftright(place, size)")).withColumn("asks", F.lit(False))
+    asking = (
+        placed.withColumn("block", F.expr("shiftright(n_before, size)"))
+        .where(F.col("block") % 2 == 1)
+        .withColumn("block", F.col("block") - 1)
+        .withColumn("asks", F.lit(True))
     )
-    cond = (F.col("b_fetched") > F.col("a_fetched")) & (F.col("b_landed") < F.col("a_landed"))
-    near = a.join(b, ["ticker", "bucket"], "inner").where(cond).select("a_file")
-    odd = files.where(~regular).select("ticker", F.col("fetched_at").alias("b_fetched"), F.col("landed_at").alias("b_landed"))
-    a_files = files.select(F.col("file_name").alias("a_file"), "ticker", F.col("fetched_at").alias("a_fetched"), F.col("landed_at").alias("a_landed"))
-    far = a_files.join(odd, "ticker", "inner").where(cond).select("a_file")
-    counts = near.unionByName(far).groupBy("a_file").agg(F.count(F.lit(1)).alias("n_newer_landed_before"))
-    out = files.join(counts.withColumnRenamed("a_file", "file_name"), "file_name", "inner")
+    newest_first = Window.partitionBy("ticker", "size", "block").orderBy(F.desc("fetched_at"), F.desc("asks"))
+    newer = F.count(F.when(~F.col("asks"), 1)).over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = members.unionByName(asking).withColumn("newer", newer).where("asks AND newer > 0")
+    late = counted.groupBy("file_name", "ticker", "fetched_at", "landed_at").agg(F.sum("newer").alias("n_newer_landed_before"))
     delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000)).cast("bigint")
-    return out.select("file_name", "ticker", "fetched_at", "landed_at", "n_newer_landed_before", delay.alias("delay_seconds"))
+    return late.select("*", delay.alias("delay_seconds"))
 
 
 def adj_close_revisions(lines: DataFrame) -> DataFrame:
