@@ -1,8 +1,13 @@
 """Streaming ingest: restart from the checkpoint, late files, same result as batch."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
+
+import pytest
 
 from tickwise.schemas import QUOTE_LINES
+from tickwise.sources import bar_table as B
 from tickwise.sources import quotes as Q
 from tickwise.streaming import quote_stream as QS
 
@@ -42,3 +47,36 @@ def test_restart_and_late_file_match_batch(spark, tmp_path):
     rets = {r.dt.isoformat(): r.ret for r in QS.stream_returns(spark, paths["returns_path"]).collect()}
     assert rets["2020-01-01"] is None and abs(rets["2020-01-02"] - 3.0) < 1e-12 and abs(rets["2020-01-03"] - 1.0) < 1e-12
     assert spark.read.parquet(paths["quarantine_path"]).count() == 1
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_merge_stopped_while_publishing_loses_no_bars(spark, tmp_path, monkeypatch, stop_at):
+    # Batch 1 brings January 1 and 2, batch 2 only January 3 of the same ticker.
+    batches = [
+        [(OLD, 1, 0, "2020-01-01,1,1,1,1.0,1,1.0", T0), (OLD, 1, 1, "2020-01-02,1,1,1,2.0,1,2.0", T0)],
+        [(NEW, 2, 0, "2020-01-03,1,1,1,4.0,1,4.0", T0)],
+    ]
+    landing, out = str(tmp_path / "landing"), tmp_path / "out"
+    paths = dict(bars_path=f"{out}/bars", checkpoint_path=f"{out}/ckpt", quarantine_path=f"{out}/q", returns_path=f"{out}/ret")
+    publish, calls = B.publish, []
+
+    def stopping(change, path):
+        calls.append(path)
+        if len(calls) != stop_at:
+            return publish(change, path)
+        for old in Path(path).glob("bucket=*"):
+            shutil.rmtree(old)
+        (Path(path) / "bucket=0").mkdir()
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(B, "publish", stopping)
+    for number, rows in enumerate(batches, 1):
+        spark.createDataFrame(rows, QUOTE_LINES).coalesce(1).write.mode("append").parquet(landing)
+        if number == stop_at:
+            with pytest.raises(Exception, match="stopped"):
+                QS.start_quote_stream(spark, QS.read_quote_stream(spark, landing), **paths).awaitTermination()
+        QS.start_quote_stream(spark, QS.read_quote_stream(spark, landing), **paths).awaitTermination()
+    want = sorted(Q.latest_quote_bars(spark.createDataFrame(sum(batches, []), QUOTE_LINES)).collect())
+    assert len(want) == 3
+    assert sorted(QS.stream_bars(spark, paths["bars_path"]).collect()) == want
+    assert QS.stream_returns(spark, paths["returns_path"]).count() == 3

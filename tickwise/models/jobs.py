@@ -28,6 +28,7 @@ import tickwise
 from tickwise.models.kernel import ModelSpec, fit, fit_many, predict, stable_seed
 from tickwise.operators.samples import with_history
 from tickwise.operators.series import MODEL_AFTER, MODEL_BEFORE, labelled_rows
+from tickwise.sources.tables import file_system, shared_dir
 
 # The grouped functions below run in Python workers, which need not have this
 # package installed: ship its code inside the pickled functions instead.
@@ -316,12 +317,6 @@ def history_rows(models: DataFrame) -> DataFrame:
     return h.select("run_id", "ticker", "h.epoch", "h.loss", "h.val_loss", "h.accuracy")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 #: Raise when a change to training gives other weights, so that stored models are not mixed.
 TRAINING_VERSION = 1
 
@@ -339,11 +334,11 @@ def stored_models(spark: SparkSession, folder: str) -> str | None:
     Every attempt writes to a folder of its own, which counts once Spark has
     marked it complete; what a stopped attempt left is passed over.
     """
-    p, fs = _fs(spark, folder)
+    p, fs = file_system(spark, folder)
     if not fs.exists(p):
         return None
     attempts = sorted(st.getPath().getName() for st in fs.listStatus(p))
-    return next((f"{folder}/{a}" for a in attempts if fs.exists(_fs(spark, f"{folder}/{a}/_SUCCESS")[0])), None)
+    return next((f"{folder}/{a}" for a in attempts if fs.exists(file_system(spark, f"{folder}/{a}/_SUCCESS")[0])), None)
 
 
 def fit_and_store(
@@ -366,8 +361,6 @@ def fit_and_store(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from tickwise.sources.tables import shared_dir
-
     used = bars if tickers is None else bars.where(F.col("ticker").isin(list(tickers)))
     base = f"{root}/{data_key(used, after, before, *sorted(tickers or []))}"
     folders = {r: f"{base}/{stable_seed(r, s):016x}" for r, s in specs.items()}
@@ -411,8 +404,6 @@ def fit_pooled(
     averages the returned vectors weighted by shard size. With one shard and
     one round this is the single-task fit.
     """
-    from tickwise.sources.tables import shared_dir
-
     shared_dir(spark)
     cols = samples.select("ticker", "dt", "idx", "n", "x", "label")
     sharded = cols.withColumn("shard", F.pmod(F.xxhash64("ticker", "dt"), F.lit(int(shards))).cast("int"))

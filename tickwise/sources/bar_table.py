@@ -2,20 +2,23 @@
 
 The table is parquet partitioned by ``bucket = pmod(xxhash64(ticker), N)``.
 A merge touches only the buckets of the incoming tickers: the stored rows of
-those buckets are read (partition pruning), combined with the incoming rows,
-checkpointed to the shared checkpoint folder to cut the lineage, and written
-back with dynamic partition overwrite, which replaces exactly those
-partitions. Other buckets are not read or rewritten.
+those buckets are read (partition pruning), combined with the incoming rows
+and stored as a change under ``_changes`` in the table's folder. The change then
+replaces exactly those partitions. Other buckets are not read or rewritten. A
+merge that stops while it replaces partitions is completed from its stored
+change by the next merge, so no stored bar is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.series import clean_bars
 from tickwise.schemas import BAR_VALUES
-from tickwise.sources.tables import shared_dir
+from tickwise.sources.tables import file_system
 
 BUCKETS = 64
 ORDER_COLUMNS = ["fetched_at", "file_name", "line_no"]
@@ -77,13 +80,43 @@ def newest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return best.select("ticker", "dt", *[F.col(f"w.{c}").alias(c) for c in cols[2:]])
 
 
-def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buckets: int = BUCKETS, exists: bool = True) -> DataFrame:
+def publish(change: DataFrame, path: str) -> None:
+    """Replace the partitions of ``path`` that ``change`` has rows for."""
+    change.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def publish_change(spark: SparkSession, path: str, change: str) -> None:
+    """Publish a stored change and mark it as done."""
+    publish(spark.read.parquet(change), path)
+    done, fs = file_system(spark, f"{change}/_PUBLISHED")
+    fs.create(done, True).close()
+
+
+def finish_stopped_merge(spark: SparkSession, path: str) -> bool:
+    """Publish a change that was stored in full but not yet published in full.
+
+    Returns whether the table holds anything: it was written whole, or a change
+    to it was published.
+    """
+    marker, fs = file_system(spark, f"{path}/_SUCCESS")
+    exists = fs.exists(marker)
+    folder, _ = file_system(spark, f"{path}/_changes")
+    for status in fs.listStatus(folder) if fs.exists(folder) else []:
+        change = f"{path}/_changes/{status.getPath().getName()}"
+        stored, published = (fs.exists(file_system(spark, f"{change}/{mark}")[0]) for mark in ("_SUCCESS", "_PUBLISHED"))
+        if stored and not published:
+            publish_change(spark, path, change)
+        exists = exists or stored
+    return exists
+
+
+def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buckets: int = BUCKETS) -> DataFrame:
     """Merge ``incoming`` into the bucketed table at ``path`` in place.
 
     ``combine(stored_rows_of_touched_buckets, incoming)`` returns the new rows
-    of the touched buckets. Returns the incoming tickers' merged rows.
+    of the touched buckets. Returns the rows of the touched buckets.
     """
-    shared_dir(spark)
+    exists = finish_stopped_merge(spark, path)
     inc = incoming.withColumn("bucket", bucket_of(F.col("ticker"), buckets))
     touched = inc.select("bucket").distinct()
     if exists:
@@ -91,14 +124,10 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buc
         merged = combine(stored.drop("bucket"), inc.drop("bucket"))
     else:
         merged = combine(None, inc.drop("bucket"))
-    merged = merged.withColumn("bucket", bucket_of(F.col("ticker"), buckets)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite" if exists else "errorifexists")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    return merged
+    change = f"{path}/_changes/{uuid.uuid4().hex}"
+    merged.withColumn("bucket", bucket_of(F.col("ticker"), buckets)).write.parquet(change)
+    publish_change(spark, path, change)
+    return spark.read.parquet(change)
 
 
 def create_bar_table(stored: DataFrame, path: str, buckets: int = BUCKETS, report_path: str | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The path as Hadoop names it, and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 

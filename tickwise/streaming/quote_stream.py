@@ -30,13 +30,6 @@ from tickwise.sources import bar_table as B
 from tickwise.sources import quotes as Q
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
 def read_quote_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of quote lines from parquet files landing under ``source``."""
     return (
@@ -51,7 +44,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, bars_path:
     """Apply one micro-batch of quote lines to the bar (and return) tables."""
     Q.quarantine_bad_quote_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     incoming = Q.latest_quote_bars(batch, keep_order=True)
-    merged = B.merge_into(spark, bars_path, incoming, B.newest, buckets, exists=table_exists(spark, bars_path))
+    merged = B.merge_into(spark, bars_path, incoming, B.newest, buckets)
     if returns_path is not None:
         r = with_returns(merged, trailing="ret", forward=None).select("ticker", "dt", "ret", "bucket")
         (
