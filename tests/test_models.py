@@ -1,6 +1,7 @@
 """The recurrent kernel and the Spark model jobs."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.models import jobs as J
-from tickwise.models.kernel import ModelSpec, fit, fit_many, forward, init_weights, loss_and_grad, views
+from tickwise.models.kernel import ModelSpec, fit, fit_many, forward, init_weights, loss_and_grad, predict, views
 from tickwise.schemas import BARS
 
 
@@ -103,10 +104,9 @@ def test_fit_store_score_roundtrip(spark, tmp_path):
     assert sorted(r.ticker for r in models.collect()) == ["P", "Q"]
     again = J.fit_and_store(spark, bars, specs, str(tmp_path / "models"), after=None, before=None)
     assert again.count() == 2
-    samples = J.model_samples(bars, specs, after=None, before=None)
-    s1 = sorted(J.score_models(samples, models, specs).collect())
-    s2 = sorted(J.score_models(samples.repartition(3), models, specs).collect())
-    assert s1 == s2 and len(s1) == samples.count()
+    s1 = sorted(J.score_models(bars, models, specs, after=None, before=None).collect())
+    s2 = sorted(J.score_models(bars.repartition(3), models, specs, after=None, before=None).collect())
+    assert s1 == s2 and len(s1) == J.model_samples(bars, specs, after=None, before=None).count()
     assert {r.split for r in s1} == {"train", "test"}
 
 
@@ -152,6 +152,44 @@ def test_pooled_with_one_shard_and_round_is_the_single_fit(spark):
     assert np.allclose(np.asarray(pooled.weights), single.weights)
 
 
+def test_pooled_shards_follow_the_sample_count(spark, monkeypatch):
+    specs = J.single_specs(_spec_rows(spark), ["tiny"])
+    samples = J.model_samples(_bars(spark, ("P", "Q", "R"), 200), specs, after=None, before=None)
+    monkeypatch.setattr(J, "SHARD_SAMPLES", 50)
+    monkeypatch.setattr(J, "FAN_IN", 3)
+    pooled = J.fit_pooled(spark, samples, specs["tiny"], "tiny", rounds=2).collect()[0]
+    assert pooled.n_shards == -(-samples.count() // 50) > 9
+    pdf = samples.toPandas()
+    fitted, _, _ = J._split_roles(pdf, specs["tiny"])
+    assert pooled.n_fitted == fitted.sum() and np.isfinite(pooled.final_loss)
+    again = J.fit_pooled(spark, samples.repartition(3), specs["tiny"], "tiny", rounds=2).collect()[0]
+    assert again.weights == pooled.weights
+    assert J.fit_pooled(spark, samples.limit(0), specs["tiny"], "tiny").count() == 0
+
+
+def test_weights_are_averaged_by_sample_count(spark):
+    rows = [(k, k + 1, [float(k), 1.0]) for k in range(70)]
+    mean = J.averaged_weights(spark.createDataFrame(rows, J.SHARD_WEIGHTS), 70).collect()
+    assert len(mean) == 1 and mean[0].n == sum(r[1] for r in rows)
+    assert np.allclose(mean[0].weights, [np.average([r[2][0] for r in rows], weights=[r[1] for r in rows]), 1.0])
+
+
+def test_scores_equal_single_samples_forecasts(spark):
+    two = {"tiny": J.single_specs(_spec_rows(spark), ["tiny"])["tiny"]}
+    two["long"] = replace(two["tiny"], lookback=two["tiny"].lookback + 3)
+    bars = _bars(spark, ("P", "Q"), 120)
+    samples = J.model_samples(bars, two, after=None, before=None)
+    models = J.fit_models(samples, two, 2).checkpoint()
+    weights = {(m.run_id, m.ticker): np.asarray(m.weights) for m in models.collect()}
+    got = {(r.run_id, r.ticker, r.dt): (r.ret, r.prediction) for r in J.score_models(bars, models, two, after=None, before=None).collect()}
+    want = samples.collect()
+    assert len(got) == len(want) > 0
+    for r in want:
+        x = np.asarray(r.x, dtype=np.float64)[None, :, None]
+        ret, prediction = got[r.run_id, r.ticker, r.dt]
+        assert ret == r.label and np.isclose(prediction, predict(weights[r.run_id, r.ticker], two[r.run_id], x)[0], rtol=1e-9)
+
+
 def test_duplicate_run_is_refused(spark):
     rows = _spec_rows(spark)
     both = rows.unionByName(rows.withColumn("epochs", F.lit(9)))

@@ -6,9 +6,9 @@ models at once as it has cores, and a group is one series' samples (at most a
 few thousand windows), whatever the size of the panel. Fitted models are
 written to a table before anything is scored, so a second action reads them
 instead of retraining. One model whose samples exceed a task is trained by
-``fit_pooled``: shards train from the same broadcast weights and the driver
-averages the returned weight vectors each round (parameter averaging), so the
-driver only ever holds weights.
+``fit_pooled``: shards train from the same broadcast weights and their weight
+vectors are averaged each round (parameter averaging), so the driver only ever
+holds one vector.
 """
 
 from __future__ import annotations
@@ -274,41 +274,57 @@ def fit_models(samples: DataFrame, specs: dict[str, ModelSpec], n_series: int, m
     return part.groupBy("run_id", "pack").applyInPandas(fit_pack_fn(specs, epochs), MODELS)
 
 
-def score_group_fn(specs: dict[str, ModelSpec]):
-    def score_group(key: tuple, pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) == 0 or len(mdf) == 0:
-            return pd.DataFrame(columns=[f.name for f in SCORED.fields])
-        run_id, ticker = key
-        spec = specs[run_id]
-        pdf = pdf.sort_values("dt", kind="stable")
-        weights = np.asarray(mdf["weights"].iloc[0], dtype=np.float64)
-        pred = predict(weights, spec, _windows(pdf, spec))
-        train, _, _ = _split_roles(pdf, spec)
-        return pd.DataFrame(
-            {
-                "run_id": run_id,
-                "ticker": ticker,
-                "dt": pdf["dt"].to_numpy(),
-                "idx": pdf["idx"].to_numpy(dtype=np.int64),
-                "split": np.where(train, "train", "test"),
-                "ret": pdf["label"].to_numpy(dtype=np.float64),
-                "prediction": pred,
-            }
-        )
-
-    return score_group
-
-
-def score_models(samples: DataFrame, models: DataFrame, specs: dict[str, ModelSpec]) -> DataFrame:
-    """Forecast every sample with its series' stored model, dropout off.
+def score_series_fn(specs: dict[str, ModelSpec]):
+    def score_series(key: tuple, pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [pd.DataFrame(columns=[f.name for f in SCORED.fields])]
+        if len(pdf) and len(mdf):
+            pdf = pdf.sort_values("dt", kind="stable")
+            past = np.stack(pdf["past"].to_numpy())
+            for run_id, weights in zip(mdf["run_id"], mdf["weights"]):
+                spec = specs[run_id]
+                x = past[:, past.shape[1] - spec.lookback:]
+                whole = (pdf["idx"].to_numpy() >= spec.lookback - 1) & ~np.isnan(x).any(axis=1)
+                rows = pdf[whole]
+                if not len(rows):
+                    continue
+                train, _, _ = _split_roles(rows, spec)
+                parts.append(
+                    pd.DataFrame(
+                        {
+                            "run_id": run_id,
+                            "ticker": key[0],
+                            "dt": rows["dt"].to_numpy(),
+                            "idx": rows["idx"].to_numpy(dtype=np.int64),
+                            "split": np.where(train, "train", "test"),
+                            "ret": rows["fwd"].to_numpy(dtype=np.float64),
+                            "prediction": predict(np.asarray(weights, dtype=np.float64), spec, x[whole].astype(np.float64)[:, :, None]),
+                        }
+                    )
+                )
+        return pd.concat(parts[1:] or parts, ignore_index=True)
+
+    return score_series
+
+
+def score_models(
+    bars: DataFrame,
+    models: DataFrame,
+    specs: dict[str, ModelSpec],
+    after: str | None = MODEL_AFTER,
+    before: str | None = MODEL_BEFORE,
+    tickers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Forecast every sample of every run with its series' stored model, dropout off.
 
-    Samples and models are co-grouped by (run_id, ticker), so each task sees
-    one series' samples and its one weight vector; weights are never joined
-    onto sample rows.
+    A series' rows meet all of its models in one group and each run cuts its own
+    windows there, so rows are shuffled once, however many runs there are, and
+    weights are never joined onto them.
     """
-    s = samples.select("run_id", "ticker", "dt", "idx", "n", "x", "label").groupBy("run_id", "ticker")
-    m = models.select("run_id", "ticker", "weights").groupBy("run_id", "ticker")
-    return s.cogroup(m).applyInPandas(score_group_fn(specs), SCORED)
+    depth = max([s.lookback for s in specs.values()] + [1])
+    past = F.transform("hist", lambda v: F.coalesce(v.cast("float"), F.lit(float("nan")).cast("float")))
+    rows = history_rows_of(bars, depth, after, before, tickers).select("ticker", "dt", "idx", "n", past.alias("past"), "fwd")
+    stored = models.select("run_id", "ticker", "weights")
+    return rows.groupBy("ticker").cogroup(stored.groupBy("ticker")).applyInPandas(score_series_fn(specs), SCORED)
 
 
 def history_rows(models: DataFrame) -> DataFrame:
@@ -386,41 +402,54 @@ def fit_and_store(
     return spark.read.schema(MODELS).parquet(*[stored[r] for r in sorted(specs)])
 
 
+#: Samples a shard of a pooled fit holds on average, about those of one long daily series.
+SHARD_SAMPLES = 2048
+#: Weight vectors averaged in one task.
+FAN_IN = 32
+
+SHARD_WEIGHTS = "shard int, n long, weights array<double>"
+POOLED = "run_id string, n_shards int, rounds int, n_fitted bigint, n_weights bigint, weights array<double>, final_loss double"
+
+
 def fit_pooled(
     spark: SparkSession,
     samples: DataFrame,
     spec: ModelSpec,
     run_id: str,
-    shards: int = 8,
+    shards: int | None = None,
     rounds: int = 5,
     seed_key: str = "pooled",
 ) -> DataFrame:
     """One model over samples too many for one task: shard, train, average.
 
-    Samples are hashed to ``shards`` by (ticker, dt) and checkpointed, so
-    every round reads the same shards. All training samples are fitted (a
-    validation tail is a per-series notion). Each round every shard continues
-    from the broadcast weights for its share of the spec's epochs; the driver
-    averages the returned vectors weighted by shard size. With one shard and
-    one round this is the single-task fit.
+    Samples are hashed by (ticker, dt) to ``shards``, by default as many as keep
+    about ``SHARD_SAMPLES`` in each, so a task's work does not grow with the
+    table. Every partition is one shard and is checkpointed, so every round
+    reads the same shards. All training samples are fitted (a validation tail is
+    a per-series notion). Each round every shard continues from the broadcast
+    weights for its share of the spec's epochs, and the results are averaged by
+    shard size. With one shard and one round this is the single-task fit. No
+    row is returned if there is nothing to fit.
     """
     shared_dir(spark)
     cols = samples.select("ticker", "dt", "idx", "n", "x", "label")
-    sharded = cols.withColumn("shard", F.pmod(F.xxhash64("ticker", "dt"), F.lit(int(shards))).cast("int"))
-    sharded = sharded.repartition(int(shards), "shard").checkpoint(eager=True)
+    if shards is None:
+        cols = cols.checkpoint(eager=True)
+        shards = max(1, math.ceil(cols.count() / SHARD_SAMPLES))
+    shard = F.pmod(F.xxhash64("ticker", "dt"), F.lit(int(shards))).cast("int")
+    sharded = cols.withColumn("shard", shard).repartitionById(int(shards), F.col("shard")).checkpoint(eager=True)
     per_round = max(1, math.ceil(spec.epochs / max(1, rounds)))
     weights = None
     sc = spark.sparkContext
-    out_schema = T.StructType(
-        [T.StructField("shard", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("weights", T.ArrayType(T.DoubleType()))]
-    )
     for rnd in range(int(rounds)):
-        bw = sc.broadcast(None if weights is None else weights.tolist())
-        got = sharded.groupBy("shard").applyInPandas(_shard_trainer(spec, run_id, seed_key, rnd, per_round, bw), out_schema).collect()
-        total = sum(r["n"] for r in got)
-        weights = sum(np.asarray(r["weights"]) * (r["n"] / total) for r in got if r["n"])
+        bw = sc.broadcast(weights)
+        trained = sharded.mapInPandas(_shard_trainer(spec, run_id, seed_key, rnd, per_round, bw), SHARD_WEIGHTS)
+        got = averaged_weights(trained, int(shards)).collect()
+        if not got:
+            return spark.createDataFrame([], POOLED)
+        weights = got[0]["weights"]
         bw.unpersist()
-    bw = sc.broadcast(weights.tolist())
+    bw = sc.broadcast(weights)
 
     def loss_part(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         w = np.asarray(bw.value)
@@ -433,29 +462,48 @@ def fit_pooled(
             yield pd.DataFrame({"n": [int(fitted.sum())], "sse": [float(np.sum(err * err))]})
 
     loss = sharded.mapInPandas(loss_part, "n long, sse double").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse")).collect()[0]
-    return spark.createDataFrame(
-        [(run_id, int(shards), int(rounds), int(loss["n"] or 0), spec.n_params(), weights.tolist(), float(loss["sse"] / loss["n"]) if loss["n"] else None)],
-        "run_id string, n_shards int, rounds int, n_fitted bigint, n_weights bigint, weights array<double>, final_loss double",
-    )
+    return spark.createDataFrame([(run_id, int(shards), int(rounds), loss["n"], spec.n_params(), weights, loss["sse"] / loss["n"])], POOLED)
 
 
 def _shard_trainer(spec: ModelSpec, run_id: str, seed_key: str, rnd: int, epochs: int, bw):
-    """Training function of one pooled round: continue from the broadcast weights."""
+    """Training function of one pooled round: continue one partition's shard from the broadcast weights."""
 
-    def train_shard(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        (shard,) = key
-        pdf = pdf.sort_values(["ticker", "dt"], kind="stable")
-        x = _windows(pdf, spec)
-        y = pdf["label"].to_numpy(dtype=np.float32).astype(np.float64)
+    def train_shard(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts).sort_values(["ticker", "dt"], kind="stable")
         fitted, _, _ = _split_roles(pdf, spec)
+        if not fitted.any():
+            return
+        shard = int(pdf["shard"].iloc[0])
+        y = pdf["label"].to_numpy(dtype=np.float32).astype(np.float64)
         init = None if bw.value is None else np.asarray(bw.value)
         seed = stable_seed(seed_key, run_id, rnd, shard) if init is not None else stable_seed(seed_key, run_id)
-        res = fit(spec, x[fitted], y[fitted], seed, weights=init, epochs=epochs)
-        return pd.DataFrame({"shard": [shard], "n": [int(fitted.sum())], "weights": [res.weights.tolist()]})
+        res = fit(spec, _windows(pdf, spec)[fitted], y[fitted], seed, weights=init, epochs=epochs)
+        yield pd.DataFrame({"shard": [shard], "n": [int(fitted.sum())], "weights": [res.weights.tolist()]})
 
     return train_shard
 
 
+def averaged_weights(trained: DataFrame, shards: int) -> DataFrame:
+    """Average the vectors of ``trained(shard, n, weights)``, weighted by ``n``, to a single row.
+
+    ``FAN_IN`` vectors are averaged in a task, then their averages in turn, so
+    neither a task nor the driver holds the vectors of all shards.
+    """
+
+    def average(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("shard")
+        mean = np.average(np.stack(pdf["weights"].to_numpy()), axis=0, weights=pdf["n"].to_numpy())
+        return pd.DataFrame({"shard": [key[0]], "n": [pdf["n"].sum()], "weights": [mean.tolist()]})
+
+    while shards > 1:
+        trained = trained.groupBy(F.floor(F.col("shard") / FAN_IN).cast("int").alias("part")).applyInPandas(average, SHARD_WEIGHTS)
+        shards = math.ceil(shards / FAN_IN)
+    return trained
+
+
 FIXED_SPEC = ModelSpec(lookback=2, features=1, lstm_units=(1,), dense_units=(1,), dense_activations=("linear",))
 
 

@@ -62,7 +62,7 @@ def training_history(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT
 def score_run_models(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
     """Forecast every sample of every series with its stored model."""
     models, specs, bars = trained_models(spark, tables_dir, run_id, out_dir)
-    return J.score_models(J.model_samples(bars, specs), models, specs)
+    return J.score_models(bars, models, specs)
 
 
 def run_experiment(
@@ -78,7 +78,7 @@ def run_experiment(
     specs = _specs(spark, tables_dir, [run_id])
     bars = _bars(spark, tables_dir)
     models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir), tickers=[ticker])
-    scored = J.score_models(J.model_samples(bars, specs, tickers=[ticker]), models.where(F.col("ticker") == ticker), specs)
+    scored = J.score_models(bars, models.where(F.col("ticker") == ticker), specs, tickers=[ticker])
     root = f"{out}/predictions"
     P.write_predictions(spark, scored, root)
     return P.read_predictions(spark, root).where(F.col("run_id") == run_id)
@@ -94,7 +94,7 @@ def run_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     specs = _specs(spark, tables_dir, feature_set="fund")
     bars = _bars(spark, tables_dir)
     models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir), after=None, before=None)
-    scored = J.score_models(J.model_samples(bars, specs, after=None, before=None), models, specs)
+    scored = J.score_models(bars, models, specs, after=None, before=None)
     return scored.groupBy("run_id", "ticker", "split").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("ret") - F.col("prediction")) * (F.col("ret") - F.col("prediction"))).alias("mse"),
@@ -103,7 +103,7 @@ def run_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def fit_pooled(
-    spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, shards: int = 8, rounds: int = 5
+    spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, shards: int | None = None, rounds: int = 5
 ) -> DataFrame:
     """One forecaster over the samples of all series, trained by weight averaging."""
     specs = _specs(spark, tables_dir, [run_id])
