@@ -51,13 +51,13 @@ def align_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pivot_wide_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
-    """Long form of the date-by-ticker matrix; default tickers are the funds."""
+    """Long form of the date-by-ticker matrix, by date and ticker; default tickers are the funds."""
     if tickers is None:
         listed = S.universe(read_table(spark, tables_dir, "symbols"), "fund")
     else:
         listed = spark.createDataFrame([(t,) for t in tickers], "ticker string")
     r = S.trailing_returns(read_table(spark, tables_dir, "bars"))
-    return S.pivot_long(r, listed)
+    return S.pivot_long(r, listed).orderBy("dt", "ticker")
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
