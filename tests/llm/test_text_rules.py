@@ -52,7 +52,25 @@ def test_quality_rejects_junk_and_keeps_good(spark):
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(0, 8000)] + [(1, None)], "doc_id long, quality int")
     kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, labels).collect()}
     assert all(kept[k] for k in range(8000) if k % 4) and not kept[9000]
-    assert not any(kept[k] for k in range(0, 8000, 4)) or all(kept[k] for k in range(0, 8000, 4) if k % 2)
+    assert not any(kept[k] for k in range(0, 8000, 4))
+
+
+def test_few_hundred_good_labels_certify_a_cutoff(spark):
+    """Made-up texts in four languages with 300 good labels each, and one with too few."""
+    clean = " ".join(f"word{k}" for k in range(80))
+    junk = " ".join(f"word{k}$$$###" for k in range(80))
+    rows = [(k, junk if k % 4 == 0 else clean, ("de", "en", "es", None)[k // 400]) for k in range(1600)]
+    rows += [(k, junk if k % 4 == 0 else clean, "fr") for k in range(1600, 1640)]
+    labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k, *_ in rows], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(docs, labels).collect()}
+    assert kept == {k: k % 4 > 0 or k >= 1600 for k, *_ in rows}
+
+
+def test_signals_share_one_limit():
+    good, bad = [400] + [0] * 100, [0] * 50 + [9] + [0] * 50
+    found = [quality_rules.certified_cutoff(good, bad, 0.02, 0.0125, part, 5) for part in range(5)]
+    assert found == [49, 49, None, None, None]  # P(at most 1 of 400 at 2%) is 0.3%, P(at most 2) is 1.31%
 
 
 # Every identifier below is made up for the test.

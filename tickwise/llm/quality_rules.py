@@ -2,17 +2,21 @@
 
 Each document gets a few signals (shares of symbols, repeated words and so on,
 in percent; higher is worse). Labelled documents, which took no part in
-designing the signals, are the holdout. For each stratum (language) and signal,
-cutoffs are tested from lenient to strict: an exact binomial test must refute
-"more than the allowed share of good documents is rejected" before a stricter
-cutoff is tried. The error level is divided among all strata and signals, so
-the chance that any cutoff in use exceeds its limit stays below ``error``.
+designing the signals, are the holdout. For each stratum (language), an exact
+binomial test says how many good documents the cutoffs of all signals together may
+leave out before "more than the allowed share is rejected" can no longer be refuted.
+The signals share out this number in a fixed way, each cutoff using up the documents
+above it and the one it rests on. The share rejected jointly then follows the same
+distribution as for a single cutoff (a tolerance region of equivalent blocks), so the
+limit need not be divided among signals. The error level is divided among strata, so
+the chance that any stratum exceeds its limit stays below ``error``.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 
 import numpy as np
 import pandas as pd
@@ -90,16 +94,19 @@ def binomial_tail(rejected: int, n: int, limit: float) -> float:
     return min(1.0, math.exp(at) * (1 + float(np.exp(steps).sum())))
 
 
-def certified_cutoff(good: list[int], bad: list[int], limit: float, error: float) -> int | None:
+def certified_cutoff(good: list[int], bad: list[int], limit: float, error: float, part: int = 0, parts: int = 1) -> int | None:
     """The cutoff to use for one signal in one stratum, or None if none is certified.
 
     ``good`` and ``bad`` hold the number of labelled documents at each percent
     0..100. Documents above the cutoff are rejected. Of the certified cutoffs,
     the most lenient that still rejects as many bad documents as the strictest.
+    The signal is number ``part`` of ``parts`` that keep to ``limit`` together.
     """
     n, best, most = sum(good), None, 0
+    blocks = bisect_right(range(n), error, key=lambda rejected: binomial_tail(rejected, n, limit))
+    own = blocks // parts + (part < blocks % parts)
     for cutoff in range(99, -1, -1):
-        if binomial_tail(sum(good[cutoff + 1:]), n, limit) > error:
+        if sum(good[cutoff + 1:]) >= own:
             break
         if (caught := sum(bad[cutoff + 1:])) > most:
             best, most = cutoff, caught
@@ -111,28 +118,30 @@ def certify_cutoffs(labelled: DataFrame, limit: float = 0.02, error: float = 0.0
 
     At most ``limit`` of the good documents of a stratum may be rejected by
     all signals together, with probability ``1 - error`` over all strata.
-    A signal without a certified cutoff is null and rejects nothing.
+    A signal without a certified cutoff is null and rejects nothing. With few
+    labels, the signals that come first in ``SIGNALS`` get a cutoff first.
     """
-    each = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("pct")) for s in SIGNALS]))
+    each = F.explode(F.array(*[F.struct(F.lit(k).alias("signal"), F.col(s).alias("pct")) for k, s in enumerate(SIGNALS)]))
     counts = labelled.select("stratum", "good", each.alias("x")).groupBy("stratum", "x.signal", "x.pct").agg(
         F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad")
     )
-    tests = F.lit(len(SIGNALS)) * labelled.select("stratum").distinct().count()
+    least = math.log(error) / math.log1p(-limit)  # with fewer good labels, nothing can be certified
+    tests = max(1, labelled.groupBy("stratum").agg(F.count_if("good").alias("n")).where(F.col("n") >= least).count())
 
     @F.pandas_udf("int")
-    def cutoff(cells: pd.Series, level: pd.Series) -> pd.Series:
+    def cutoff(cells: pd.Series, signal: pd.Series) -> pd.Series:
         found = []
-        for own, e in zip(cells, level):
+        for own, part in zip(cells, signal):
             good, bad = [0] * 101, [0] * 101
             for c in own:
                 good[c["pct"]], bad[c["pct"]] = c["n_good"], c["n_bad"]
-            found.append(certified_cutoff(good, bad, limit / len(SIGNALS), e))
+            found.append(certified_cutoff(good, bad, limit, error / tests, part, len(SIGNALS)))
         return pd.Series(found, dtype="Int32")
 
     # at most 101 cells for a stratum and signal
     cells = counts.groupBy("stratum", "signal").agg(F.collect_list(F.struct("pct", "n_good", "n_bad")).alias("cells"))
-    chosen = cells.select("stratum", "signal", cutoff("cells", F.lit(error) / tests).alias("cutoff"))
-    return chosen.groupBy("stratum").agg(*[F.max(F.when(F.col("signal") == s, F.col("cutoff"))).alias(f"max_{s}") for s in SIGNALS])
+    chosen = cells.select("stratum", "signal", cutoff("cells", "signal").alias("cutoff"))
+    return chosen.groupBy("stratum").agg(*[F.max(F.when(F.col("signal") == k, F.col("cutoff"))).alias(f"max_{s}") for k, s in enumerate(SIGNALS)])
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, limit: float = 0.02, error: float = 0.05) -> DataFrame:
