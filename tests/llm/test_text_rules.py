@@ -100,6 +100,15 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert found_text("meet me at noon. one two three at the dot, at home")[1] == []
 
 
+def test_disguised_identifier_is_whole_beside_its_open_part():
+    for text, part, whole in (
+        ("see jоhn@site.org", ("email", "hn@site.org"), ("email", "jоhn@site.org")),
+        ("call +44 20 7946 zero nine five eight now", ("phone", "+44 20 7946"), ("phone", "+44 20 7946 zero nine five eight")),
+    ):
+        assert found_text(text) == ([part], [whole])
+    assert found_text("é: jo@site.org, not ann [at] site.org") == ([("email", "jo@site.org")], [("email", "ann [at] site.org")])
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a" * 200_000 + "@b.c", "x")], "doc_id long, text string, spans string")
     found = {r.doc_id: (r.n_email, r.spans) for r in personal_data.find_personal_data(docs).collect()}

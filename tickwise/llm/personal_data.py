@@ -126,21 +126,20 @@ def plain_form(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised(text: str, open_spans: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Spans in ``text`` of identifiers that only show once it is rewritten; none overlaps an open one."""
+    """Spans in ``text`` of identifiers that only show once it is rewritten; none lies within an open one of its kind."""
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     seen = text if text.isascii() else text.translate(LOOKALIKES)
     if seen == text and not HINT.search(text):
         return found
     plain, at, source = plain_form(seen)
-    taken = sorted(s for spans in open_spans.values() for s in spans)
-    starts = [a for a, _ in taken]
     for kind, spans in identifiers(plain).items():
+        taken = open_spans[kind]
         for a, b in spans:
             i, j = bisect_right(at, a) - 1, bisect_right(at, b - 1) - 1
             start = source[i] + a - at[i]
             end = source[j] + b - at[j] if at[j + 1] - at[j] == source[j + 1] - source[j] else source[j + 1]
-            k = bisect_right(starts, end - 1) - 1
-            if k < 0 or max(e for _, e in taken[max(0, k - 3):k + 1]) <= start:
+            k = bisect_right(taken, start, key=lambda span: span[0]) - 1
+            if k < 0 or taken[k][1] < end:
                 found[kind].append((start, end))
     return found
 
