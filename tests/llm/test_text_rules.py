@@ -109,6 +109,22 @@ def test_disguised_identifier_is_whole_beside_its_open_part():
     assert found_text("é: jo@site.org, not ann [at] site.org") == ([("email", "jo@site.org")], [("email", "ann [at] site.org")])
 
 
+def test_forms_of_disguise_may_mix():
+    for kind, whole in (
+        ("email", "jo@site dot org"),
+        ("email", "jo (at) site dot org"),
+        ("email", "jo at site [dot] co.uk"),
+        ("email", "jo dot b at site dot org"),
+        ("phone", "+1 415 555 zero one 99"),
+        ("phone", "+one 415 555 01 nine 9"),
+        ("phone", "plus 1 415 555 0199"),
+        ("ip", "10 dot 0 dot zero dot 7"),
+    ):
+        assert (kind, whole) in found_text(f"now {whole}, ok")[1], whole
+    for text in ("look at site.org", "one at 5 dot, two", "+1 415 555 0199 one of us", "two plus 2 is 4"):
+        assert found_text(text)[1] == [], text
+
+
 def test_personal_data_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a" * 200_000 + "@b.c", "x")], "doc_id long, text string, spans string")
     found = {r.doc_id: (r.n_email, r.spans) for r in personal_data.find_personal_data(docs).collect()}

@@ -38,14 +38,29 @@ LOOKALIKES = str.maketrans("аеорсухіАВЕКМНОРСТХαορν＠．
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 SIGNS = {"at": "@", "dot": ".", "plus": "+"}
 
-#: Bracketed signs count anywhere; bare ones only within an address, bare digit words only in a row of them.
+#: Bracketed signs count anywhere, bare ones only within an address. Each sign of an address may be plain, bracketed
+#: or bare, but a bare "at" needs a disguised dot after it: "look at site.org" is no address.
 BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot)\s{0,3}[\])}>]\s{0,3}", re.I)
-BARE_ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}( at )[\w-]{1,63}(?: dot [\w-]{1,63}){1,4}(?!\w)", re.I)
 BARE_SIGN = re.compile(r" (at|dot) ", re.I)
+AT, DOT = (rf"(?:\s{{0,3}}[\[({{<]\s{{0,3}}{sign}\s{{0,3}}[\])}}>]\s{{0,3}}" for sign in ("at", "dot"))
+AT, DOT, PART = AT + "|@)", DOT + "| dot )", r"[\w-]{1,63}"
+ADDRESS = re.compile(
+    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{DOT}[\w.%+-]{{1,64}}+){{0,3}}"
+    rf"(?:{AT}{PART}(?:\.|{DOT})| at {PART}(?:\.{PART}){{0,3}}{DOT}){PART}(?:(?:\.|{DOT}){PART}){{0,3}}(?!\w)",
+    re.I,
+)
+
+#: Number words count in a row of four, in a row of two beside a digit or plus sign, and between digits.
+DIGIT_WORD = "(?:" + "|".join(DIGITS) + ")"
 NUMBER_WORD = "(?:plus|dot|" + "|".join(DIGITS) + ")"
-SPELLED = re.compile(rf"(?<!\w){NUMBER_WORD}(?:[ -]{NUMBER_WORD}){{3,}}(?!\w)", re.I)
+SPELLED = re.compile(rf"(?<!\w){NUMBER_WORD}(?:[ -]{NUMBER_WORD})*+(?!\w)", re.I)
 NAMED = re.compile(NUMBER_WORD, re.I)
-HINT = re.compile(r"[\[({<]\s{0,3}(?:at|dot)\s{0,3}[\])}>]| dot |(?:" + "|".join(DIGITS) + ")[ -](?:dot|" + "|".join(DIGITS) + ")", re.I)
+AFTER_DIGIT, BEFORE_DIGIT = re.compile(r"[0-9+][ -]?$"), re.compile("[ -][0-9]")
+HINT = re.compile(
+    rf"[\[({{<]\s{{0,3}}(?:at|dot)\s{{0,3}}[\])}}>]| dot |{DIGIT_WORD}[ -](?:dot|{DIGIT_WORD})"
+    rf"|[0-9+][ -]?{DIGIT_WORD}[ -][0-9]|plus[ -](?:[0-9]|{DIGIT_WORD})",
+    re.I,
+)
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -87,13 +102,19 @@ def identifiers(text: str) -> dict[str, list[Span]]:
 def disguises(text: str) -> list[tuple[int, int, str]]:
     """Non-overlapping ``(start, end, plain)``: stretches of ``text`` that stand for other characters."""
     found = [(*m.span(), SIGNS[m[1].lower()]) for m in BRACKETED.finditer(text)]
-    for m in BARE_ADDRESS.finditer(text):
-        found += [(s.start(), s.end(), SIGNS[s[1].lower()]) for s in BARE_SIGN.finditer(text, m.start(1), m.end())]
+    for m in ADDRESS.finditer(text):
+        found += [(s.start(), s.end(), SIGNS[s[1].lower()]) for s in BARE_SIGN.finditer(text, *m.span())]
     for m in SPELLED.finditer(text):
-        last = m.start()
-        for w in NAMED.finditer(text, *m.span()):
-            found.append((last, w.end(), (DIGITS | SIGNS)[w[0].lower()]))
-            last = w.end()
+        words = list(NAMED.finditer(text, *m.span()))
+        after, before = AFTER_DIGIT.search(text[max(0, m.start() - 2):m.start()]), BEFORE_DIGIT.match(text, m.end())
+        named = [w[0].lower() for w in words]
+        if not (len(words) > 3 or (after or before) and len(words) > 1 or before and (after or named == ["plus"])):
+            continue
+        last = m.start() - (named[0] == "dot" and text[m.start() - 1:m.start()] in (" ", "-") and after is not None)
+        for w, name in zip(words, named):
+            end = w.end() + (w is words[-1] and name in ("dot", "plus") and before is not None)
+            found.append((last, end, (DIGITS | SIGNS)[name]))
+            last = end
     found.sort()
     kept, end = [], 0
     for a, b, plain in found:
