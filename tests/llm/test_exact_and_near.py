@@ -86,6 +86,17 @@ def test_large_group_of_near_copies_keeps_every_link(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_rows_without_id_keep_their_groups_linked(spark):
+    base = [f"w{k}" for k in range(60)]
+    copy, near, other = " ".join(base), " ".join([*base[:-1], "x"]), " ".join(base[::-1])
+    docs = spark.createDataFrame([(None, copy), (4, copy), (7, copy), (5, near), (None, near), (None, other), (None, other), (None, None)], "doc_id long, text string")
+    found = [(r.doc_id, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs).collect()]
+    linked = [x for x in found if x[1] == 4]
+    assert sorted(linked, key=str) == [(4, 4, True), (5, 4, False), (7, 4, False), (None, 4, False), (None, 4, False)]
+    rest = [x for x in found if x[1] != 4]
+    assert all(i is None and c > 7 for i, c, _ in rest) and len({c for _, c, _ in rest}) == 2 and sum(k for *_, k in rest) == 2
+
+
 def test_chain_of_links_is_one_component(spark):
     edges = [(k, k + 1) for k in range(40)] + [(90, 77)]
     found = {r.id: r.root for r in near_dedup.components(spark.createDataFrame(edges, "a long, b long")).collect()}

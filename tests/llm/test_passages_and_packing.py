@@ -42,6 +42,14 @@ def passage_texts():
     return [*shared, "a" * 900, noise(250) * 2, None, "", "x", long, long, edge[:-1]]
 
 
+def test_passages_shared_with_rows_without_id_go(spark):
+    texts = passage_texts()
+    rows = [(None if k % 3 == 0 else k, t) for k, t in enumerate(texts)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None if k % 3 == 0 else k, *x) for k, x in brute_removal(dict(enumerate(texts))).items()]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)) for r in found)
+
+
 def test_repeated_passages_match_every_window(spark):
     texts = passage_texts()
     docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], SCHEMA)

@@ -34,6 +34,30 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, unique: bool = False) -> tuple[DataFrame, int]:
+    """``docs`` with a ``row_key`` that is never null, and the largest ``doc_id`` there is.
+
+    The key is the ``doc_id``. Rows without one, and with ``unique`` also all rows
+    that share one, are stored with unused numbers above the largest instead.
+    """
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    own, columns = F.col("doc_id").isNotNull(), docs.columns
+    last, missing = docs.agg(F.coalesce(F.max("doc_id"), F.lit(-1)), F.count_if(~own)).first()
+    if unique:
+        shared = staged(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("_shared")), "shared_ids")
+        if not shared.isEmpty():
+            docs, own, missing = docs.join(shared, "doc_id", "left"), own & F.col("_shared").isNull(), True
+    keyed = docs.where(own).select(*columns, F.col("doc_id").alias("row_key"))
+    if not missing:
+        return keyed, last
+    others = staged(docs.where(~own).select(*columns, F.monotonically_increasing_id().alias("_at")), "row_keys")
+    part = F.shiftright("_at", 33).alias("_part")  # the upper bits number the partitions, the lower ones their rows
+    sizes = others.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_start"))
+    number = F.lit(last + 1) + F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return keyed.union(others.withColumn("_part", part).join(F.broadcast(starts), "_part").select(*columns, number.alias("row_key"))), last
+
+
 def unit_hash(*cols: Column | str, seed: int = 0) -> Column:
     """A reproducible number in [0, 1) drawn from the values of ``cols``."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols]), 11)

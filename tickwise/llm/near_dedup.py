@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import read_corpus, staged
+from tickwise.llm.common import read_corpus, staged, with_row_keys
 
 #: A pair of similarity 0.8 shares at least one of 40 bands of 6 minima with probability 0.999995.
 BANDS, ROWS = 40, 6
@@ -265,11 +265,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns per row ``doc_id, n_shingles, component_id`` (the smallest id that
     links lead to, or its own) and ``kept`` (it is that id). Texts without words,
-    null ones included, are linked with nothing. Rows that repeat an id should
+    null ones included, are linked with nothing. Rows without an id take part with
+    unused numbers above all ids, which only name groups that have no id. Rows that repeat an id should
     be removed first: one of them represents the id. Other columns are ignored;
     an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    keyed, last = with_row_keys(docs.select("doc_id", "text"))
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
     sketches = staged(texts.mapInPandas(sketch_texts(words), SKETCH), "near_sketches")
     first = F.min(F.struct("doc_id", "n_shingles", "bands", "low")).alias("c")
     classes = staged(sketches.where("n_shingles > 0").groupBy("set_key").agg(first).select("set_key", "c.*"), "near_classes")
@@ -283,7 +285,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = relabelled(relabelled(found, "component_id", roots), "component_id", merged)
     component = F.coalesce("component_id", "doc_id")
     return sketches.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        F.when(F.col("doc_id") <= last, F.col("doc_id")).alias("doc_id"),
+        "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"),
     )
 
 

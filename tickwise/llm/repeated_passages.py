@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import read_corpus, staged
+from tickwise.llm.common import read_corpus, staged, with_row_keys
 
 #: Bytes that must repeat to be removed, and of the anchor that equal windows share.
 LEAST, GRAM = 200, 64
@@ -228,10 +228,11 @@ def remove_repeats(docs: DataFrame, most_segments: int = MOST_SEGMENTS) -> DataF
 
     Returns per row ``doc_id, n_bytes, n_removed, n_spans`` (removed runs),
     ``kept_sha256`` and ``kept``, the remaining bytes (which may start or end
-    within a character). Null texts are empty. Ids must be unique. Other columns
-    are ignored; an empty table gives no rows.
+    within a character). Null texts are empty. Ids must be unique or null. Other
+    columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    keyed, last = with_row_keys(docs.select("doc_id", "text"))
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
     cut = staged(texts.mapInPandas(cut_texts, SEGMENTS), "repeats_segments")
     shared = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("body") == F.max("body")).alias("same")).where("n > 1")
     repeated = staged(cut.join(shared.select("anchor", "same"), "anchor"), "repeats_shared")
@@ -253,7 +254,8 @@ def remove_repeats(docs: DataFrame, most_segments: int = MOST_SEGMENTS) -> DataF
     found = F.collect_list(F.struct(F.col("start").alias("a"), (F.col("stop") + LEAST - 1).alias("b"))).alias("found")
     covered = whole.union(copies).union(partly).groupBy("doc_id").agg(found)  # as long as the text
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return texts.join(covered, "doc_id", "left").select("doc_id", "text", "found").mapInPandas(remove_runs, result)
+    own_id = F.when(F.col("doc_id") <= last, F.col("doc_id")).alias("doc_id")
+    return texts.join(covered, "doc_id", "left").select(own_id, "text", "found").mapInPandas(remove_runs, result)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
