@@ -42,6 +42,21 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
+def test_documents_too_long_for_the_target_are_passed_over(spark):
+    """Six documents hold most words of their source; its target is met although one of them does not fit."""
+    sizes = {k: 300_000 if k % 1024 == 7 else 20 + k % 9 for k in range(6000)}
+    rows = [(k, "w " * n, "b") for k, n in sizes.items()] + [(9000 + k, "w " * 5000, "c") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
+    for seed in range(3):
+        found = mixing.mix_sources(docs, weights=(1, 9), seed=seed).collect()
+        for own in ([r for r in found if r.doc_id < 9000], [r for r in found if r.doc_id >= 9000]):
+            least = min(r.copies for r in own)
+            unused = [r.size for r in own if r.copies == least]
+            short = own[0].target - sum(r.taken for r in own)
+            assert -1 <= short < min(unused)
+            assert all(len(r.shards) == r.copies for r in own)
+
+
 def test_target_limit_is_reshared(spark):
     sized = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 500), (None, 0)], "source string, size long")
     found = {r.source: r.target for r in mixing.source_targets(sized, (1, 2, 3), 3).collect()}

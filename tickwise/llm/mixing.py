@@ -2,8 +2,8 @@
 
 Each source is divided into blocks of documents by a hash. A source that the
 mix needs more than once gives all its blocks several times; for the rest, it
-gives blocks in a permuted order, and picks documents from the last one, until
-its target is met. The blocks drawn are then shared out among output shards by
+gives blocks in a permuted order until one does not fit. From there on it picks
+the documents that still fit, block after block, until its target is met. The blocks drawn are then shared out among output shards by
 a splitting tree: at each node, the number that each source sends to one half
 is drawn from the multivariate hypergeometric distribution, so every shard is a
 fair sample of the whole mix and every drawn block is used exactly once.
@@ -41,7 +41,7 @@ aggregate(
 ).drawn
 """
 
-#: Picks documents in a hashed order while they fit into ``room``.
+#: Picks the documents that fit into ``room``, in a hashed order; also returns the room left.
 FILL_ROOM = """
 aggregate(
   array_sort(docs),
@@ -49,7 +49,7 @@ aggregate(
   (s, d) -> if(d.size <= s.room,
     named_struct('room', s.room - d.size, 'picked', concat(s.picked, array(d.doc_id))),
     s)
-).picked
+)
 """
 
 
@@ -86,11 +86,36 @@ def last_blocks(blocks: DataFrame, seed: int) -> DataFrame:
     order = Window.partitionBy("rank").orderBy(unit_hash("rank", "block", seed=seed), "block")
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     room = F.col("part") - before
-    return blocks.withColumn("extra", (room >= F.col("size")) & (F.col("part") > 0)).withColumn(
+    return blocks.withColumn("place", F.row_number().over(order)).withColumn("extra", (room >= F.col("size")) & (F.col("part") > 0)).withColumn(
         "room", F.when((room > 0) & (room < F.col("size")), room)
     )
 
 
+def pick_documents(placed: DataFrame, blocks: DataFrame, seed: int) -> DataFrame:
+    """Fill the ``room`` that whole ``blocks`` leave: rows ``(rank, block, picked)``.
+
+    Each round picks from all blocks up to the next that does not fit as a whole, and
+    hands on what room is left. Documents larger than that are out of the question from
+    then on, so few rounds are needed. In the end no document left out would fit.
+    """
+    entry = F.struct(unit_hash("doc_id", seed=seed + 1).alias("at"), "doc_id", "size")
+    own = ["rank", "block", "place"]
+    state = blocks.where("room IS NOT NULL").select("rank", (F.col("place") - 1).alias("after"), F.col("room").alias("left"))
+    later = placed.join(blocks.select(*own), ["rank", "block"]).join(F.broadcast(state), "rank").where(F.col("place") > F.col("after"))
+    docs = staged(later.groupBy(*own, "doc_id").agg(F.sum("size").alias("size")).where("size > 0"), "mixing_rest")
+    before = F.coalesce(F.sum("size").over(Window.partitionBy("rank").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    picked = None
+    while True:
+        open_docs = docs.join(F.broadcast(state), "rank").where("place > after AND size <= left")
+        entered = open_docs.groupBy(*own, "left").agg(F.sum("size").alias("size")).withColumn("room", F.col("left") - before).where("room > 0")
+        filled = open_docs.drop("left").join(entered.select(*own, "room"), own).groupBy(*own, "room").agg(F.collect_list(entry).alias("docs"))
+        found = staged(filled.select(*own, F.expr(FILL_ROOM).alias("f")).select(*own, "f.room", "f.picked"), "mixing_picked")
+        picked = found if picked is None else picked.union(found)
+        state = found.groupBy("rank").agg(F.max(F.struct("place", "room")).alias("s")).select("rank", F.col("s.place").alias("after"), F.col("s.room").alias("left")).where("left > 0")
+        if state.isEmpty():
+            return picked.select("rank", "block", "picked").where(F.size("picked") > 0)
+
+
 def shard_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Share ``quotas(rank, blocks)`` out among ``shards``: rows ``(rank, shard, blocks)``, exact in total."""
     split = SPLIT_NODE.format(seed=seed, full=float(1 << 53))
@@ -126,12 +151,9 @@ def mix_sources(
     placed = sized.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))).drop("source").withColumn("block", block)
     blocks = staged(last_blocks(placed.groupBy("rank", "block", "whole", "part").agg(F.sum("size").alias("size")), seed), "mixing_blocks")
 
-    in_last = placed.join(blocks.where("room IS NOT NULL").select("rank", "block", "room"), ["rank", "block"])
-    one = in_last.groupBy("rank", "block", "room", "doc_id").agg(F.sum("size").alias("size")).where("size > 0")
-    entry = F.struct(unit_hash("doc_id", seed=seed + 1).alias("at"), "doc_id", "size")
-    picked = one.groupBy("rank", "block", "room").agg(F.collect_list(entry).alias("docs")).select("rank", "block", F.expr(FILL_ROOM).alias("picked"))
-
-    passes = F.col("whole") + (F.col("extra") | F.col("room").isNotNull()).cast("int")
+    picked = staged(pick_documents(placed, blocks, seed), "mixing_chosen")
+    blocks = blocks.join(picked, ["rank", "block"], "left")
+    passes = F.col("whole") + (F.col("extra") | F.col("picked").isNotNull()).cast("int")
     draws = blocks.where(passes > 0).select("rank", "block", F.explode(F.sequence(F.lit(1), passes)).alias("pass"))
     place = F.row_number().over(Window.partitionBy("rank").orderBy(unit_hash("rank", "block", "pass", seed=seed + 2), "block", "pass"))
     quotas = shard_quotas(draws.groupBy("rank").agg(F.count(F.lit(1)).alias("blocks")), max(1, ceil(words / shard_words)), seed)
@@ -140,7 +162,7 @@ def mix_sources(
     dealt = draws.withColumn("place", place).join(slots, ["rank", "place"]).groupBy("rank", "block").agg(
         F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("dealt")  # at most most_repeats entries
     )
-    plan = staged(blocks.select("rank", "block", "extra").join(picked, ["rank", "block"], "left").join(dealt, ["rank", "block"], "left"), "mixing_plan")
+    plan = staged(blocks.select("rank", "block", "extra", "picked").join(dealt, ["rank", "block"], "left"), "mixing_plan")
 
     chosen = F.coalesce(F.array_contains("picked", F.col("doc_id")), F.lit(False))
     copies = F.col("whole") + F.col("extra").cast("int") + chosen.cast("int")
