@@ -84,3 +84,17 @@ def number_within(df: DataFrame, groups: list[str], order: list[str], name: str,
         .withColumn(name, (F.col("_start") + F.col("_place")).cast("long"))
         .drop("_portion", "_place", "_start")
     )
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, most: int = 256) -> DataFrame:
+    """Inner join of ``rows`` with the one row of ``groups`` that has their ``keys``, whatever the size of a group.
+
+    ``size`` counts the rows of each group. Groups that hold over one in ``most``
+    of all rows, of which there are fewer than ``most``, are broadcast; only the rows of
+    the others are shuffled by key. ``groups`` is read several times and should
+    be a stored table.
+    """
+    total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    heavy = groups.where(F.col(size) > total / most)
+    rest = rows.join(F.broadcast(heavy.select(*keys)), keys, "left_anti").join(groups.where(F.col(size) <= total / most), keys)
+    return rows.join(F.broadcast(heavy), keys).unionByName(rest)
