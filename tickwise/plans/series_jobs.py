@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import series as S
-from tickwise.sources.tables import materialize, read_table, shared_dir, work_dir
+from tickwise.sources.published import publish_tables, read_published
+from tickwise.sources.tables import read_table, shared_dir, work_dir
+
 
 def trailing_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.trailing_returns(read_table(spark, tables_dir, "bars"))
@@ -71,9 +74,10 @@ def feature_vectors(spark: SparkSession, tables_dir: str, tickers: Sequence[str]
 
 
 def build_return_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write member_trailing, fund_trailing and fund_forward under ``out_dir``.
+    """Publish member_trailing, fund_trailing and fund_forward together under ``out_dir``.
 
-    Each table replaces its previous version. Kinds come from the symbol list
+    The three tables replace their previous versions in one step: readers that use
+    ``read_published`` see all old or all new ones. Kinds come from the symbol list
     (trimmed tickers); bars of unlisted tickers are ignored. The returns are
     computed in one window pass over the cleaned, kind-tagged bars, which is
     persisted once and feeds all three writes.
@@ -86,17 +90,11 @@ def build_return_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
     tagged = S.with_returns(bars.join(kinds, "ticker", "inner")).select("ticker", "dt", "kind", "trail", "fwd")
     shared_dir(spark)
     tagged = tagged.checkpoint(eager=True)
-    parts = {
-        "member_trailing": tagged.where(F.col("kind") == "member").select("dt", "ticker", F.col("trail").alias("ret")),
-        "fund_trailing": tagged.where(F.col("kind") == "fund").select("dt", "ticker", F.col("trail").alias("ret")),
-        "fund_forward": tagged.where(F.col("kind") == "fund").select("dt", "ticker", F.col("fwd").alias("ret")),
-    }
-    result = None
-    for name, df in parts.items():
-        materialize(df, f"{out}/{name}", mode="overwrite")
-        back = spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("table"), "ticker", "dt", "ret")
-        result = back if result is None else result.unionByName(back)
-    return result
+    parts = {"member_trailing": ("member", "trail"), "fund_trailing": ("fund", "trail"), "fund_forward": ("fund", "fwd")}
+    tables = {name: tagged.where(F.col("kind") == kind).select("dt", "ticker", F.col(ret).alias("ret")) for name, (kind, ret) in parts.items()}
+    publish_tables(spark, tables, out)
+    back = [df.select(F.lit(name).alias("table"), "ticker", "dt", "ret") for name, df in read_published(spark, out, list(parts)).items()]
+    return reduce(DataFrame.unionByName, back)
 
 
 # DuckDB statements (tables as views under their names) stating what the
