@@ -1,4 +1,4 @@
-"""Physical plans: no Python outside the model jobs, partitioned windows, pruned scans."""
+"""Physical plans: no Python workers, partitioned windows, pruned scans."""
 
 import re
 
@@ -24,8 +24,7 @@ def plan_of(df) -> str:
 def test_plan_shape(spark, name):
     job, _ = CASES[name]
     plan = plan_of(job(spark, data_dir("sf0.01")))
-    if name != "predict_fixed_weights":
-        assert not any(node in plan for node in PYTHON_NODES), name
+    assert not any(node in plan for node in PYTHON_NODES), name
     unpartitioned = re.findall(UNPARTITIONED, plan)
     if name not in GLOBAL_RANK_OK:
         assert not unpartitioned, unpartitioned
@@ -49,13 +48,6 @@ def test_scans_read_only_needed_columns(spark):
     assert schema and all("open" not in r and "adj_close" not in r for r in schema)
 
 
-def test_fixed_weight_scoring_is_batched(spark):
-    from tickwise.plans import model_jobs as J
-
-    plan = plan_of(J.predict_fixed_weights(spark, data_dir("sf0.01")))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
-
-
 def test_returns_shuffle_the_bars_once(spark):
     from tickwise.plans import series_jobs as S
 

@@ -1,123 +1,34 @@
-"""Model jobs over a folder of tables: fit, score, experiments and sweeps."""
+"""Forecasting jobs over a folder of tables: linear runs, a yearly refitted backtest and fixed-weight scoring."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.models import jobs as J
+from tickwise.operators import forecast as L
 from tickwise.operators import samples as M
 from tickwise.operators import series as S
 from tickwise.sources import predictions_store as P
-from tickwise.sources.tables import read_table, shared_dir, work_dir
+from tickwise.sources import quotes as Q
+from tickwise.sources.tables import read_table, work_dir
 
-#: Default configurations of the single-run jobs: one LSTM layer of two units
-#: over two steps, and the deepest stacked configuration.
-DEFAULT_RUN = "r03"
-DEFAULT_STACKED_RUN = "r02_03"
-FUND = "qzvf"
 
-
-def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bars")
-
-
-def _specs(spark: SparkSession, tables_dir: str, run_ids=None, feature_set=None):
-    return J.single_specs(read_table(spark, tables_dir, "run_specs"), run_ids, feature_set)
-
-
-def _models_root(spark: SparkSession, out_dir: str | None) -> str:
-    """Where models are stored: one place for all jobs unless a folder is given."""
-    return f"{out_dir or shared_dir(spark) + '/tickwise'}/models"
-
-
-def trained_models(spark: SparkSession, tables_dir: str, run_id: str, out_dir: str | None = None, single_layer: bool = False):
-    """Fit ``run_id`` on every series and store the models; returns (models, specs, bars)."""
-    specs = _specs(spark, tables_dir, [run_id])
-    if single_layer and len(specs[run_id].lstm_units) != 1:
-        raise ValueError(f"run {run_id} has {len(specs[run_id].lstm_units)} LSTM layers; expected one")
-    bars = _bars(spark, tables_dir)
-    models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir))
-    return models, specs, bars
-
-
-def fit_per_series(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
-    """One single-layer forecaster per series, trained with MSE and Adam."""
-    models, _, _ = trained_models(spark, tables_dir, run_id, out_dir, single_layer=True)
-    return models.select("run_id", "ticker", "n_fitted", "n_weights", "weights", "final_loss")
-
-
-def fit_stacked(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_STACKED_RUN, out_dir: str | None = None) -> DataFrame:
-    """Stacked forecasters with dropout and a dense head, one per series."""
-    models, _, _ = trained_models(spark, tables_dir, run_id, out_dir)
-    return models.select("run_id", "ticker", "n_fitted", "n_weights", "weights", "final_loss", "val_loss")
-
-
-def training_history(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
-    """Per-epoch loss, validation loss and accuracy of every fitted model."""
-    models, _, _ = trained_models(spark, tables_dir, run_id, out_dir)
-    return J.history_rows(models)
-
-
-def score_run_models(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, out_dir: str | None = None) -> DataFrame:
-    """Forecast every sample of every series with its stored model."""
-    models, specs, bars = trained_models(spark, tables_dir, run_id, out_dir)
-    return J.score_models(bars, models, specs)
-
-
-def run_experiment(
-    spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, ticker: str = FUND, out_dir: str | None = None
-) -> DataFrame:
-    """One configuration end to end on one series: bars to stored predictions.
-
-    A run name registered twice is refused before any training. Predictions
-    of every sample (train and test) are written to the prediction store and
-    returned as read back.
-    """
-    out = out_dir or work_dir(spark, "experiment")
-    specs = _specs(spark, tables_dir, [run_id])
-    bars = _bars(spark, tables_dir)
-    models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir), tickers=[ticker])
-    scored = J.score_models(bars, models.where(F.col("ticker") == ticker), specs, tickers=[ticker])
-    root = f"{out}/predictions"
-    P.write_predictions(spark, scored, root)
+def linear_experiment(spark: SparkSession, tables_dir: str, run_id: str = "linear_t05", steps: int = 5, fraction: float = 0.67, out_dir: str | None = None) -> DataFrame:
+    """Fit a linear forecaster to each series, store its forecasts as a run and return them as read back."""
+    root = f"{out_dir or work_dir(spark, 'experiment')}/predictions"
+    P.write_predictions(spark, L.linear_run(read_table(spark, tables_dir, "bars"), run_id, steps, fraction), root)
     return P.read_predictions(spark, root).where(F.col("run_id") == run_id)
 
 
-def run_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every fund-feature configuration on every series, compared by error.
-
-    Runs registered twice are skipped. Each run's models are stored as it
-    finishes, so calling again after a stop trains only the runs still missing.
-    Samples use no date limits.
-    """
-    specs = _specs(spark, tables_dir, feature_set="fund")
-    bars = _bars(spark, tables_dir)
-    models = J.fit_and_store(spark, bars, specs, _models_root(spark, out_dir), after=None, before=None)
-    scored = J.score_models(bars, models, specs, after=None, before=None)
-    return scored.groupBy("run_id", "ticker", "split").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("ret") - F.col("prediction")) * (F.col("ret") - F.col("prediction"))).alias("mse"),
-        F.avg(F.col("ret") * F.col("ret")).alias("zero_mse"),
-    )
-
-
-def fit_pooled(
-    spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN, shards: int | None = None, rounds: int = 5
-) -> DataFrame:
-    """One forecaster over the samples of all series, trained by weight averaging."""
-    specs = _specs(spark, tables_dir, [run_id])
-    samples = J.model_samples(_bars(spark, tables_dir), specs)
-    return J.fit_pooled(spark, samples, specs[run_id], run_id, shards, rounds)
+def trading_backtest(spark: SparkSession, tables_dir: str, steps: int = 5) -> DataFrame:
+    """Yearly earnings of trading each landed series on a linear forecast that only knows earlier years."""
+    return L.trading_backtest(Q.latest_quote_bars(read_table(spark, tables_dir, "quote_lines")), steps)
 
 
 def predict_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every two-step window with the known one-unit model (float64)."""
-    rows = S.with_returns(S.clean_bars(_bars(spark, tables_dir)), trailing="trail", forward=None)
-    h = M.with_history(rows, 2)
-    ok = F.forall(F.col("hist"), lambda v: v.isNotNull())
-    windows = h.where(ok).select("ticker", "dt", F.col("hist").alias("x"))
-    return J.score_fixed(windows, J.fixed_weights())
+    """Score every window of two returns with the one-unit model of known weights."""
+    rows = M.with_history(S.with_returns(S.clean_bars(read_table(spark, tables_dir, "bars")), forward=None), 2)
+    return rows.where(M.complete(F.col("hist"), 2, 2)).select("ticker", "dt", L.recurrent_forecast(F.col("hist")).alias("prediction"))
 
 
 # DuckDB statement: the known one-unit model unrolled over two steps.
