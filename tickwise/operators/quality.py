@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.returns import trimmed
@@ -88,3 +90,36 @@ def symbol_coverage(bars: DataFrame, symbols: DataFrame) -> DataFrame:
         "ticker", "kind", F.coalesce(F.col("n_bars"), F.lit(0)).cast("bigint").alias("n_bars"),
         "first_dt", "last_dt", status.alias("status"), F.coalesce(F.col("padded"), F.lit(False)).alias("padded"),
     )
+
+
+def reconcile_bars(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per ticker, how the stored bars differ from the newest downloads.
+
+    Identical stored rows count once. Dates that still have several different
+    rows are conflicts and are compared with nothing. ``n_new`` counts landed days
+    after the ticker's last stored one. NULL differs from any number.
+    """
+    values = F.struct(*BAR_VALUES)
+    kept = stored.groupBy("ticker", "dt").agg(F.min(values).alias("s"), (~F.min(values).eqNullSafe(F.max(values))).alias("conflict"))
+    both = kept.join(landed.select("ticker", "dt", values.alias("l")), ["ticker", "dt"], "full_outer")
+    both = both.withColumn("last_stored", F.max(F.when(F.col("s").isNotNull(), F.col("dt"))).over(Window.partitionBy("ticker")))
+    compared = ~F.coalesce("conflict", F.lit(False))
+    in_both = compared & F.col("s").isNotNull() & F.col("l").isNotNull()
+    only_landed = F.col("s").isNull()
+
+    def differs(*names: str) -> Column:
+        return in_both & ~reduce(Column.__and__, [F.col(f"s.{n}").eqNullSafe(F.col(f"l.{n}")) for n in names])
+
+    price = differs("open", "high", "low", "close")
+    return both.groupBy("ticker").agg(
+        F.count_if("conflict").alias("n_conflicts"),
+        F.count_if(in_both).alias("n_both"),
+        F.count_if(compared & F.col("l").isNull()).alias("n_only_stored"),
+        F.count_if(only_landed).alias("n_only_landed"),
+        F.count_if(only_landed & (F.col("last_stored").isNull() | (F.col("dt") > F.col("last_stored")))).alias("n_new"),
+        F.count_if(price).alias("n_price_diff"),
+        F.count_if(differs("volume")).alias("n_volume_diff"),
+        F.count_if(differs("adj_close")).alias("n_adj_diff"),
+        F.min(F.when(price, F.col("dt"))).alias("first_diff"),
+        F.max(F.when(price, F.col("dt"))).alias("last_diff"),
+    )

@@ -239,3 +239,24 @@ def feature_vectors(returns: DataFrame, layout: DataFrame, value: str = "ret") -
 
     rest = nulls(F.col("width") - 1 - F.element_at("cells", -1)["pos"])
     return days.select("dt", F.concat(F.flatten(F.transform("cells", with_gap)), rest).alias("features"))
+
+
+def lead_correlations(bars: DataFrame, members: DataFrame, fund: str) -> DataFrame:
+    """How each member's daily return goes with the fund's return of the same and of the next day.
+
+    ``members(ticker)`` each get a row. Days count where the member has a return
+    and the fund has both of its own. A correlation is NULL for fewer than two days
+    or when either side never varies.
+    """
+    returns = with_returns(clean_bars(bars)).select("ticker", "dt", "trail", "fwd")
+    target = returns.where((F.col("ticker") == fund) & F.col("trail").isNotNull() & F.col("fwd").isNotNull())
+    days = returns.where("trail IS NOT NULL").select("ticker", "dt", "trail").join(
+        target.select("dt", F.col("trail").alias("same"), F.col("fwd").alias("next")), "dt"
+    )
+
+    def correlation(other: str) -> Column:
+        varies = (F.min("trail") < F.max("trail")) & (F.min(other) < F.max(other))
+        return F.when(varies, F.corr("trail", other))
+
+    found = days.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_days"), correlation("same").alias("same_day"), correlation("next").alias("next_day"))
+    return members.join(found, "ticker", "left").select("ticker", F.coalesce("n_days", F.lit(0)).alias("n_days"), "same_day", "next_day")

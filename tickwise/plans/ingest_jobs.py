@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.series import universe
 from tickwise.schemas import BAR_VALUES
 from tickwise.sources import bar_table as B
 from tickwise.sources import bars_csv as C
 from tickwise.sources import predictions_store as P
 from tickwise.sources import quotes as Q
+from tickwise.sources.published import publish_tables, read_published
 from tickwise.sources.tables import read_table, work_dir
 
 
@@ -41,6 +43,18 @@ def adj_close_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.adj_close_revisions(_lines(spark, tables_dir))
 
 
+def bar_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every version of each landed bar with the time it was current, and return the table read back."""
+    out = out_dir or work_dir(spark, "bar_versions")
+    publish_tables(spark, {"bar_versions": Q.bar_versions(_lines(spark, tables_dir))}, out)
+    return read_published(spark, out, ["bar_versions"])["bar_versions"]
+
+
+def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers that never landed in good form, or lost days to malformed lines."""
+    return Q.refetch_list(_lines(spark, tables_dir), universe(read_table(spark, tables_dir, "symbols")))
+
+
 def ingest_landing(spark: SparkSession, lines: DataFrame, out_dir: str, buckets: int = B.BUCKETS) -> DataFrame:
     """Quarantine malformed lines, then replace the bar table with the landing.
 
@@ -217,3 +231,30 @@ WRITE_PREDICTIONS_SQL = """
 WITH bad AS (SELECT DISTINCT run_id FROM predictions GROUP BY run_id, ticker, dt HAVING count(*) > 1)
 SELECT run_id, ticker, dt, idx, split, ret, CASE WHEN isnan(prediction) THEN NULL ELSE prediction END AS prediction
 FROM predictions WHERE run_id NOT IN (SELECT run_id FROM bad)"""
+
+BAR_VERSION_HISTORY_SQL = CLASSIFIED_LINES_SQL + """,
+l AS (
+  SELECT *, row(open, high, low, close, volume, adj_close) AS v FROM good
+  QUALIFY row_number() OVER (PARTITION BY ticker, dt, fetched_at ORDER BY file_name DESC, line_no) = 1
+),
+b AS (SELECT * FROM l QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY ticker, dt ORDER BY fetched_at))
+SELECT ticker, dt, CAST(row_number() OVER w AS INTEGER) AS version, open, high, low, close, volume, adj_close,
+       fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM b WINDOW w AS (PARTITION BY ticker, dt ORDER BY fetched_at)"""
+
+REFETCH_LIST_SQL = CLASSIFIED_LINES_SQL + """,
+d AS (
+  SELECT ticker, file_name, kind,
+         CASE WHEN kind <> 'header' AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(f[1], '%Y-%m-%d') AS DATE) END AS day
+  FROM k
+),
+g AS (SELECT ticker, day, bool_or(kind = 'data') AS good FROM d WHERE day IS NOT NULL GROUP BY ticker, day),
+per AS (
+  SELECT ticker, max(day) FILTER (WHERE good) AS last_dt, count(*) FILTER (WHERE NOT good) AS n_lost,
+         min(day) FILTER (WHERE NOT good) AS first_lost, max(day) FILTER (WHERE NOT good) AS last_lost
+  FROM g GROUP BY ticker
+),
+a AS (SELECT DISTINCT ticker FROM d UNION SELECT regexp_replace(ticker, '^\\s+|\\s+$', '', 'g') FROM symbols),
+n AS (SELECT ticker, count(DISTINCT file_name) AS n_files FROM d GROUP BY ticker)
+SELECT a.ticker, coalesce(n_files, 0) AS n_files, last_dt, coalesce(n_lost, 0) AS n_lost, first_lost, last_lost
+FROM a LEFT JOIN n USING (ticker) LEFT JOIN per USING (ticker) WHERE last_dt IS NULL OR n_lost > 0"""

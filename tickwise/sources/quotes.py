@@ -271,3 +271,43 @@ def adj_close_revisions(lines: DataFrame) -> DataFrame:
     return agg.where(F.col("n_values") >= 2).select(
         "ticker", "dt", "n_files", "n_values", "min_adj", "max_adj", F.col("w.v").alias("latest_adj")
     )
+
+
+def bar_versions(lines: DataFrame) -> DataFrame:
+    """Every version of each (ticker, dt) with the time it was current.
+
+    Lines are taken by fetch time; each that changes any of the six numbers begins
+    a version, which lasts until the next. The last versions are the bars of
+    ``latest_quote_bars``.
+    """
+    values = F.struct(*BAR_VALUES)
+    data = classify_quote_lines(lines).where(F.col("kind") == "data")
+    fetched = data.groupBy("ticker", "dt", "fetched_at").agg(
+        F.max(F.struct("file_name", (-F.col("line_no")).alias("earlier"), values.alias("v")))["v"].alias("v")
+    )
+    by_fetch = Window.partitionBy("ticker", "dt").orderBy("fetched_at")
+    begun = fetched.withColumn("before", F.lag("v").over(by_fetch)).where("NOT v <=> before")
+    return begun.select(
+        "ticker", "dt", F.row_number().over(by_fetch).alias("version"), "v.*",
+        F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_fetch).alias("valid_to"),
+    )
+
+
+def refetch_list(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """Tickers to download again, of all landed files and of ``listed(ticker)``.
+
+    A ticker is on the list if no well-formed line of it has landed, or if it has
+    lost days: dates that only malformed lines begin with.
+    """
+    first = F.substring_index("body", ",", 1)
+    tagged = classify_quote_lines(lines).select("ticker", "file_name", "kind", F.when((F.col("kind") != "header") & first.rlike(DATE_PATTERN), first.try_cast("date")).alias("day"))
+    days = tagged.where("day IS NOT NULL").groupBy("ticker", "day").agg(F.max(F.col("kind") == "data").alias("good"))
+    lost = F.when(~F.col("good"), F.col("day"))
+    per_ticker = days.groupBy("ticker").agg(
+        F.max(F.when(F.col("good"), F.col("day"))).alias("last_dt"), F.count(lost).alias("n_lost"), F.min(lost).alias("first_lost"), F.max(lost).alias("last_lost")
+    )
+    files = tagged.groupBy("ticker").agg(F.count_distinct("file_name").alias("n_files"))
+    found = files.join(listed.select("ticker").distinct(), "ticker", "full_outer").join(per_ticker, "ticker", "left")
+    return found.where("last_dt IS NULL OR n_lost > 0").select(
+        "ticker", F.coalesce("n_files", F.lit(0)).alias("n_files"), "last_dt", F.coalesce("n_lost", F.lit(0)).alias("n_lost"), "first_lost", "last_lost"
+    )
