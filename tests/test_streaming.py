@@ -80,3 +80,17 @@ def test_a_merge_stopped_while_publishing_loses_no_bars(spark, tmp_path, monkeyp
     assert len(want) == 3
     assert sorted(QS.stream_bars(spark, paths["bars_path"]).collect()) == want
     assert QS.stream_returns(spark, paths["returns_path"]).count() == 3
+
+
+def test_merges_leave_no_changes_behind(spark, tmp_path):
+    path = str(tmp_path / "bars")
+    for day in range(1, 7):
+        lines = [(NEW, 2, day, f"2020-01-0{day},1,1,1,{day}.0,1,1.0", T0), (OLD.replace("ABC", f"T{day}"), 1, 0, "2020-01-01,1,1,1,1.0,1,1.0", T0)]
+        incoming = Q.latest_quote_bars(spark.createDataFrame(lines, QUOTE_LINES), keep_order=True)
+        merged = B.merge_into(spark, path, incoming, B.newest)
+        assert merged.where("ticker = 'ABC'").count() == day
+    assert B.read_bar_table(spark, path).count() == 12
+    assert list(Path(path, "_changes").glob("[!.]*")) == []
+    assert all(len(list(bucket.glob("*.parquet"))) == 1 for bucket in Path(path).glob("bucket=*"))
+    empty = B.merge_into(spark, path, incoming.limit(0), B.newest)
+    assert empty.count() == 0 and B.read_bar_table(spark, path).count() == 12

@@ -4,9 +4,9 @@ The table is parquet partitioned by ``bucket = pmod(xxhash64(ticker), N)``.
 A merge touches only the buckets of the incoming tickers: the stored rows of
 those buckets are read (partition pruning), combined with the incoming rows
 and stored as a change under ``_changes`` in the table's folder. The change then
-replaces exactly those partitions. Other buckets are not read or rewritten. A
-merge that stops while it replaces partitions is completed from its stored
-change by the next merge, so no stored bar is lost.
+replaces exactly those partitions and is removed. Other buckets are not read or
+rewritten. A merge that stops while it replaces partitions is completed from its
+stored change by the next merge, so no stored bar is lost.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def bucket_of(ticker: Column, buckets: int = BUCKETS) -> Column:
 
 def write_bar_table(df: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ticker bucket."""
-    df.withColumn("bucket", bucket_of(F.col("ticker"), buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    dealt = df.withColumn("bucket", bucket_of(F.col("ticker"), buckets)).repartition("bucket")  # one file per bucket
+    dealt.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -81,53 +82,51 @@ def newest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 def publish(change: DataFrame, path: str) -> None:
-    """Replace the partitions of ``path`` that ``change`` has rows for."""
-    change.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    """Replace the partitions of ``path`` that ``change`` has rows for, each with one file."""
+    change.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
-def publish_change(spark: SparkSession, path: str, change: str) -> None:
-    """Publish a stored change and mark it as done."""
-    publish(spark.read.parquet(change), path)
-    done, fs = file_system(spark, f"{change}/_PUBLISHED")
-    fs.create(done, True).close()
+def finish_stopped_merges(spark: SparkSession, path: str) -> None:
+    """Publish changes that an earlier merge stored in full and did not get to publish in full.
 
-
-def finish_stopped_merge(spark: SparkSession, path: str) -> bool:
-    """Publish a change that was stored in full but not yet published in full.
-
-    Returns whether the table holds anything: it was written whole, or a change
-    to it was published.
+    They stay where they are, marked as done: only the merge that made a change removes it.
     """
-    marker, fs = file_system(spark, f"{path}/_SUCCESS")
-    exists = fs.exists(marker)
-    folder, _ = file_system(spark, f"{path}/_changes")
+    folder, fs = file_system(spark, f"{path}/_changes")
     for status in fs.listStatus(folder) if fs.exists(folder) else []:
         change = f"{path}/_changes/{status.getPath().getName()}"
-        stored, published = (fs.exists(file_system(spark, f"{change}/{mark}")[0]) for mark in ("_SUCCESS", "_PUBLISHED"))
-        if stored and not published:
-            publish_change(spark, path, change)
-        exists = exists or stored
-    return exists
+        stored, done = (file_system(spark, f"{change}/{mark}")[0] for mark in ("_SUCCESS", "_PUBLISHED"))
+        if fs.exists(stored) and not fs.exists(done):
+            publish(spark.read.parquet(change), path)
+            fs.create(done, True).close()
+
+
+def holds_bars(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has any bucket."""
+    folder, fs = file_system(spark, path)
+    return fs.exists(folder) and any(s.getPath().getName().startswith("bucket=") for s in fs.listStatus(folder))
 
 
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buckets: int = BUCKETS) -> DataFrame:
     """Merge ``incoming`` into the bucketed table at ``path`` in place.
 
     ``combine(stored_rows_of_touched_buckets, incoming)`` returns the new rows
-    of the touched buckets. Returns the rows of the touched buckets.
+    of the touched buckets. Returns the table's rows in the touched buckets, as
+    they are when read. The stored change is removed once it is published.
     """
-    exists = finish_stopped_merge(spark, path)
+    finish_stopped_merges(spark, path)
     inc = incoming.withColumn("bucket", bucket_of(F.col("ticker"), buckets))
-    touched = inc.select("bucket").distinct()
-    if exists:
-        stored = read_bar_table(spark, path).join(touched, "bucket", "left_semi")
-        merged = combine(stored.drop("bucket"), inc.drop("bucket"))
-    else:
-        merged = combine(None, inc.drop("bucket"))
+    stored = None
+    if holds_bars(spark, path):
+        stored = read_bar_table(spark, path).join(inc.select("bucket").distinct(), "bucket", "left_semi").drop("bucket")
+    merged = combine(stored, inc.drop("bucket")).withColumn("bucket", bucket_of(F.col("ticker"), buckets))
     change = f"{path}/_changes/{uuid.uuid4().hex}"
-    merged.withColumn("bucket", bucket_of(F.col("ticker"), buckets)).write.parquet(change)
-    publish_change(spark, path, change)
-    return spark.read.parquet(change)
+    merged.repartition("bucket").write.parquet(change)
+    rows = spark.read.parquet(change)
+    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
+    publish(rows, path)
+    made, fs = file_system(spark, change)
+    fs.delete(made, True)
+    return read_bar_table(spark, path).where(F.col("bucket").isin(touched)) if touched else rows.limit(0)
 
 
 def create_bar_table(stored: DataFrame, path: str, buckets: int = BUCKETS, report_path: str | None = None) -> DataFrame:
