@@ -86,6 +86,19 @@ def test_large_group_of_near_copies_keeps_every_link(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_small_sets_at_the_limit_are_all_linked(spark):
+    """Pairs that share four of five, or eight of ten, one-word shingles: exactly the least similarity."""
+    texts = []
+    for k in range(4000):
+        n = 4 if k % 2 else 8
+        shared = [f"p{k}w{j}" for j in range(n)]
+        texts += [" ".join(shared), " ".join([*shared, *(f"p{k}x{j}" for j in range(n // 4))])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, words=1).collect()}
+    missed = sum(found[k] != k - k % 2 for k in found)
+    assert len(found) == 8000 and missed <= 1  # a pair escapes all bands once in 200,000
+
+
 def test_rows_without_id_keep_their_groups_linked(spark):
     base = [f"w{k}" for k in range(60)]
     copy, near, other = " ".join(base), " ".join([*base[:-1], "x"]), " ".join(base[::-1])

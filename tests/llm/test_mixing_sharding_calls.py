@@ -89,6 +89,18 @@ def test_one_text_that_outweighs_a_shard_is_spread(spark):
     assert len(loads) == 4 and max(loads) < 900
 
 
+def test_light_texts_stay_together_beside_a_heavy_one(spark):
+    """One text holds half of all bytes; each of the others has five copies."""
+    rows = [(k, "heavy " * 50 if k % 2 else f"light {k % 400}", "en") for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = kd_sharding.shard_documents(docs, shards=6).collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(rows[r.doc_id][1], set()).add(r.shard)
+    heavy = shards.pop("heavy " * 50)
+    assert len(heavy) > 1 and all(len(s) == 1 for s in shards.values())
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up calls: a chain of three, a cycle, a wrong type, a missing result and an unknown tool
     calls = [

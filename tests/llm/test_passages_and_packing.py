@@ -63,7 +63,7 @@ def test_repeated_passages_match_every_window(spark):
 def test_packing_restores_every_token(spark):
     vocabulary = packing.read_vocabulary()
     tokenizer = Tokenizer.from_str(vocabulary.tokenizer)
-    texts = ["One two's  three\n\n  four.", "é" * 900, None, "", "<|endoftext|> ends", "word " * 500, "word " * 500, *["a b"] * 40]
+    texts = ["One two's  three\n\n  four.", "é" * 900, None, "", "<|endoftext|> ends", "word " * 500, "word " * 500, *["a b"] * 40, "x" + "\n" * 1_000_000, " " * 1_000_000 + "x", "z" * 300_000]
     docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], SCHEMA)
     found = packing.pack_documents(docs, vocabulary, capacity=64).toPandas()
     for k, text in enumerate(texts):
@@ -78,6 +78,11 @@ def test_packing_restores_every_token(spark):
     assert packing.pack_documents(docs.limit(0), vocabulary).collect() == []
 
 
+def test_ids_of_pieces_stay_exact(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "a"), (None, "b")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in packing.pack_documents(docs, packing.read_vocabulary()).collect()} == {2**53 + 1, None}
+
+
 def test_packing_plan_equals_best_fit_over_pieces():
     draw = random.Random(1)
     for capacity in (7, 50):

@@ -1,3 +1,5 @@
+import hashlib
+import random
 import re
 from collections import Counter
 
@@ -24,6 +26,8 @@ def test_url_rules_on_odd_addresses(spark):
     assert found[4][2:] == ("com/", "allow") and found[5][2:] == ("net/es/", "block") and found[6][2:] == ("com/", "allow")
     assert len(found) == len(urls) and all(found[k][3] == "block" for k in range(7, len(urls)))
     assert url_rules.judge_addresses(pages.limit(0), rules).collect() == []
+    large = spark.createDataFrame([(2**53 + 1, "http://a.com/", "x"), (None, None, "x")], pages.schema)
+    assert {r.page_id for r in url_rules.judge_addresses(large, rules).collect()} == {2**53 + 1, None}
 
 
 def test_quality_counts_match_definitions():
@@ -125,7 +129,45 @@ def test_forms_of_disguise_may_mix():
         assert found_text(text)[1] == [], text
 
 
+def test_look_alikes_of_any_alphabet_are_seen_through():
+    for whole in (
+        "jo@ѕite.org", "jo[@]site[.]org", "jo＠site。org", "𝐣𝐨@𝐬𝐢𝐭𝐞.𝐨𝐫𝐠", "jo\u200b@si\u00adte.org", "10․0․0․7", "+1–415–555–0199", "+1\u00a0415\u2009555 0199",
+        "٤111 1111 1111 1111",
+    ):
+        assert [t for _, t in found_text(f"é … now {whole}, ok")[1]] == [whole]
+
+
+def brute_identifiers(text):
+    """Open identifiers straight from their patterns; failing matches are dropped without another try."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    found = []
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in re.sub("[^0-9]", "", m[0])]
+            luhn = sum(d if k % 2 == 0 else (2 * d if d < 5 else 2 * d - 9) for k, d in enumerate(reversed(digits))) % 10 == 0
+            fits = {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else False, "card": 16 <= len(digits) <= 19 and luhn, "phone": 8 <= len(digits) <= 15}
+            if fits[kind]:
+                found.append((kind, *m.span()))
+    return found
+
+
+def test_open_identifiers_equal_their_patterns(spark, odd):
+    draw = random.Random(7)
+    parts = ["a", "x.y", "@", "@b.c", ".", "-", "+", " ", "1", "12", "255", "300", "4111 1111 1111 1111", "(5)", "00", "é", "\n", "%"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(6000)]
+    texts += [r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").select("text").collect()]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    for row in personal_data.find_personal_data(docs).collect():
+        want = brute_identifiers(texts[row.doc_id])
+        assert [row[f"n_{kind}"] for kind in personal_data.KINDS] == [sum(k == kind for k, *_ in want) for kind in personal_data.KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join("%s:%d:%d" % w for w in want).encode()).hexdigest(), texts[row.doc_id]
+
+
 def test_personal_data_of_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a" * 200_000 + "@b.c", "x")], "doc_id long, text string, spans string")
+    docs = spark.createDataFrame([(2**53 + 1, None, "x"), (2, "", "x"), (None, "a" * 200_000 + "@b.c", "x")], "doc_id long, text string, spans string")
     found = {r.doc_id: (r.n_email, r.spans) for r in personal_data.find_personal_data(docs).collect()}
-    assert found == {1: (0, ""), 2: (0, ""), None: (1, "email:0:200004")}
+    assert found == {2**53 + 1: (0, ""), 2: (0, ""), None: (1, "email:0:200004")}
+    assert personal_data.find_personal_data(docs.limit(0)).collect() == []

@@ -95,8 +95,8 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     The metadata columns and a content hash are gridded into a bounded number
     of cells, Spark adds up the bytes of each, and the tree is cut over those
     sums until each leaf is ``target_bytes`` (or there are ``shards`` leaves).
-    Where a cut divides a cell, equal texts stay together unless one text alone
-    outweighs a hundredth of a shard.
+    Equal texts share a shard, except a text whose copies together outweigh a
+    hundredth of a shard: where a cut divides its cell, its copies are spread.
 
     Returns ``doc_id, size, text_crc32, shard, slot``; ``size`` is the text's
     UTF-8 bytes plus 8 for its id. Null texts have no bytes. Repeated rows each
@@ -111,20 +111,21 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
         docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"), crc.alias("text_crc32"), cell.alias("cell")),
         "sharding",
     )
-    texts = sized.groupBy("cell", "text_crc32").agg(F.sum("size").alias("size"))
-    cells = texts.groupBy("cell").agg(F.sum("size").alias("size"), F.max("size").alias("heaviest")).orderBy("cell").toPandas()
+    cells = sized.groupBy("cell").agg(F.sum("size").alias("size")).orderBy("cell").toPandas()
     total = int(cells["size"].sum()) if len(cells) else 0
     shards = shards or max(1, round(total / target_bytes))
     grid = np.array(cells["cell"].tolist()).reshape(len(cells), len(dimensions) + 1)
-    together = (cells["heaviest"] * shards * 100 <= total).tolist()
     names = cells["cell"].tolist()
-    leaves = [([int(x) for x in names[i]], upto, shard, together[i]) for i, upto, shard in build_tree(grid, cells["size"].to_numpy(), shards)]
-    plan = docs.sparkSession.createDataFrame(leaves, "cell array<int>, upto double, shard int, together boolean")
-    plan = plan.groupBy("cell", "together").agg(F.sort_array(F.collect_list(F.struct("upto", "shard"))).alias("leaves"))
-    draw = F.when(F.col("together"), unit_hash("text_crc32", seed=7)).otherwise(unit_hash("doc_id", "text_crc32", seed=7))
+    leaves = [([int(x) for x in names[i]], upto, shard) for i, upto, shard in build_tree(grid, cells["size"].to_numpy(), shards)]
+    plan = docs.sparkSession.createDataFrame(leaves, "cell array<int>, upto double, shard int")
+    plan = plan.groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("upto", "shard"))).alias("leaves"))
+    texts = sized.groupBy("cell", "text_crc32").agg(F.sum("size").alias("size"))
+    heavy = texts.where(F.col("size") * shards * 100 > total).select("cell", "text_crc32", F.lit(True).alias("heavy"))  # fewer than 100 a shard
+    draw = F.when(F.col("heavy"), unit_hash("doc_id", "text_crc32", seed=7)).otherwise(unit_hash("text_crc32", seed=7))
     fits = F.filter("leaves", lambda leaf: leaf["upto"] > F.col("draw"))
     dealt = (
         sized.join(F.broadcast(plan), "cell")  # at most 2 ** GRID_BITS cells
+        .join(F.broadcast(heavy), ["cell", "text_crc32"], "left")
         .withColumn("draw", draw)
         .select("doc_id", "size", "text_crc32", F.coalesce(F.get(fits, F.lit(0)), F.element_at("leaves", -1))["shard"].alias("shard"))
     )

@@ -32,6 +32,9 @@ HASHES = BANDS * ROWS
 LOW_BITS, SPREAD = 2, 5.0
 PAIR_MASK = 0x5555555555555555
 
+#: The minima of smaller sets agree in clusters, so their pairs are compared exactly without an estimate.
+LEAST_ESTIMATED = 32
+
 #: Members of a bucket that a task holds while the others stream past.
 BLOCK = 512
 
@@ -154,7 +157,7 @@ def leader_links(members: DataFrame, classes: DataFrame, docs: DataFrame, words:
         pairs = pairs.join(known, side)
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     alike = estimated_similarity(F.col("low_a"), F.col("low_b")) >= estimate_floor(percent / 100)
-    likely = staged(pairs.where(sizes & alike).select("a", "b", "n_a", "n_b"), "near_pairs")
+    likely = staged(pairs.where(sizes & (alike | (F.least("n_a", "n_b") < LEAST_ESTIMATED))).select("a", "b", "n_a", "n_b"), "near_pairs")
     sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")), docs, words)
     for side in ("a", "b"):
         likely = likely.join(sets.select(F.col("id").alias(side), F.col("data").alias(f"s_{side}")), side)
@@ -233,7 +236,7 @@ def compare_blocks(percent: int, full: bool):
                     linked = meets & (100 * common >= percent * (held.sizes + n - common))
                     new = {(int(r), root) for r in held.roots[linked]} - seen
                 else:
-                    likely = np.flatnonzero(meets & (held.estimates(data) >= floor))
+                    likely = np.flatnonzero(meets & ((held.estimates(data) >= floor) | (np.minimum(held.sizes, n) < LEAST_ESTIMATED)))
                     new = {(bucket, int(held.ids[i]), int(held.roots[i])) for i in likely} - seen
                     if len(likely) and (bucket, doc_id, root) not in seen:
                         new.add((bucket, doc_id, root))

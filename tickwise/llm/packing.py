@@ -8,6 +8,7 @@ Each piece then finds its place by its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_left, insort
@@ -28,7 +29,11 @@ from tickwise.llm.common import number_within, read_corpus, staged
 #: How byte-level BPE vocabularies of this kind split a text; no token crosses a split.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: White space of this length exhausts the fast encoder's pattern search; such texts take the tokenizer's own way.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 
 class Vocabulary(NamedTuple):
@@ -39,7 +44,7 @@ class Vocabulary(NamedTuple):
 
 
 class Encoder:
-    """Encodes texts as the tokenizer does, by its ranks where no special token is written out in the text."""
+    """Encodes texts as the tokenizer does, by its ranks unless a special token or very long white space is in the text."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.tokenizer = Tokenizer.from_str(vocabulary.tokenizer)
@@ -48,7 +53,7 @@ class Encoder:
         self.plain = Encoding("plain", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or len(text) >= LONG_SPACE and LONG_SPACES.search(text):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.plain.encode_ordinary(text)
 
@@ -62,17 +67,21 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
     """Tokenise each text, close it with ``end_id`` and cut it into pieces of at most ``capacity`` tokens."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(PIECES)
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(vocabulary)
-        for batch in batches:
+        for texts in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for text in texts:
                 ids = np.array([*encoder.encode(text or ""), end_id], "<u4")
-                rows += [(doc_id, k, at, n, zlib.crc32(ids[at:at + n].tobytes())) for k, (at, n) in enumerate(cut(len(ids), capacity))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+                rows.append([
+                    {"piece": k, "start": at, "length": n, "ids_crc32": zlib.crc32(ids[at:at + n].tobytes())}
+                    for k, (at, n) in enumerate(cut(len(ids), capacity))
+                ])
+            yield pd.Series(rows, dtype=object)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(pieces, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(pieces("text")).alias("p")).select("doc_id", "p.*")
 
 
 def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

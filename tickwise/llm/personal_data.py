@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.common import read_corpus
 
 KINDS = ("email", "ip", "card", "phone")
-FOUND = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_disguised long"
+FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_disguised long"
 
 Span = tuple[int, int]
 
@@ -31,18 +32,36 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Characters that look like, or stand for, ASCII ones: Cyrillic and Greek letters, then full-width forms.
-LOOKALIKES = str.maketrans("аеорсухіАВЕКМНОРСТХαορν＠．＋", "aeopcyxiABEKMHOPCTXaopv@.+") | {
-    wide: plain for wide, plain in zip([*range(0xFF10, 0xFF1A), *range(0xFF21, 0xFF3B), *range(0xFF41, 0xFF5B)], DIGITS_AND_LETTERS)
-}
+#: Letters of other alphabets and the ASCII letters that they look like.
+OTHER_LETTERS = "аеорсухіјѕһԁԛԝӏгпАВЕКМНОРСТХІЈЅҮԌԚԜЗ" + "αγικνορυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" + "օսոցհ" + "ıɡɑ"
+SEEN_AS = "aeopcyxijshdqwlrnABEKMHOPCTXIJSYGQW3" + "ayiknopuxABEZHIKMNOPTYX" + "ounqh" + "iga"
+
+
+def plain_character(c: str) -> str | None:
+    """The ASCII text that ``c`` stands for by the Unicode tables: full-width, mathematical and other forms, digits, dashes and spaces.
+
+    Characters without a width stand for nothing. None for all that have no such text.
+    """
+    kind = unicodedata.category(c)
+    if kind in ("Nd", "Pd", "Cf"):
+        return {"Nd": str(unicodedata.decimal(c, "")), "Pd": "-", "Cf": ""}[kind]
+    form = unicodedata.normalize("NFKC", c).replace("\u3002", ".")
+    return form if form.isascii() else None
+
+
+#: What stands for other characters: one for one, so that offsets stay, and those that change the length of the text.
+FORMS = {c: plain for c in map(chr, range(0x80, 0x20000)) if (plain := plain_character(c)) is not None} | dict(zip(OTHER_LETTERS, SEEN_AS))
+LOOKALIKES = str.maketrans({c: plain for c, plain in FORMS.items() if len(plain) == 1})
+RESIZED = {c: plain for c, plain in FORMS.items() if len(plain) != 1}
+RESIZING = re.compile("[" + re.escape("".join(RESIZED)) + "]")
 DIGITS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-SIGNS = {"at": "@", "dot": ".", "plus": "+"}
+SIGNS = {"at": "@", "@": "@", "dot": ".", ".": ".", "plus": "+"}
 
 #: Bracketed signs count anywhere, bare ones only within an address. Each sign of an address may be plain, bracketed
 #: or bare, but a bare "at" needs a disguised dot after it: "look at site.org" is no address.
-BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot)\s{0,3}[\])}>]\s{0,3}", re.I)
+BRACKETED = re.compile(r"\s{0,3}[\[({<]\s{0,3}(at|dot|@|\.)\s{0,3}[\])}>]\s{0,3}", re.I)
 BARE_SIGN = re.compile(r" (at|dot) ", re.I)
-AT, DOT = (rf"(?:\s{{0,3}}[\[({{<]\s{{0,3}}{sign}\s{{0,3}}[\])}}>]\s{{0,3}}" for sign in ("at", "dot"))
+AT, DOT = (rf"(?:\s{{0,3}}[\[({{<]\s{{0,3}}{sign}\s{{0,3}}[\])}}>]\s{{0,3}}" for sign in ("(?:at|@)", r"(?:dot|\.)"))
 AT, DOT, PART = AT + "|@)", DOT + "| dot )", r"[\w-]{1,63}"
 ADDRESS = re.compile(
     rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{DOT}[\w.%+-]{{1,64}}+){{0,3}}"
@@ -56,10 +75,10 @@ NUMBER_WORD = "(?:plus|dot|" + "|".join(DIGITS) + ")"
 SPELLED = re.compile(rf"(?<!\w){NUMBER_WORD}(?:[ -]{NUMBER_WORD})*+(?!\w)", re.I)
 NAMED = re.compile(NUMBER_WORD, re.I)
 AFTER_DIGIT, BEFORE_DIGIT = re.compile(r"[0-9+][ -]?$"), re.compile("[ -][0-9]")
+#: What any disguise in a lower-cased text contains.
 HINT = re.compile(
-    rf"[\[({{<]\s{{0,3}}(?:at|dot)\s{{0,3}}[\])}}>]| dot |{DIGIT_WORD}[ -](?:dot|{DIGIT_WORD})"
+    rf"[\[({{<]\s{{0,3}}(?:at|dot|@|\.)\s{{0,3}}[\])}}>]| dot |{DIGIT_WORD}[ -](?:dot|{DIGIT_WORD})"
     rf"|[0-9+][ -]?{DIGIT_WORD}[ -][0-9]|plus[ -](?:[0-9]|{DIGIT_WORD})",
-    re.I,
 )
 
 
@@ -102,6 +121,8 @@ def identifiers(text: str) -> dict[str, list[Span]]:
 def disguises(text: str) -> list[tuple[int, int, str]]:
     """Non-overlapping ``(start, end, plain)``: stretches of ``text`` that stand for other characters."""
     found = [(*m.span(), SIGNS[m[1].lower()]) for m in BRACKETED.finditer(text)]
+    if not text.isascii():
+        found += [(*m.span(), RESIZED[m[0]]) for m in RESIZING.finditer(text)]
     for m in ADDRESS.finditer(text):
         found += [(s.start(), s.end(), SIGNS[s[1].lower()]) for s in BARE_SIGN.finditer(text, *m.span())]
     for m in SPELLED.finditer(text):
@@ -149,8 +170,9 @@ def plain_form(text: str) -> tuple[str, list[int], list[int]]:
 def disguised(text: str, open_spans: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Spans in ``text`` of identifiers that only show once it is rewritten; none lies within an open one of its kind."""
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
-    seen = text if text.isascii() else text.translate(LOOKALIKES)
-    if seen == text and not HINT.search(text):
+    altered = not text.isascii() and not FORMS.keys().isdisjoint(set(text))
+    seen = text.translate(LOOKALIKES) if altered else text
+    if not altered and not HINT.search(text.lower()):
         return found
     plain, at, source = plain_form(seen)
     for kind, spans in identifiers(plain).items():
@@ -169,16 +191,16 @@ def joined(spans: dict[str, list[Span]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in sorted(spans[kind]))
 
 
-def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for text in texts:
             plain = identifiers(text or "")
             more = disguised(text or "", plain)
             both = {k: plain[k] + more[k] for k in KINDS}
             digest = hashlib.sha256(joined(plain).encode()).hexdigest()
-            rows.append((doc_id, *(len(plain[k]) for k in KINDS), digest, joined(both), sum(map(len, more.values()))))
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")]).astype({"doc_id": "Int64"})
+            rows.append((*(len(plain[k]) for k in KINDS), digest, joined(both), sum(map(len, more.values()))))
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -190,7 +212,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     empty. Repeated rows are each searched; other columns are ignored; an empty
     table gives no rows.
     """
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(scan, FOUND)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.pandas_udf(scan, FOUND)("text").alias("found")).select("doc_id", "found.*")
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ SITE_RULES = [
 #: Host keys sampled per range to place the range bounds; affects balance only, never results.
 KEYS_PER_RANGE = 200
 
-VERDICTS = "page_id long, host string, path string, rule string, verdict string"
+#: Ids pass the sweep as text: rule rows have none, and a column of whole numbers with gaps would be rounded.
+VERDICTS = "page_id string, host string, path string, rule string, verdict string"
 
 #: What the report returns, as a DuckDB statement over the ``pages`` table.
 SITE_VERDICTS_SQL = r"""
@@ -102,7 +103,7 @@ def sweep(default: str):
                 else:
                     found, says = best_rule(stack, path)
                     out.append((page_id, host, path, found, says or default))
-            yield pd.DataFrame(out, columns=["page_id", "host", "path", "rule", "verdict"]).astype({"page_id": "Int64"})
+            yield pd.DataFrame(out, columns=["page_id", "host", "path", "rule", "verdict"])
 
     return run
 
@@ -122,7 +123,7 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, default: str = "allow",
     """
     ranges = ranges or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     host, path = address_parts(F.col("url"))
-    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path")).withColumn("key", host_key(F.col("host")))
+    urls = pages.select(F.col("page_id").cast("string").alias("page_id"), host.alias("host"), path.alias("path")).withColumn("key", host_key(F.col("host")))
     bounds = range_bounds(urls.select("key"), ranges)
 
     @F.pandas_udf("first int, last int")
@@ -140,11 +141,12 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, default: str = "allow",
     opened = rules.where("host IS NOT NULL AND path IS NOT NULL AND verdict IS NOT NULL").distinct().withColumn("key", host_key(F.col("host")))
     past = F.concat(F.expr("substr(key, 1, length(key) - 1)"), F.lit("/"))  # the first key after all subdomains
     intervals = opened.withColumn("at", touched("key", past)).select(
-        F.explode(F.sequence("at.first", "at.last")).alias("place"), "key", F.lit(None).cast("long").alias("page_id"), "host", "path",
+        F.explode(F.sequence("at.first", "at.last")).alias("place"), "key", none.alias("page_id"), "host", "path",
         F.concat("host", "path").alias("rule"), "verdict",
     )
     merged = addresses.unionByName(intervals).repartition(ranges, "place")
-    return merged.sortWithinPartitions("place", "key", F.col("rule").isNull()).mapInPandas(sweep(default), VERDICTS)
+    judged = merged.sortWithinPartitions("place", "key", F.col("rule").isNull()).mapInPandas(sweep(default), VERDICTS)
+    return judged.withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def site_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
