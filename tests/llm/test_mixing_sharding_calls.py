@@ -1,5 +1,6 @@
 import json
 import zlib
+from math import comb
 
 from pyspark.sql import functions as F
 
@@ -72,6 +73,31 @@ def test_shard_quotas_are_exact(spark):
     assert len(sizes) == 6 and max(sizes) - min(sizes) <= 2
 
 
+def test_splits_follow_the_hypergeometric_distribution(spark):
+    """Draws at evenly spaced places in [0, 1) occur as often as the exact distribution says."""
+    cases = [(20, 7, 10), (9, 9, 4), (9, 0, 4), (30, 3, 29), (1, 1, 0), (5, 4, 5), (0, 0, 0), (1000, 400, 500)]
+    n = 4000
+    for blocks, own, go in cases:
+        args = [F.lit(x).cast("long") for x in (blocks, own, go)]
+        drawn = spark.range(n).select(mixing.hypergeometric(*args, (F.col("id") + 0.5) / n).alias("k")).groupBy("k").count()
+        found = {r.k: r["count"] / n for r in drawn.collect()}
+        ways = {k: comb(own, k) * comb(blocks - own, go - k) / comb(blocks, go) for k in range(max(0, own + go - blocks), min(own, go) + 1)}
+        assert set(found) <= set(ways)
+        assert all(abs(found.get(k, 0) - p) < 2 / n for k, p in ways.items())
+
+
+def test_rows_without_an_id_and_shared_ids_are_mixed_one_by_one(spark):
+    rows = [(None if k % 3 else k // 30, "w " * (k % 20 + 1), "ab"[k % 2]) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs).collect()
+    assert len(found) == 3000
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.size) for r in found) == sorted((i is None, i or 0, len(t) // 2) for i, t, _ in rows)
+    for size in {r.source_size for r in found}:
+        own = [r for r in found if r.source_size == size]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 20
+    assert {s for r in found for s in r.shards} == set(range(8))
+
+
 def test_shards_are_even_and_numbered(spark):
     docs = documents(spark, [(k * 53) % 90 for k in range(4000)] + [None])
     found = kd_sharding.shard_documents(docs, shards=7, dimensions=("lang", "source")).collect()
