@@ -1,4 +1,5 @@
 import json
+import random
 import zlib
 from math import comb
 
@@ -147,3 +148,56 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[2, "a"].faults == ["unknown tool", "no result"]
     assert got[1, "c"].line == '{"after":"b","arguments":{"a":1,"b":2},"id":"c","name":"add","result":"3"}'
     assert json.loads(got[1, "a"].line)["result"] == "é\n"
+
+
+def longest_chains(needs):
+    """The length of the longest chain before each call by settling one call after another; None if it never settles."""
+    levels = {}
+    while True:
+        ready = [k for k, ups in needs.items() if k not in levels and all(u in levels for u in ups if u in needs)]
+        if not ready:
+            return {k: levels.get(k) for k in needs}
+        levels |= {k: max([levels[u] + 1 for u in needs[k] if u in needs], default=0) for k in ready}
+
+
+def test_levels_of_calls_with_several_dependencies(spark):
+    """Random graphs with and without cycles, and one chain of 300 calls."""
+    rng = random.Random(4)
+    graphs = {0: {f"c{k}": [f"c{k - 1}"] for k in range(300)}, 1: {"c0": ["c0"], "c1": ["c0", "c2"], "c2": []}}
+    for conv in range(2, 40):
+        n = rng.randrange(1, 14)
+        back = n if conv % 3 == 0 else 0  # these may point forward, too
+        graphs[conv] = {f"c{k}": [f"c{rng.randrange(max(k, back, 1))}" for _ in range(rng.randrange(4)) if k or back] for k in range(n)}
+    rows = [(conv, call, ups) for conv, graph in graphs.items() for call, ups in graph.items()]
+    found = tool_calls.call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, needs array<string>")).collect()
+    want = {(conv, call): level for conv, graph in graphs.items() for call, level in longest_chains(graph).items()}
+    assert len(found) == len(want) and {(r.conv_id, r.call_id): r.level for r in found} == want
+    assert None in want.values() and want[0, "c299"] == 299
+
+
+def test_nested_arguments_are_checked(spark):
+    schemas = [
+        ("find", "filter", "object", False, None), ("find", "filter.from", "integer", True, None), ("find", "order", "string", False, ["up", "down"]),
+        ("find", "rows", "array", False, None), ("find", "rows[]", "object", False, None), ("find", "rows[].id", "integer", True, None),
+        ("find", "tags", "array", False, None), ("find", "tags[]", "string", False, None),
+    ]
+    cases = {  # made-up arguments
+        "{}": [],
+        '{"filter":{"from":3},"order":"up","rows":[{"id":1},{"id":2}],"tags":["a"]}': [],
+        '{"filter":{}}': ["missing filter.from"],
+        '{"filter":{"from":"x","to":1}}': ["wrong type of filter.from", "unknown filter.to"],
+        '{"order":"left"}': ["value not allowed for order"],
+        '{"rows":[{"id":1},{}]}': ["missing rows[].id"],
+        '{"rows":[1]}': ["wrong type of rows[]"],
+        '{"rows":[{"id":1,"x":2}],"tags":["a",1],"y":0}': ["wrong type of tags[]", "unknown rows[].x", "unknown y"],
+        '{"tags":"a"}': ["wrong type of tags"],
+    }
+    calls = [(1, k, f"c{k}", ["c0"] if k else None, "find", text) for k, text in enumerate(cases)]
+    found = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, after array<string>, name string, arguments string"),
+        spark.createDataFrame([(1, 99, f"c{k}", "") for k in range(len(cases))], "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame(schemas, "name string, parameter string, type string, required boolean, allowed array<string>"),
+    )
+    got = {r.turn: r for r in found.collect()}
+    assert {text: sorted(got[k].faults) for k, text in enumerate(cases)} == {text: sorted(faults) for text, faults in cases.items()}
+    assert [got[k].level for k in (0, 1)] == [0, 1]

@@ -19,53 +19,101 @@ def json_type(value: Column) -> Column:
     return F.coalesce(known, nested)
 
 
+def reached(found: Column, step: Column) -> Column:
+    """The JSON values one ``step`` below the values ``found``: a member's name, or ``[]`` for all items of a list."""
+    items = F.flatten(F.transform(found, lambda v: F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array().cast("array<variant>"))))
+    members = F.transform(found, lambda v: F.try_element_at(F.try_variant_get(v, "$", "map<string,variant>"), step))
+    return F.when(step == "[]", items).otherwise(F.filter(members, lambda v: v.isNotNull()))
+
+
+def values_at(arguments: Column, steps: Column) -> Column:
+    """All values that a path of ``steps`` leads to; none if there is nothing."""
+    return F.aggregate(steps, F.array(arguments), reached)
+
+
+def steps_of(path: Column) -> Column:
+    """``rows[].id`` as the steps ``rows``, ``[]`` and ``id``."""
+    return F.filter(F.split(F.replace(path, F.lit("[]"), F.lit(".[]")), r"\."), lambda step: step != "")
+
+
 def argument_faults(arguments: Column, parameters: Column) -> Column:
-    """What is wrong with a JSON object of arguments under ``parameters(name, type, required)``; empty if nothing."""
+    """What is wrong with a JSON object of arguments under ``parameters(name, type, required, allowed)``; empty if nothing."""
     given = F.try_variant_get(arguments, "$", "map<string,variant>")
 
+    def above(p: Column) -> Column:
+        return F.slice(steps_of(p["name"]), F.lit(1), F.size(steps_of(p["name"])) - 1)
+
     def fault(p: Column) -> Column:
-        value = F.try_element_at(given, p["name"])
-        kind = json_type(value)
-        fits = (kind == p["type"]) | ((p["type"] == "number") & (kind == "integer"))
-        absent = F.when(p["required"], F.concat(F.lit("missing "), p["name"]))
-        return F.when(value.isNull(), absent).when(~fits, F.concat(F.lit("wrong type of "), p["name"]))
-
-    unknown = F.array_except(F.map_keys(given), F.transform(parameters, lambda p: p["name"]))
-    strange = F.transform(F.array_sort(unknown), lambda name: F.concat(F.lit("unknown "), name))
-    found = F.concat(F.array_compact(F.transform(parameters, fault)), strange)
+        found = values_at(arguments, steps_of(p["name"]))
+        holders = F.filter(values_at(arguments, above(p)), lambda v: json_type(v) == "object")
+        fits = F.forall(found, lambda v: (json_type(v) == p["type"]) | ((p["type"] == "number") & (json_type(v) == "integer")))
+        listed = F.forall(found, lambda v: F.coalesce(F.array_contains(p["allowed"], F.try_variant_get(v, "$", "string")), p["allowed"].isNull()))
+        lacking = p["required"] & ~p["name"].endswith("[]") & (F.size(found) < F.size(holders))
+        return F.when(lacking, F.concat(F.lit("missing "), p["name"])).when(~fits, F.concat(F.lit("wrong type of "), p["name"])).when(
+            ~listed, F.concat(F.lit("value not allowed for "), p["name"])
+        )
+
+    def strange(holder: Column) -> Column:
+        known = F.transform(F.filter(parameters, lambda p: above(p) == holder), lambda p: F.element_at(steps_of(p["name"]), -1))
+        names = F.flatten(F.transform(values_at(arguments, holder), lambda v: F.coalesce(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")), F.array().cast("array<string>"))))
+        path = F.replace(F.array_join(F.concat(holder, F.array(F.lit(""))), "."), F.lit(".[]"), F.lit("[]"))
+        unknown = F.when(F.element_at(known, -1) == "[]", F.array().cast("array<string>")).otherwise(F.array_except(names, known))
+        return F.transform(F.array_sort(unknown), lambda name: F.concat(F.lit("unknown "), path, name))
+
+    holders = F.array_distinct(F.transform(parameters, above))
+    found = F.concat(F.array_compact(F.transform(parameters, fault)), F.flatten(F.transform(holders, strange)))
     return F.when(given.isNull(), F.array(F.lit("not a JSON object"))).when(parameters.isNull(), F.array(F.lit("unknown tool"))).otherwise(found)
 
 
+#: Longer than any chain of calls; distances along a cycle stop growing here.
+ENDLESS = 1 << 40
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """Add ``level`` to ``calls(conv_id, call_id, after)``: how many calls must run before, null within a cycle.
+    """Add ``level`` to ``calls(conv_id, call_id, needs)``: the longest chain of calls that must run before.
+
+    ``needs`` is an array of call identifiers; those that are not in the conversation
+    are ignored. The level is null within a cycle and for calls that wait for one.
 
-    Every round doubles the distance a call looks back, so a chain of n calls takes
-    log n rounds. A call whose predecessor is not in the conversation starts a chain.
+    Each round settles the calls that wait for settled ones alone. A call that waits for
+    one other call is passed over: what waits for it looks at that other call instead,
+    so a chain of n calls takes log n rounds. Only waiting calls are written again,
+    and the rounds end when none was settled.
     """
     key = ["conv_id", "call_id"]
-    known = calls.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("_there"))
-    links = calls.select(*key, "after").join(known, ["conv_id", "after"], "left")
-    links = staged(links.select(*key, F.when(F.col("_there"), F.col("after")).alias("up"), F.col("_there").isNotNull().cast("long").alias("level")), "calls")
-    longest = links.count()
-    done, reach = links.where("up IS NULL"), 1
-    waiting = links.where("up IS NOT NULL")
-    while reach <= longest and not waiting.isEmpty():
-        above = links.select("conv_id", F.col("call_id").alias("up"), F.col("up").alias("_up"), F.col("level").alias("_level"))
-        links = staged(
-            links.join(above, ["conv_id", "up"], "left").select(*key, F.col("_up").alias("up"), (F.col("level") + F.coalesce("_level", F.lit(0))).alias("level")),
-            "calls",
+    there = calls.select("conv_id", F.col("call_id").alias("up"))
+    wanted = calls.select(*key, F.explode(F.array_distinct("needs")).alias("up")).join(there, ["conv_id", "up"])
+    wanted = wanted.groupBy(*key).agg(F.collect_list(F.struct("up", F.lit(1).cast("long").alias("steps"))).alias("waits"))
+    free = F.array().cast("array<struct<up:string,steps:bigint>>")
+    state = staged(calls.select(*key).join(wanted, key, "left").select(*key, F.lit(0).cast("long").alias("level"), F.coalesce("waits", free).alias("waits")), "calls")
+    settled, waiting, left = state.where("size(waits) = 0"), state.where("size(waits) > 0"), None
+    while (now := waiting.count()) and now != left:
+        left = now
+        above = settled.union(waiting).select("conv_id", F.col("call_id").alias("up"), F.col("level").alias("_level"), F.col("waits").alias("_waits"))
+        edges = waiting.select(*key, "level", F.explode("waits").alias("w")).select(*key, "level", "w.*").join(above, ["conv_id", "up"])
+        passed = F.size("_waits") == 1
+        onward = edges.select(
+            *key, F.greatest("level", F.least(F.col("_level") + F.col("steps"), F.lit(ENDLESS))).alias("level"),
+            F.when(passed, F.col("_waits")[0]["up"]).when(F.size("_waits") > 1, F.col("up")).alias("up"),
+            F.when(passed, F.least(F.col("steps") + F.col("_waits")[0]["steps"], F.lit(ENDLESS))).otherwise(F.col("steps")).alias("steps"),
         )
-        waiting, reach = links.where("up IS NOT NULL"), 2 * reach
-    return calls.join(links.select(*key, F.when(F.col("up").isNull(), F.col("level")).alias("level")), key)
+        each = onward.groupBy(*key, "up").agg(F.max("level").alias("level"), F.max("steps").alias("steps"))
+        waits = F.collect_list(F.when(F.col("up").isNotNull(), F.struct("up", "steps"))).alias("waits")
+        state = staged(each.groupBy(*key).agg(F.max("level").alias("level"), waits), "calls")
+        settled, waiting = settled.union(state.where("size(waits) = 0")), state.where("size(waits) > 0")
+    return calls.join(settled.select(*key, "level"), key, "left")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Join each tool call with its result and write both as one canonical JSON line.
 
     Inputs: ``calls(conv_id, turn, call_id, after, name, arguments)``, where
-    ``after`` names the call whose result this one uses, or is null;
-    ``results(conv_id, turn, call_id, content)``; ``schemas(name, parameter,
-    type, required)``, one row per parameter.
+    ``after`` names the call whose result this one uses, or is an array of such
+    calls, or null; ``results(conv_id, turn, call_id, content)``; ``schemas(name,
+    parameter, type, required)``, one row per parameter, and if wanted ``allowed``,
+    an array of the values it may have. ``filter.from`` is a member of the object
+    ``filter``, and ``rows[].id`` one of each object in the list ``rows``; a member
+    is only required where its object is there.
 
     Returns one row per call: ``conv_id, level, turn, call_id, name, faults,
     line``. Sorting a conversation by ``level, turn, call_id`` puts every call
@@ -81,9 +129,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     key = ["conv_id", "call_id"]
     first_call = F.min(F.struct("turn", F.col("name").alias("tool"), "arguments", "after")).alias("c")
     once = calls.where("conv_id IS NOT NULL AND call_id IS NOT NULL").groupBy(*key).agg(first_call).select(*key, "c.*")
-    levelled = call_levels(staged(once, "tool_calls"))
+    needs = F.col("after") if dict(once.dtypes)["after"].startswith("array") else F.array("after")
+    levelled = call_levels(staged(once.withColumn("needs", F.array_compact(F.coalesce(needs, F.array().cast("array<string>")))), "tool_calls"))
     answers = results.groupBy(*key).agg(F.min(F.struct(F.col("turn").alias("answered"), "content")).alias("r")).select(*key, "r.*", F.lit(True).alias("has_result"))
-    tools = schemas.groupBy(F.col("name").alias("tool")).agg(F.sort_array(F.collect_list(F.struct(F.col("parameter").alias("name"), "type", "required"))).alias("parameters"))
+    allowed = F.col("allowed") if "allowed" in schemas.columns else F.lit(None).cast("array<string>")
+    parameter = F.struct(F.col("parameter").alias("name"), "type", "required", allowed.alias("allowed"))
+    tools = schemas.groupBy(F.col("name").alias("tool")).agg(F.sort_array(F.collect_list(parameter)).alias("parameters"))
     linked = levelled.join(answers, key, "left").join(tools, "tool", "left").withColumn("parsed", F.try_parse_json("arguments"))
     faults = F.concat(
         argument_faults(F.col("parsed"), F.col("parameters")),
