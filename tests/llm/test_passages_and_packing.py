@@ -50,6 +50,14 @@ def test_passages_shared_with_rows_without_id_go(spark):
     assert sorted(map(str, want)) == sorted(str((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)) for r in found)
 
 
+def test_passages_of_rows_that_share_an_id_stay_apart(spark):
+    texts = passage_texts()
+    ids = [None if k % 5 == 0 else 2**53 + 1 + k % 3 for k in range(len(texts))]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").coalesce(1)).collect()
+    want = [(ids[k], *x) for k, x in brute_removal(dict(enumerate(texts))).items()]
+    assert sorted(map(str, want)) == sorted(str((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)) for r in found)
+
+
 def test_repeated_passages_match_every_window(spark):
     texts = passage_texts()
     docs = spark.createDataFrame([(k, t, "x", "y") for k, t in enumerate(texts)], SCHEMA)

@@ -202,7 +202,7 @@ def remove_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Cut the bytes covered by repeated windows out of each text."""
     for batch in batches:
         rows = []
-        for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"]):
+        for own_id, text, found in zip(batch["own_id"], batch["text"], batch["found"]):
             data, kept, removed, spans, end = utf8(text), [], 0, 0, 0
             merged: list[list[int]] = []
             for a, b in sorted((f["a"], f["b"]) for f in found) if found is not None else ():
@@ -214,8 +214,8 @@ def remove_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 kept.append(data[end:a])
                 removed, spans, end = removed + b - a, spans + 1, b
             rest = b"".join([*kept, data[end:]])
-            rows.append((doc_id, len(data), removed, spans, hashlib.sha256(rest).hexdigest(), rest))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]).astype({"doc_id": "Int64"})
+            rows.append((own_id, len(data), removed, spans, hashlib.sha256(rest).hexdigest(), rest))
+        yield pd.DataFrame(rows, columns=["own_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
 def remove_repeats(docs: DataFrame, most_segments: int = MOST_SEGMENTS) -> DataFrame:
@@ -228,11 +228,11 @@ def remove_repeats(docs: DataFrame, most_segments: int = MOST_SEGMENTS) -> DataF
 
     Returns per row ``doc_id, n_bytes, n_removed, n_spans`` (removed runs),
     ``kept_sha256`` and ``kept``, the remaining bytes (which may start or end
-    within a character). Null texts are empty. Ids must be unique or null. Other
-    columns are ignored; an empty table gives no rows.
+    within a character). Null texts are empty. Rows without an id and rows that share
+    one are told apart. Other columns are ignored; an empty table gives no rows.
     """
-    keyed, last = with_row_keys(docs.select("doc_id", "text"))
-    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    keyed, _ = with_row_keys(docs.select("doc_id", "text"), unique=True)
+    texts = keyed.select(F.col("doc_id").cast("string").alias("own_id"), F.col("row_key").alias("doc_id"), "text")
     cut = staged(texts.mapInPandas(cut_texts, SEGMENTS), "repeats_segments")
     shared = cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("body") == F.max("body")).alias("same")).where("n > 1")
     repeated = staged(cut.join(shared.select("anchor", "same"), "anchor"), "repeats_shared")
@@ -253,9 +253,9 @@ def remove_repeats(docs: DataFrame, most_segments: int = MOST_SEGMENTS) -> DataF
     partly = partly.select("doc_id", F.col("start") + F.col("first"), F.col("start") + F.col("last"))
     found = F.collect_list(F.struct(F.col("start").alias("a"), (F.col("stop") + LEAST - 1).alias("b"))).alias("found")
     covered = whole.union(copies).union(partly).groupBy("doc_id").agg(found)  # as long as the text
-    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    own_id = F.when(F.col("doc_id") <= last, F.col("doc_id")).alias("doc_id")
-    return texts.join(covered, "doc_id", "left").select(own_id, "text", "found").mapInPandas(remove_runs, result)
+    result = "own_id string, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    cleaned = texts.join(covered, "doc_id", "left").select("own_id", "text", "found").mapInPandas(remove_runs, result)
+    return cleaned.select(F.col("own_id").cast("long").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
