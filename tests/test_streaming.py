@@ -94,3 +94,21 @@ def test_merges_leave_no_changes_behind(spark, tmp_path):
     assert all(len(list(bucket.glob("*.parquet"))) == 1 for bucket in Path(path).glob("bucket=*"))
     empty = B.merge_into(spark, path, incoming.limit(0), B.newest)
     assert empty.count() == 0 and B.read_bar_table(spark, path).count() == 12
+
+
+@pytest.mark.parametrize("table", ["bars"])
+def test_a_download_rewrites_its_own_ticker_only(spark, tmp_path, table):
+    def landed(tickers, stamp, close):
+        return [(f"landing/{t}/{stamp}T000000_0000000000000001.csv", 1, 0, f"2020-01-01,1,1,1,{close},1,1.0", T0) for t in tickers]
+
+    tickers, landing, out = [f"T{k}" for k in range(150)], str(tmp_path / "landing"), tmp_path / "out"
+    paths = dict(bars_path=f"{out}/bars", checkpoint_path=f"{out}/ckpt", quarantine_path=f"{out}/q", returns_path=f"{out}/returns")
+    files = []
+    for rows, parts in ((landed(tickers, "20200102", 1.0), 3), (landed(tickers[:1], "20200103", 2.0), 1)):
+        spark.createDataFrame(rows, QUOTE_LINES).repartition(parts).write.mode("append").parquet(landing)
+        QS.start_quote_stream(spark, QS.read_quote_stream(spark, landing), **paths).awaitTermination()
+        files.append(set((out / table).glob("bucket=*/*.parquet")))
+    assert len(list((out / "q").glob("batch=*"))) == 2  # all that has landed is merged at once
+    rewritten = spark.read.parquet(*map(str, files[1] - files[0]))
+    assert [r.ticker for r in rewritten.collect()] == ["T0"]
+    assert spark.read.parquet(str(out / table)).count() == 150

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.series import clean_bars
@@ -21,6 +21,8 @@ from tickwise.schemas import BAR_VALUES
 from tickwise.sources.tables import file_system
 
 BUCKETS = 64
+#: For tables that many small merges go into: a bucket holds few tickers besides those of a merge.
+NARROW_BUCKETS = 32768
 ORDER_COLUMNS = ["fetched_at", "file_name", "line_no"]
 
 
@@ -76,9 +78,9 @@ def newest(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     both = incoming.select(*cols)
     if existing is not None:
         both = existing.select(*cols).unionByName(both)
-    order = F.struct(F.col("fetched_at"), F.col("file_name"), (-F.col("line_no")).alias("neg_line_no"))
-    best = both.groupBy("ticker", "dt").agg(F.max(F.struct(order.alias("o"), *[F.col(c) for c in cols[2:]])).alias("w"))
-    return best.select("ticker", "dt", *[F.col(f"w.{c}").alias(c) for c in cols[2:]])
+    order = F.struct(F.col("fetched_at"), F.col("file_name"), (-F.col("line_no")).alias("neg_line_no"), *[F.col(c) for c in cols[2:9]])
+    by_key = Window.partitionBy("ticker", "dt").orderBy(order)  # a key has one row a side
+    return both.withColumn("_last", F.lead(F.lit(True), 1, False).over(by_key)).where("NOT _last").drop("_last")
 
 
 def publish(change: DataFrame, path: str) -> None:
@@ -100,10 +102,11 @@ def finish_stopped_merges(spark: SparkSession, path: str) -> None:
             fs.create(done, True).close()
 
 
-def holds_bars(spark: SparkSession, path: str) -> bool:
-    """Whether the table at ``path`` has any bucket."""
-    folder, fs = file_system(spark, path)
-    return fs.exists(folder) and any(s.getPath().getName().startswith("bucket=") for s in fs.listStatus(folder))
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Stored rows of these buckets, or None if there are none; no other bucket's folder is looked at."""
+    new_path, (_, fs) = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, file_system(spark, path)
+    held = [f for b in buckets if fs.exists(new_path(f := f"{path}/bucket={b}"))]
+    return spark.read.option("basePath", path).parquet(*held) if held else None
 
 
 def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buckets: int = BUCKETS) -> DataFrame:
@@ -114,19 +117,20 @@ def merge_into(spark: SparkSession, path: str, incoming: DataFrame, combine, buc
     they are when read. The stored change is removed once it is published.
     """
     finish_stopped_merges(spark, path)
-    inc = incoming.withColumn("bucket", bucket_of(F.col("ticker"), buckets))
-    stored = None
-    if holds_bars(spark, path):
-        stored = read_bar_table(spark, path).join(inc.select("bucket").distinct(), "bucket", "left_semi").drop("bucket")
-    merged = combine(stored, inc.drop("bucket")).withColumn("bucket", bucket_of(F.col("ticker"), buckets))
-    change = f"{path}/_changes/{uuid.uuid4().hex}"
-    merged.repartition("bucket").write.parquet(change)
-    rows = spark.read.parquet(change)
-    touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most ``buckets`` numbers
-    publish(rows, path)
+    inc = incoming.persist()  # read twice, and costly to compute from raw lines
+    try:
+        touched = [r["bucket"] for r in inc.select(bucket_of(F.col("ticker"), buckets).alias("bucket")).distinct().collect()]  # at most ``buckets`` numbers
+        if not touched:
+            return inc.withColumn("bucket", F.lit(0)).limit(0)
+        stored = read_buckets(spark, path, touched)
+        change = f"{path}/_changes/{uuid.uuid4().hex}"
+        combine(stored, inc).withColumn("bucket", bucket_of(F.col("ticker"), buckets)).write.parquet(change)
+    finally:
+        inc.unpersist()
+    publish(spark.read.parquet(change), path)
     made, fs = file_system(spark, change)
     fs.delete(made, True)
-    return read_bar_table(spark, path).where(F.col("bucket").isin(touched)) if touched else rows.limit(0)
+    return read_buckets(spark, path, touched)
 
 
 def create_bar_table(stored: DataFrame, path: str, buckets: int = BUCKETS, report_path: str | None = None) -> DataFrame:

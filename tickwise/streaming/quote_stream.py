@@ -30,17 +30,20 @@ from tickwise.sources import bar_table as B
 from tickwise.sources import quotes as Q
 
 
-def read_quote_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of quote lines from parquet files landing under ``source``."""
-    return (
-        spark.readStream.schema(QUOTE_LINES)
-        .option("maxFilesPerTrigger", int(files_per_batch))
-        .parquet(source)
-    )
+def read_quote_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of quote lines from parquet files landing under ``source``.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_batch``.
+    Each merge rewrites the buckets it touches, so few large batches cost less than many small ones.
+    """
+    stream = spark.readStream.schema(QUOTE_LINES)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", int(files_per_batch))
+    return stream.parquet(source)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, bars_path: str, quarantine_path: str,
-                returns_path: str | None = None, buckets: int = B.BUCKETS) -> None:
+                returns_path: str | None = None, buckets: int = B.NARROW_BUCKETS) -> None:
     """Apply one micro-batch of quote lines to the bar (and return) tables."""
     Q.quarantine_bad_quote_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     incoming = Q.latest_quote_bars(batch, keep_order=True)
@@ -63,7 +66,7 @@ def start_quote_stream(
     quarantine_path: str,
     returns_path: str | None = None,
     available_now: bool = True,
-    buckets: int = B.BUCKETS,
+    buckets: int = B.NARROW_BUCKETS,
 ) -> StreamingQuery:
     """Start the ingest query; ``available_now`` drains what has landed, then stops."""
     def handle(batch: DataFrame, batch_id: int) -> None:
