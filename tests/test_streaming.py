@@ -96,7 +96,7 @@ def test_merges_leave_no_changes_behind(spark, tmp_path):
     assert empty.count() == 0 and B.read_bar_table(spark, path).count() == 12
 
 
-@pytest.mark.parametrize("table", ["bars"])
+@pytest.mark.parametrize("table", ["bars", "returns"])
 def test_a_download_rewrites_its_own_ticker_only(spark, tmp_path, table):
     def landed(tickers, stamp, close):
         return [(f"landing/{t}/{stamp}T000000_0000000000000001.csv", 1, 0, f"2020-01-01,1,1,1,{close},1,1.0", T0) for t in tickers]

@@ -49,7 +49,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, bars_path:
     incoming = Q.latest_quote_bars(batch, keep_order=True)
     merged = B.merge_into(spark, bars_path, incoming, B.newest, buckets)
     if returns_path is not None:
-        r = with_returns(merged, trailing="ret", forward=None).select("ticker", "dt", "ret", "bucket")
+        closes = merged.select("bucket", "ticker", "dt", "close").repartition("bucket")  # one file per bucket
+        r = with_returns(closes, trailing="ret", forward=None, keys=("bucket", "ticker")).select("ticker", "dt", "ret", "bucket")
         (
             r.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
