@@ -95,3 +95,18 @@ def test_a_claimed_run_is_completed_after_a_stop(spark, tmp_path, monkeypatch):
     predictions_store.write_predictions(spark, run_rows(spark, ["r2"], 3.0), root)
     found = predictions_store.read_predictions(spark, root)
     assert sorted(map(tuple, found.groupBy("run_id").avg("prediction").collect())) == [("r1", 1.0), ("r2", 3.0)]
+
+
+def test_a_large_run_is_not_gathered_in_one_task(spark, tmp_path):
+    """Each file of the forecasts is stored by a task of its own, also if Spark takes the runs for too large to broadcast."""
+    root, limits = str(tmp_path / "store"), {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "100k"}
+    before = {k: spark.conf.get(k) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        predictions_store.write_predictions(spark, run_rows(spark, ["r1"], 1.0).repartition(4), root)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(list((tmp_path / "store" / "run_id=r1").glob("*.parquet"))) == 4
+    assert predictions_store.read_predictions(spark, root).count() == 40

@@ -55,7 +55,8 @@ def write_predictions(spark: SparkSession, predictions: DataFrame, root: str) ->
     predictions.write.parquet(scored)
     predictions = spark.read.schema(predictions.schema).parquet(scored)
     rejected = [r["run_id"] for r in rejected_runs(predictions).collect()]
-    accepted = predictions.join(rejected_runs(predictions), "run_id", "left_anti").select(*COLUMNS)
+    refused = F.broadcast(spark.createDataFrame([(r,) for r in rejected], "run_id string"))  # dealt by run, a large run would meet in one task
+    accepted = predictions.join(refused, "run_id", "left_anti").select(*COLUMNS)
     if clash := run_folders(spark, root).keys() & {r["run_id"] for r in accepted.select("run_id").distinct().collect()}:
         raise FileExistsError(f"prediction folders already exist for runs: {sorted(clash)}")
     writer = uuid.uuid4().hex
